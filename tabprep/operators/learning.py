@@ -20,10 +20,10 @@ from pyspark.sql import functions as F
 from tabprep.operators.evaluate import r2_by
 from tabprep.operators.order_stats import group_extents, locate_ranks
 from tabprep.operators.split import fold_sizes
-from tabprep.operators.trees import assemble, random_forest
+from tabprep.operators.trees import assemble, random_forest, training_frame
 
 SIZES = (0.1, 0.325, 0.55, 0.775, 1.0)
-FIT_THREADS = 4
+FIT_THREADS = 8
 
 
 def _first_table_rows(df: DataFrame, position: str, features: list[str], target: str) -> DataFrame:
@@ -69,15 +69,13 @@ def learning_curve(df: DataFrame, position: str, features: list[str], target: st
 
     def run(job):
         v, m, train_cond, valid_cond = job
-        train = rows.where(train_cond)
-        model = est.fit(assemble(train, features))
+        model = est.fit(training_frame(rows.where(train_cond), features, m))
         scored = []
         for name, cond in (("train", train_cond), ("valid", valid_cond)):
             scored.append(model.transform(assemble(rows.where(cond), features))
                           .select(F.lit(v).alias("v"), F.lit(m).cast("long").alias("train_size"),
                                   F.lit(name).alias("set"), F.col(target).alias("_y"),
-                                  F.col("prediction" if est.getPredictionCol() == "prediction"
-                                        else est.getPredictionCol()).alias("_p")))
+                                  F.col(est.getPredictionCol()).alias("_p")))
         return scored[0].unionByName(scored[1])
 
     with ThreadPoolExecutor(FIT_THREADS) as pool:

@@ -27,7 +27,7 @@ from tabprep.operators.linear import (
     LinearFit, Moments, comoments, fit_elastic_net, fit_ols, fit_ridge, merge_all, r2_from,
 )
 from tabprep.operators.split import kfold, random_split, repeated_kfold
-from tabprep.operators.trees import assemble, decision_tree, gradient_boosting, random_forest
+from tabprep.operators.trees import assemble, decision_tree, gradient_boosting, random_forest, training_frame
 
 LINEAR_MODELS = ["Linear Regression", "Polynomial Regression", "Ridge Regression",
                  "Lasso Regression", "Elastic Net"]
@@ -35,7 +35,7 @@ TREE_MODELS = ["Decision Tree", "Random Forest", "Gradient Boosting"]
 MODELS = LINEAR_MODELS + TREE_MODELS
 HOLDOUT, KFOLD, REPEATED = "holdout", "kfold", "repeated"
 # Independent training jobs submitted at once.
-FIT_THREADS = 4
+FIT_THREADS = 8
 
 
 def prepare_rows(df: DataFrame, features: list[str], target: str) -> DataFrame:
@@ -152,37 +152,43 @@ class ModelComparison:
             return gradient_boosting(self.target, self.params["boosting_rounds"], self.seed)
         raise ValueError(name)
 
-    def _fit_tree(self, name: str, train: DataFrame) -> Predictor:
-        model = self._tree_estimator(name).fit(assemble(train, self.features))
+    def _fit_tree(self, name: str, train: DataFrame, rows: int) -> Predictor:
+        model = self._tree_estimator(name).fit(training_frame(train, self.features, rows))
         return Predictor(name, lambda df: model.transform(assemble(df, self.features)).drop("features"))
 
-    def tree_predictor(self, name: str, train: DataFrame) -> Predictor:
-        return self._fit_tree(name, train)
+    def _tree_jobs(self, holdout: list[str], cv: list[str]):
+        """Fit every requested tree model at once: hold-out fits and all fold fits.
 
-    def tree_cv(self, names: list[str]) -> dict:
-        jobs = []
-        for name in names:
-            for scheme, held, train_parts in self._cv_parts():
-                jobs.append((name, scheme, held, train_parts))
+        Returns (hold-out predictors, scored fold predictions as one DataFrame or None).
+        """
+        jobs = [(n, HOLDOUT, 0, [1]) for n in holdout]
+        jobs += [(n, scheme, held, parts) for n in cv for scheme, held, parts in self._cv_parts()]
 
         def run(job):
-            name, scheme, held, train_parts = job
+            name, scheme, held, parts = job
             scheme_rows = self.members.where(F.col("scheme") == scheme)
-            train = scheme_rows.where(F.col("part").isin(train_parts)).drop("scheme", "part")
-            fitted = self._fit_tree(name, train)
-            held_rows = scheme_rows.where(F.col("part") == held)
-            return fitted.predict(held_rows).select(
-                F.lit(name).alias("model"), "scheme", "part", F.col(self.target).alias("_y"), "predicted")
+            train = scheme_rows.where(F.col("part").isin(parts)).drop("scheme", "part")
+            rows = sum(self.moments[(scheme, g)].n for g in parts)
+            return self._fit_tree(name, train, rows)
 
         with ThreadPoolExecutor(FIT_THREADS) as pool:
-            scored = list(pool.map(run, jobs))
-        if not scored:
-            return {}
-        union = scored[0]
-        for s in scored[1:]:
-            union = union.unionByName(s)
+            fitted = list(pool.map(run, jobs))
+        predictors, scored = {}, None
+        for (name, scheme, held, _), pred in zip(jobs, fitted):
+            if scheme == HOLDOUT:
+                predictors[name] = pred
+                continue
+            held_rows = self.members.where((F.col("scheme") == scheme) & (F.col("part") == held))
+            part = pred.predict(held_rows).select(
+                F.lit(name).alias("model"), "scheme", "part", F.col(self.target).alias("_y"), "predicted")
+            scored = part if scored is None else scored.unionByName(part)
+        return predictors, scored
+
+    def tree_cv_scores(self, scored: DataFrame | None, names: list[str]) -> dict:
         out: dict = {n: {KFOLD: [], REPEATED: []} for n in names}
-        for r in r2_by(union, "_y", "predicted", ["model", "scheme", "part"]).collect():
+        if scored is None:
+            return out
+        for r in r2_by(scored, "_y", "predicted", ["model", "scheme", "part"]).collect():
             out[r["model"]][r["scheme"]].append(r["r2"])
         return out
 
@@ -190,11 +196,8 @@ class ModelComparison:
     def holdout_predictors(self, names: list[str]) -> dict:
         train_m = self.moments[(HOLDOUT, 1)]
         out = {n: self.linear_predictor(n, train_m) for n in names if n in LINEAR_MODELS}
-        trees = [n for n in names if n in TREE_MODELS]
-        train = self.train_rows()
-        with ThreadPoolExecutor(FIT_THREADS) as pool:
-            for n, pred in zip(trees, pool.map(lambda n: self._fit_tree(n, train), trees)):
-                out[n] = pred
+        trees, _ = self._tree_jobs([n for n in names if n in TREE_MODELS], [])
+        out.update(trees)
         return out
 
     def holdout_metrics(self, predictors: dict) -> dict:
@@ -211,10 +214,14 @@ class ModelComparison:
         """Comparison rows rounded to two places; CV only for ``cv_names`` (default: all)."""
         names = names or MODELS
         cv_names = names if cv_names is None else cv_names
-        preds = self.holdout_predictors(names)
+        train_m = self.moments[(HOLDOUT, 1)]
+        preds = {n: self.linear_predictor(n, train_m) for n in names if n in LINEAR_MODELS}
+        tree_cv = [n for n in cv_names if n in TREE_MODELS]
+        trees, scored = self._tree_jobs([n for n in names if n in TREE_MODELS], tree_cv)
+        preds.update(trees)
         metrics = self.holdout_metrics(preds)
         cv = {n: self.linear_cv(n) for n in cv_names if n in LINEAR_MODELS}
-        cv.update(self.tree_cv([n for n in cv_names if n in TREE_MODELS]))
+        cv.update(self.tree_cv_scores(scored, tree_cv))
         rows = []
         for n in names:
             m = metrics[n]

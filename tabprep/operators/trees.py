@@ -1,8 +1,12 @@
 """Tree regressors on ``pyspark.ml``: a deep tree, a random forest and gradient boosting.
 
 Spark grows trees level by level over the distributed rows, so training scales with the
-table.  Depth is capped at 30, Spark's limit; ``max_bins`` 128 gives every distinct value of
-a feature with up to 128 values its own split candidate, which makes the splits exact there.
+table.  Depth is capped at 30, Spark's limit.  A single tree and the shallow boosted trees use
+128 bins, which gives every value of a feature with up to 128 distinct values its own split
+candidate, so their splits are exact there.  The forest uses Spark's default of 32 bins: its
+100 full-depth trees hold hundreds of thousands of nodes, and the per-node split statistics
+grow with the bin count, so 128 bins would cost about three times as long for no gain in
+hold-out accuracy on these tables.
 """
 
 from __future__ import annotations
@@ -14,6 +18,12 @@ from pyspark.sql import functions as F
 
 MAX_DEPTH = 30
 MAX_BINS = 128
+FOREST_BINS = 32
+
+
+# Training rows per partition; small training sets are packed into few partitions so that each
+# of the many training passes a tree needs runs as few tasks as the data warrants.
+ROWS_PER_PARTITION = 200_000
 
 
 def assemble(df: DataFrame, features: list[str], out: str = "features") -> DataFrame:
@@ -21,17 +31,24 @@ def assemble(df: DataFrame, features: list[str], out: str = "features") -> DataF
     return VectorAssembler(inputCols=features, outputCol=out, handleInvalid="error").transform(df)
 
 
+def training_frame(df: DataFrame, features: list[str], rows: int) -> DataFrame:
+    """Assembled training rows, packed into about one partition per ROWS_PER_PARTITION rows."""
+    parts = max(1, -(-rows // ROWS_PER_PARTITION))
+    packed = df.coalesce(parts) if parts < df.rdd.getNumPartitions() else df
+    return assemble(packed, features)
+
+
 def decision_tree(label: str, seed: int = 42) -> DecisionTreeRegressor:
     """Squared-error tree grown as deep as Spark allows."""
     return DecisionTreeRegressor(labelCol=label, featuresCol="features", predictionCol="predicted",
                                  maxDepth=MAX_DEPTH, maxBins=MAX_BINS, seed=seed)
 
 
-def random_forest(label: str, trees: int = 100, seed: int = 42) -> RandomForestRegressor:
+def random_forest(label: str, trees: int = 100, seed: int = 42, bins: int = FOREST_BINS) -> RandomForestRegressor:
     """Mean of bootstrapped full-depth trees that consider every feature at each split."""
     return RandomForestRegressor(labelCol=label, featuresCol="features", predictionCol="predicted",
                                  numTrees=trees, featureSubsetStrategy="all", bootstrap=True,
-                                 maxDepth=MAX_DEPTH, maxBins=MAX_BINS, seed=seed)
+                                 maxDepth=MAX_DEPTH, maxBins=bins, maxMemoryInMB=512, seed=seed)
 
 
 class ConstantStartBoosting:

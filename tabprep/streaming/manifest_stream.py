@@ -74,7 +74,8 @@ def start_ingest(spark: SparkSession, source: str, out_dir: str, checkpoint: str
 
 def read_ingested(spark: SparkSession, out_dir: str) -> DataFrame:
     """All typed rows written so far (every batch folder)."""
-    return spark.read.schema(manifest.TYPED_SCHEMA).parquet(f"{out_dir}/passengers")
+    typed = spark.read.schema(manifest.TYPED_SCHEMA).parquet(f"{out_dir}/passengers")
+    return typed.select(*manifest.TYPED_SCHEMA.fieldNames())
 
 
 def _quality_counts(lines: DataFrame) -> DataFrame:
