@@ -94,3 +94,126 @@ def listings_without_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 def price_area_medians(spark: SparkSession, data_dir: str) -> DataFrame:
     return stats.medians(listings(spark, data_dir), ["price", "area"])
 
+
+
+# Reference SQL (DuckDB, tables as views by name) for the jobs above -----------------------------
+
+_NUMERIC = ["price", "area", "bedrooms", "bathrooms", "stories", "parking"]
+_TEXT = ["mainroad", "guestroom", "basement", "hotwaterheating", "airconditioning", "prefarea",
+         "furnishingstatus"]
+_ALL = ["price", "area", "bedrooms", "bathrooms", "stories", "mainroad", "guestroom", "basement",
+        "hotwaterheating", "airconditioning", "parking", "prefarea", "furnishingstatus"]
+# Unicode white space as Java's (?U)\s sees it, for engines whose \s is ASCII only.
+_WS = r"[\t\n\x0B\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
+
+
+def _union(parts):
+    return "\nUNION ALL\n".join(parts)
+
+
+LISTINGS_SCHEMA_SQL = """
+SELECT CAST(ordinal_position AS INTEGER) AS position, column_name,
+       CASE data_type WHEN 'BIGINT' THEN 'bigint' WHEN 'DOUBLE' THEN 'double'
+                      WHEN 'VARCHAR' THEN 'string' ELSE lower(data_type) END AS data_type,
+       is_nullable = 'YES' AS nullable
+FROM information_schema.columns WHERE table_name = 'listings'
+"""
+
+LISTINGS_COLUMN_KINDS_SQL = _union(
+    [f"SELECT '{c}' AS column_name, '{'numeric' if c in _NUMERIC else 'text'}' AS kind" for c in _ALL])
+
+LISTINGS_DESCRIBE_SQL = _union([f"""
+SELECT '{c}' AS column_name, COUNT({c}) AS count, AVG({c}) AS mean, STDDEV_SAMP({c}) AS std,
+       CAST(MIN({c}) AS DOUBLE) AS min, QUANTILE_CONT({c}, 0.25) AS q1, QUANTILE_CONT({c}, 0.5) AS median,
+       QUANTILE_CONT({c}, 0.75) AS q3, CAST(MAX({c}) AS DOUBLE) AS max
+FROM listings""" for c in _NUMERIC])
+
+LISTINGS_DISTINCT_COUNTS_SQL = _union(
+    [f"SELECT '{c}' AS column_name, COUNT(DISTINCT {c}) AS distinct_count FROM listings" for c in _ALL])
+
+LISTINGS_WITHOUT_NEGATIVES_SQL = "SELECT * FROM listings WHERE " + " AND ".join(
+    f"{c} IS NOT NULL AND {c} >= 0" for c in _NUMERIC)
+
+DISTINCT_LISTINGS_SQL = "SELECT DISTINCT * FROM listings"
+
+LISTINGS_MEDIAN_FILLED_SQL = (
+    "WITH m AS (SELECT " + ", ".join(f"QUANTILE_CONT({c}, 0.5) AS {c}" for c in _NUMERIC) + " FROM listings)\n"
+    "SELECT " + ", ".join(
+        f"COALESCE(CAST(l.{c} AS DOUBLE), m.{c}) AS {c}" if c in _NUMERIC else f"l.{c}" for c in _ALL)
+    + " FROM listings l, m")
+
+_MODES = "\n".join(
+    f", mode_{c} AS (SELECT {c} AS v FROM listings WHERE {c} IS NOT NULL GROUP BY {c} "
+    f"ORDER BY COUNT(*) DESC, {c} LIMIT 1)" for c in _TEXT)
+
+LISTINGS_MODE_FILLED_SQL = (
+    "WITH dummy AS (SELECT 1)" + _MODES + "\nSELECT " + ", ".join(
+        f"COALESCE({c}, (SELECT v FROM mode_{c})) AS {c}" if c in _TEXT else c for c in _ALL)
+    + " FROM listings")
+
+LISTINGS_NORMALIZED_TEXT_SQL = "SELECT " + ", ".join(
+    f"lower(regexp_replace({c}, '^{_WS}+|{_WS}+$', '', 'g')) AS {c}" if c in _TEXT else c
+    for c in _ALL) + " FROM listings"
+
+CLEANED_LISTINGS_SQL = (
+    "WITH d AS (SELECT DISTINCT * FROM listings),\n"
+    "m AS (SELECT " + ", ".join(f"QUANTILE_CONT({c}, 0.5) AS {c}" for c in _NUMERIC) + " FROM d)"
+    + "\n".join(f", mode_{c} AS (SELECT {c} AS v FROM d WHERE {c} IS NOT NULL GROUP BY {c} "
+                f"ORDER BY COUNT(*) DESC, {c} LIMIT 1)" for c in _TEXT)
+    + ",\nf AS (SELECT " + ", ".join(
+        f"COALESCE(CAST(d.{c} AS DOUBLE), m.{c}) AS {c}" if c in _NUMERIC else
+        f"lower(regexp_replace(COALESCE(d.{c}, (SELECT v FROM mode_{c})), '^{_WS}+|{_WS}+$', '', 'g')) AS {c}"
+        for c in _ALL) + " FROM d, m)\n"
+    "SELECT * FROM f WHERE " + " AND ".join(f"{c} >= 0" for c in _NUMERIC))
+
+LISTINGS_LOG1P_SQL = (
+    "WITH ok AS (SELECT " + ", ".join(
+        f"COUNT(*) FILTER (WHERE {c} IS NULL OR {c} < 0) = 0 AS {c}" for c in _NUMERIC) + " FROM listings)\n"
+    "SELECT " + ", ".join(
+        f"CASE WHEN ok.{c} THEN LN(1 + CAST(l.{c} AS DOUBLE)) ELSE CAST(l.{c} AS DOUBLE) END AS {c}"
+        if c in _NUMERIC else f"l.{c}" for c in _ALL) + " FROM listings l, ok")
+
+PRICE_CATEGORIES_SQL = """
+WITH r AS (SELECT MIN(price) AS lo, MAX(price) AS hi FROM listings)
+SELECT price,
+  CASE WHEN price IS NULL THEN NULL
+       WHEN r.hi = r.lo THEN 'Medium'
+       WHEN price <= r.lo + (r.hi - r.lo) / 3.0 THEN 'Low'
+       WHEN price <= r.lo + 2 * ((r.hi - r.lo) / 3.0) THEN 'Medium'
+       ELSE 'High' END AS category
+FROM listings, r
+"""
+
+PRICE_PER_AREA_SQL = """
+SELECT price, area, CASE WHEN area + 1 = 0 THEN NULL ELSE CAST(price AS DOUBLE) / (area + 1) END AS price_per_area
+FROM listings
+"""
+
+LISTINGS_IQR_BOUNDS_SQL = _union([f"""
+SELECT '{c}' AS column_name, q1, q3, q3 - q1 AS iqr, q1 - 1.5 * (q3 - q1) AS lower, q3 + 1.5 * (q3 - q1) AS upper
+FROM (SELECT QUANTILE_CONT({c}, 0.25) AS q1, QUANTILE_CONT({c}, 0.75) AS q3 FROM listings)""" for c in _NUMERIC])
+
+PRICE_OUTLIERS_SQL = """
+WITH q AS (SELECT QUANTILE_CONT(price, 0.25) AS q1, QUANTILE_CONT(price, 0.75) AS q3 FROM listings)
+SELECT l.* FROM listings l, q
+WHERE l.price < q.q1 - 1.5 * (q.q3 - q.q1) OR l.price > q.q3 + 1.5 * (q.q3 - q.q1)
+"""
+
+
+def _remove_outliers_sql():
+    steps, prev = [], "listings"
+    for i, c in enumerate(_NUMERIC):
+        steps.append(f"q{i} AS (SELECT QUANTILE_CONT({c}, 0.25) AS a, QUANTILE_CONT({c}, 0.75) AS b FROM {prev})")
+        steps.append(f"s{i} AS (SELECT t.* FROM {prev} t, q{i} WHERE t.{c} BETWEEN q{i}.a - 1.5 * (q{i}.b - q{i}.a) "
+                     f"AND q{i}.b + 1.5 * (q{i}.b - q{i}.a))")
+        prev = f"s{i}"
+    return "WITH " + ",\n".join(steps) + f"\nSELECT * FROM {prev}"
+
+
+LISTINGS_WITHOUT_OUTLIERS_SQL = _remove_outliers_sql()
+
+PRICE_AREA_MEDIANS_SQL = """
+SELECT 'price' AS column_name, QUANTILE_CONT(price, 0.5) AS median FROM listings
+UNION ALL
+SELECT 'area', QUANTILE_CONT(area, 0.5) FROM listings
+"""

@@ -125,3 +125,86 @@ def fare_outliers_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fare outliers counted exactly against fences from approximate quartiles."""
     return approx.approx_iqr_outliers(passengers(spark, data_dir), "fare")
 
+
+
+# Reference SQL (DuckDB, tables as views by name) for the jobs above -----------------------------
+
+_COLUMNS = ["passenger_id", "survived", "pclass", "name", "sex", "age", "sib_sp", "parch", "ticket",
+            "fare", "cabin", "embarked"]
+_FLOATING = ["age", "fare"]
+_NUMERIC = ["passenger_id", "survived", "pclass", "age", "sib_sp", "parch", "fare"]
+_TITLE = r"NULLIF(regexp_extract(name, ' ([A-Za-z]+)\.', 1), '')"
+
+
+def _missing(c):
+    return f"({c} IS NULL OR isnan({c}))" if c in _FLOATING else f"{c} IS NULL"
+
+
+def _union(parts):
+    return "\nUNION ALL\n".join(parts)
+
+
+PREVIEW_PASSENGERS_SQL = "SELECT * FROM passengers ORDER BY passenger_id LIMIT 5"
+
+PASSENGER_NULL_COUNTS_SQL = _union(
+    [f"SELECT '{c}' AS column_name, COUNT(*) FILTER (WHERE {_missing(c)}) AS null_count FROM passengers"
+     for c in _COLUMNS])
+
+
+def _ranked_counts(expr: str, name: str, source: str) -> str:
+    return f"""
+SELECT {name}, row_count, CAST(ROW_NUMBER() OVER (ORDER BY row_count DESC, {name}) AS INTEGER) AS rank
+FROM (SELECT {expr} AS {name}, COUNT(*) AS row_count FROM {source} WHERE {expr} IS NOT NULL GROUP BY 1)"""
+
+
+EMBARKED_COUNTS_SQL = _ranked_counts("embarked", "embarked", "passengers")
+SURVIVAL_COUNTS_SQL = _ranked_counts("survived", "survived", "passengers")
+TITLE_COUNTS_SQL = _ranked_counts(_TITLE, "title", "(SELECT DISTINCT * FROM passengers)")
+
+PASSENGER_PROFILE_SQL = (
+    "WITH t AS (SELECT COUNT(*) AS n FROM passengers),\n"
+    "d AS (SELECT COUNT(*) AS n FROM (SELECT DISTINCT * FROM passengers))\n" + _union([f"""
+SELECT CAST({i + 1} AS INTEGER) AS position, '{c}' AS column_name,
+       '{'bigint' if c in _NUMERIC and c not in _FLOATING else 'double' if c in _FLOATING else 'string'}' AS data_type,
+       (SELECT n FROM t) AS row_count, (SELECT n FROM t) - (SELECT n FROM d) AS duplicate_rows,
+       COUNT(*) FILTER (WHERE NOT {_missing(c)}) AS non_null, COUNT(*) FILTER (WHERE {_missing(c)}) AS null_count,
+       {f"AVG(x) AS mean, STDDEV_SAMP(x) AS std, MIN(x) AS min, QUANTILE_CONT(x, 0.25) AS q1, "
+        f"QUANTILE_CONT(x, 0.5) AS median, QUANTILE_CONT(x, 0.75) AS q3, MAX(x) AS max"
+        if c in _NUMERIC else
+        "CAST(NULL AS DOUBLE) AS mean, CAST(NULL AS DOUBLE) AS std, CAST(NULL AS DOUBLE) AS min, "
+        "CAST(NULL AS DOUBLE) AS q1, CAST(NULL AS DOUBLE) AS median, CAST(NULL AS DOUBLE) AS q3, "
+        "CAST(NULL AS DOUBLE) AS max"}
+FROM (SELECT {c}, {f"CASE WHEN NOT {_missing(c)} THEN CAST({c} AS DOUBLE) END" if c in _NUMERIC else "NULL"} AS x
+      FROM passengers)""" for i, c in enumerate(_COLUMNS)]))
+
+DROP_IDENTITY_COLUMNS_SQL = "SELECT * EXCLUDE (cabin, ticket, name) FROM passengers"
+
+AGE_FILLED_WITH_FARE_MEDIAN_SQL = """
+WITH m AS (SELECT QUANTILE_CONT(fare, 0.5) AS m FROM passengers WHERE fare IS NOT NULL AND NOT isnan(fare))
+SELECT passenger_id, age, COALESCE(age, m.m) AS age_filled FROM passengers, m
+"""
+
+
+def _half_even(c: str) -> str:
+    d = f"(CAST(CAST({c} AS VARCHAR) AS DECIMAL(38, 12)) * 100)"
+    return (f"CASE WHEN {c} IS NULL OR isnan({c}) OR abs({c}) >= 1e15 THEN {c} "
+            f"WHEN abs({d} - trunc({d})) = 0.5 THEN CAST((trunc({d}) + CASE WHEN trunc({d}) % 2 = 0 THEN 0 "
+            f"ELSE sign({d}) END) / 100 AS DOUBLE) ELSE CAST(round({d}) / 100 AS DOUBLE) END")
+
+
+ROUNDED_PASSENGERS_SQL = "SELECT " + ", ".join(
+    f"{_half_even(c)} AS {c}" if c in _FLOATING else c for c in _COLUMNS) + " FROM passengers"
+
+FAMILY_SIZES_SQL = "SELECT passenger_id, sib_sp + parch + 1 AS family_size FROM passengers"
+ALONE_FLAGS_SQL = ("SELECT passenger_id, CAST(CASE WHEN sib_sp + parch + 1 = 1 THEN 1 ELSE 0 END AS BIGINT) "
+                   "AS is_alone FROM passengers")
+PASSENGER_TITLES_SQL = f"SELECT passenger_id, {_TITLE} AS title FROM passengers"
+NAME_LENGTHS_SQL = "SELECT passenger_id, CAST(length(name) AS INTEGER) AS name_length FROM passengers"
+
+SEX_CODES_SQL = """
+WITH levels AS (SELECT sex, ROW_NUMBER() OVER (ORDER BY sex) - 1 AS code
+                FROM (SELECT DISTINCT sex FROM passengers WHERE sex IS NOT NULL))
+SELECT p.passenger_id, p.sex, l.code AS sex_code FROM passengers p LEFT JOIN levels l ON p.sex = l.sex
+"""
+
+CSV_ROUND_TRIP_SQL = "SELECT * FROM passengers"

@@ -153,3 +153,19 @@ def forest_learning_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean train and validation R2 of a 100-tree forest at five sizes over contiguous folds."""
     positioned = with_table_position(study_log(spark, data_dir), "_pos")
     return learning_curve(positioned, "_pos", FEATURES, TARGET)
+
+
+# Reference SQL (DuckDB, tables as views by name) for the jobs above -----------------------------
+
+FEATURE_CORRELATIONS_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{a}' AS column_a, '{b}' AS column_b,
+       CASE WHEN STDDEV_POP(CASE WHEN {b} IS NOT NULL THEN {a} END) > 0
+             AND STDDEV_POP(CASE WHEN {a} IS NOT NULL THEN {b} END) > 0
+            THEN {"1.0" if a == b else f"CORR({a}, {b})"} END AS r
+FROM (SELECT DISTINCT * FROM study_log)""" for a in FEATURES for b in FEATURES)
+
+POLYNOMIAL_FEATURE_TABLE_SQL = """
+SELECT 1.0 AS c, h, a, s, h * h AS h2, h * a AS ha, h * s AS hs, a * a AS a2, a * s AS as_, s * s AS s2, exam_score
+FROM (SELECT CAST(study_hours AS DOUBLE) AS h, CAST(attendance AS DOUBLE) AS a,
+             CAST(assignment_score AS DOUBLE) AS s, exam_score FROM study_log)
+"""

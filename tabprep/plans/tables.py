@@ -23,3 +23,15 @@ def raw_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per table and column: counts, missing values, duplicate rows and type."""
     names = ["passengers", "listings"]
     return profile.quality_report({t: load_table(spark, data_dir, t) for t in names})
+
+
+# Reference SQL (DuckDB, tables as views by name) for the jobs above -----------------------------
+
+TABLE_SHAPES_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, COUNT(*) AS row_count, "
+    f"CAST((SELECT COUNT(*) FROM information_schema.columns WHERE table_name = '{t}') AS INTEGER) "
+    f"AS column_count FROM {t}" for t in DOMAIN_TABLES)
+
+DUPLICATE_ROWS_PER_TABLE_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, (SELECT COUNT(*) FROM {t}) - (SELECT COUNT(*) FROM (SELECT DISTINCT * FROM {t})) "
+    f"AS duplicate_rows" for t in ["passengers", "listings", "study_log"])
