@@ -35,3 +35,62 @@ def manifest_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def manifest_age_fare(spark: SparkSession, data_dir: str) -> DataFrame:
     """Age and fare texts of twelve-field data lines as doubles; bad numbers fail the job."""
     return manifest.age_fare_numbers(manifest_lines(spark, data_dir))
+
+
+# Reference SQL (DuckDB, tables as views by name) for the jobs above -----------------------------
+
+_FIELD = r'(?:"(?:[^"]|"")*"|[^,"]*)'
+_CLEAN = r"regexp_replace(regexp_replace(text, '^\x{FEFF}', ''), '\r$', '')"
+_VALID_SHAPE = f"regexp_full_match({_CLEAN}, '{_FIELD}(?:,{_FIELD}){{11}}')"
+_NULLS = ("'', 'NA', 'N/A', 'NaN', 'nan', 'null', 'NULL', 'None', 'n/a', '<NA>', '#N/A', '#NA', "
+          "'-NaN', '-nan', '1.#IND', '1.#QNAN', '-1.#IND', '-1.#QNAN'")
+_INTS = [0, 1, 2, 6, 7]
+_NUMS = [5, 9]
+
+
+def _field(i: int) -> str:
+    raw = f"f[{i + 1}]"
+    unq = f"CASE WHEN starts_with({raw}, '\"') THEN replace({raw}[2:-2], '\"\"', '\"') ELSE {raw} END"
+    return f"CASE WHEN ({unq}) IN ({_NULLS}) THEN NULL ELSE ({unq}) END"
+
+
+_PARSED = f"""
+parsed AS (
+  SELECT *, {_VALID_SHAPE} AS shape_ok,
+         CASE WHEN {_VALID_SHAPE}
+              THEN regexp_extract_all({_CLEAN}, '(?:^|,)("(?:[^"]|"")*"|[^,"]*)', 1) END AS f
+  FROM lines),
+fields AS (
+  SELECT *, {", ".join(f"{_field(i)} AS v{i}" for i in range(12))} FROM parsed),
+checked AS (
+  SELECT *, shape_ok
+     AND {" AND ".join(f"(v{i} IS NULL OR regexp_full_match(v{i}, '[+-]?[0-9]+'))" for i in _INTS)}
+     AND {" AND ".join(f"(v{i} IS NULL OR regexp_full_match(v{i}, '[+-]?(?:[0-9]+[.]?[0-9]*|[.][0-9]+)(?:[eE][+-]?[0-9]+)?'))" for i in _NUMS)}
+     AS valid
+  FROM fields)"""
+
+MANIFEST_FILE_AUDIT_SQL = f"""
+WITH per_line AS (
+  SELECT file_name, line_no, COUNT(*) FILTER (WHERE line_no = 1) AS landings, MIN(landed_at) AS first,
+         MAX(landed_at) AS last, arg_min(text, (landed_at, line_id)) AS text
+  FROM manifest_lines GROUP BY file_name, line_no),
+lines AS (SELECT * FROM per_line),{_PARSED}
+SELECT file_name, CAST(SUM(landings) AS BIGINT) AS landings, COUNT(*) AS lines,
+       COUNT(*) FILTER (WHERE line_no <> 1 AND {_CLEAN} <> '') AS data_lines,
+       COUNT(*) FILTER (WHERE line_no <> 1 AND {_CLEAN} <> '' AND valid) AS valid,
+       COUNT(*) FILTER (WHERE line_no <> 1 AND {_CLEAN} <> '' AND NOT valid) AS invalid,
+       MIN(first) AS first_landed, MAX(last) AS last_landed
+FROM checked GROUP BY file_name
+"""
+
+INGEST_MANIFESTS_SQL = f"""
+WITH lines AS (
+  SELECT file_name, line_no, arg_min(text, (landed_at, line_id)) AS text FROM manifest_lines
+  GROUP BY file_name, line_no
+  HAVING line_no <> 1 AND {_CLEAN.replace("text", "arg_min(text, (landed_at, line_id))")} <> ''),{_PARSED}
+SELECT file_name, line_no, CAST(v0 AS BIGINT) AS passenger_id, CAST(v1 AS BIGINT) AS survived,
+       CAST(v2 AS BIGINT) AS pclass, v3 AS name, v4 AS sex, CAST(v5 AS DOUBLE) AS age,
+       CAST(v6 AS BIGINT) AS sib_sp, CAST(v7 AS BIGINT) AS parch, v8 AS ticket, CAST(v9 AS DOUBLE) AS fare,
+       v10 AS cabin, v11 AS embarked
+FROM checked WHERE valid
+"""

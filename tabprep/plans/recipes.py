@@ -154,3 +154,40 @@ def preprocess_listings(spark: SparkSession, data_dir: str) -> DataFrame:
 def transform_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The transformation chain on the listings table."""
     return transform_table(load_table(spark, data_dir, "listings"))
+
+
+# Reference SQL (DuckDB, tables as views by name) for the jobs above -----------------------------
+
+EXAM_STATISTICS_REPORT_SQL = """
+WITH s AS (
+  SELECT COUNT(exam_score) AS n, AVG(exam_score) AS mean, QUANTILE_CONT(exam_score, 0.5) AS median,
+         VAR_SAMP(exam_score) AS variance, STDDEV_SAMP(exam_score) AS std, STDDEV_POP(exam_score) AS sd_pop,
+         QUANTILE_CONT(exam_score, 0.25) AS q1, QUANTILE_CONT(exam_score, 0.75) AS q3,
+         MIN(exam_score) AS min, MAX(exam_score) AS max FROM exam_results),
+m AS (SELECT exam_score AS mode FROM exam_results WHERE exam_score IS NOT NULL GROUP BY exam_score
+      ORDER BY COUNT(*) DESC, exam_score LIMIT 1),
+c AS (
+  SELECT CASE WHEN STDDEV_POP(CASE WHEN exam_score IS NOT NULL THEN study_hours END) > 0
+               AND STDDEV_POP(CASE WHEN study_hours IS NOT NULL THEN exam_score END) > 0
+              THEN CORR(study_hours, exam_score) END AS corr_hours,
+         CASE WHEN STDDEV_POP(CASE WHEN exam_score IS NOT NULL THEN attendance END) > 0
+               AND STDDEV_POP(CASE WHEN attendance IS NOT NULL THEN exam_score END) > 0
+              THEN CORR(attendance, exam_score) END AS corr_attendance,
+         CASE WHEN STDDEV_POP(CASE WHEN exam_score IS NOT NULL THEN assignment_score END) > 0
+               AND STDDEV_POP(CASE WHEN assignment_score IS NOT NULL THEN exam_score END) > 0
+              THEN CORR(assignment_score, exam_score) END AS corr_assignment,
+         COUNT(*) FILTER (WHERE exam_score >= 50) / COUNT(*) AS p_pass,
+         COUNT(*) FILTER (WHERE exam_score >= 80) / COUNT(*) AS p_80,
+         COUNT(*) FILTER (WHERE study_hours > 5) / COUNT(*) AS p_hours
+  FROM exam_results),
+o AS (
+  SELECT COUNT(*) FILTER (WHERE s.sd_pop > 0 AND ABS((exam_score - s.mean) / s.sd_pop) > 2) AS z_outliers,
+         COUNT(*) FILTER (WHERE exam_score < s.q1 - 1.5 * (s.q3 - s.q1) OR exam_score > s.q3 + 1.5 * (s.q3 - s.q1))
+           AS iqr_outliers
+  FROM exam_results, s)
+SELECT s.n, s.mean, s.median, m.mode, s.variance, s.std, s.q1, s.q3, s.min, s.max, s.q3 - s.q1 AS iqr,
+       s.q1 - 1.5 * (s.q3 - s.q1) AS lower_fence, s.q3 + 1.5 * (s.q3 - s.q1) AS upper_fence,
+       c.corr_hours, c.corr_attendance, c.corr_assignment, c.p_pass, c.p_80, c.p_hours,
+       o.z_outliers, o.iqr_outliers
+FROM s, m, c, o
+"""

@@ -35,3 +35,29 @@ TABLE_SHAPES_SQL = "\nUNION ALL\n".join(
 DUPLICATE_ROWS_PER_TABLE_SQL = "\nUNION ALL\n".join(
     f"SELECT '{t}' AS table_name, (SELECT COUNT(*) FROM {t}) - (SELECT COUNT(*) FROM (SELECT DISTINCT * FROM {t})) "
     f"AS duplicate_rows" for t in ["passengers", "listings", "study_log"])
+
+
+def _quality_sql(table: str, columns: list[tuple[str, str]]) -> str:
+    parts = []
+    for name, dtype in columns:
+        missing = f"({name} IS NULL OR isnan({name}))" if dtype == "double" else f"{name} IS NULL"
+        parts.append(
+            f"SELECT '{table}' AS table_name, '{name}' AS column_name, (SELECT COUNT(*) FROM {table}) AS row_count, "
+            f"CAST({len(columns)} AS INTEGER) AS column_count, "
+            f"(SELECT COUNT(*) FILTER (WHERE {missing}) FROM {table}) AS null_count, "
+            f"(SELECT COUNT(*) FROM {table}) - (SELECT COUNT(*) FROM (SELECT DISTINCT * FROM {table})) "
+            f"AS duplicate_rows, '{dtype}' AS data_type")
+    return "\nUNION ALL\n".join(parts)
+
+
+_PASSENGER_TYPES = [("passenger_id", "bigint"), ("survived", "bigint"), ("pclass", "bigint"),
+                    ("name", "string"), ("sex", "string"), ("age", "double"), ("sib_sp", "bigint"),
+                    ("parch", "bigint"), ("ticket", "string"), ("fare", "double"), ("cabin", "string"),
+                    ("embarked", "string")]
+_LISTING_TYPES = [("price", "bigint"), ("area", "bigint"), ("bedrooms", "bigint"), ("bathrooms", "bigint"),
+                  ("stories", "bigint"), ("mainroad", "string"), ("guestroom", "string"),
+                  ("basement", "string"), ("hotwaterheating", "string"), ("airconditioning", "string"),
+                  ("parking", "bigint"), ("prefarea", "string"), ("furnishingstatus", "string")]
+
+RAW_QUALITY_REPORT_SQL = (_quality_sql("passengers", _PASSENGER_TYPES) + "\nUNION ALL\n"
+                          + _quality_sql("listings", _LISTING_TYPES))

@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from tabprep.plans import exams, listings, passengers, study, tables
+from tabprep.plans import exams, listings, manifests, passengers, recipes, study, tables
 from tests.reference import compare
 
 CASES = {
@@ -59,6 +59,10 @@ CASES = {
     "duplicate_rows_per_table": (tables.duplicate_rows_per_table, tables.DUPLICATE_ROWS_PER_TABLE_SQL),
     "feature_correlations": (study.feature_correlations, study.FEATURE_CORRELATIONS_SQL),
     "polynomial_feature_table": (study.polynomial_feature_table, study.POLYNOMIAL_FEATURE_TABLE_SQL),
+    "exam_statistics_report": (recipes.exam_statistics_report, recipes.EXAM_STATISTICS_REPORT_SQL),
+    "raw_quality_report": (tables.raw_quality_report, tables.RAW_QUALITY_REPORT_SQL),
+    "manifest_file_audit": (manifests.manifest_file_audit, manifests.MANIFEST_FILE_AUDIT_SQL),
+    "ingest_manifests": (manifests.ingest_manifests, manifests.INGEST_MANIFESTS_SQL),
 }
 
 SCALES = [s for s in os.environ.get("TABPREP_SQL_SCALES", "sf0.01,odd").split(",") if s]
