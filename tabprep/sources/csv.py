@@ -2,16 +2,21 @@
 
 The options make the round trip lossless: quotes are escaped by doubling, white space is
 kept on write (Spark trims it by default), null is an empty field while an empty string is a
-quoted empty field, NaN is written and read as ``NaN``, and values may span lines.
+quoted empty field, NaN is written and read as ``NaN``, and values may span lines.  A text
+value consisting of exactly one NUL character would read back as the empty string.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-_COMMON = dict(header=True, sep=",", quote='"', escape='"', nullValue="", emptyValue='""',
-               nanValue="NaN", encoding="UTF-8")
+_COMMON = dict(header=True, sep=",", quote='"', escape='"', nullValue="", nanValue="NaN",
+               encoding="UTF-8")
+# The reader reports a quoted empty field as this marker (an unquoted one is null), and the
+# marker is turned back into the empty string, so null and "" stay apart.
+_EMPTY_MARK = "\u0000"
 
 
 def write_csv(df: DataFrame, path: str) -> None:
@@ -29,9 +34,12 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None)
     dropped; without one, types are inferred.
     """
     reader = spark.read.options(**_COMMON, multiLine=True, ignoreLeadingWhiteSpace=False,
-                                ignoreTrailingWhiteSpace=False)
+                                ignoreTrailingWhiteSpace=False, emptyValue=_EMPTY_MARK)
     if schema is not None:
         reader = reader.schema(schema).option("mode", "FAILFAST").option("enforceSchema", False)
     else:
         reader = reader.option("inferSchema", True)
-    return reader.csv(path)
+    df = reader.csv(path)
+    return df.select(*[
+        F.when(F.col(f.name) == _EMPTY_MARK, F.lit("")).otherwise(F.col(f.name)).alias(f.name)
+        if isinstance(f.dataType, T.StringType) else F.col(f.name) for f in df.schema.fields])

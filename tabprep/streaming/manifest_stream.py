@@ -32,9 +32,10 @@ DEDUP_HORIZON = "2 days"
 
 def read_lines_stream(spark: SparkSession, source: str, max_files: int | None = None,
                       file_pattern: str | None = None) -> DataFrame:
-    """Landed-lines Parquet files in folder ``source`` (those matching ``file_pattern``, if
-    given) as a stream with the declared schema; new files are picked up as they appear."""
-    reader = spark.readStream.schema(LINES_SCHEMA)
+    """Landed-lines Parquet files under folder ``source`` (those matching ``file_pattern``, if
+    given, in any subfolder) as a stream with the declared schema; new files are picked up as
+    they appear."""
+    reader = spark.readStream.schema(LINES_SCHEMA).option("recursiveFileLookup", True)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     if file_pattern:
