@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tabprep.functions.columns import numeric_columns
 from tabprep.operators import clean, features, outliers, profile, split, stats
+from tabprep.operators.order_stats import group_extents, locate_ranks
 from tabprep.sources.tables import load_table
 
 TABLE = "listings"
@@ -217,3 +219,30 @@ SELECT 'price' AS column_name, QUANTILE_CONT(price, 0.5) AS median FROM listings
 UNION ALL
 SELECT 'area', QUANTILE_CONT(area, 0.5) FROM listings
 """
+
+
+def price_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact median and mean price per furnishing status and air conditioning, cleaned listings.
+
+    Medians per group come from one rank search over all groups at once.
+    """
+    cleaned = clean.clean_table(listings(spark, data_dir))
+    keyed = cleaned.withColumn("_g", F.concat_ws("|", F.coalesce("furnishingstatus", F.lit("")),
+                                                  F.coalesce("airconditioning", F.lit(""))))
+    extents = group_extents(keyed, "price", "_g")
+    wanted = {g: sorted({(n - 1) // 2, n // 2}) for g, (n, _, _) in extents.items()}
+    hits = locate_ranks(keyed, "price", wanted, "_g", extents)
+    medians = [(g, (float(hits[(g, (n - 1) // 2)].value) + float(hits[(g, n // 2)].value)) / 2)
+               for g, (n, _, _) in extents.items()]
+    median_df = spark.createDataFrame(medians, "_g string, median_price double")
+    return (keyed.groupBy("_g", "furnishingstatus", "airconditioning")
+            .agg(F.count(F.lit(1)).alias("listings"), F.avg("price").alias("mean_price"))
+            .join(F.broadcast(median_df), "_g").drop("_g"))
+
+
+PRICE_BY_GROUP_SQL = f"""
+WITH c AS ({CLEANED_LISTINGS_SQL})
+SELECT furnishingstatus, airconditioning, COUNT(*) AS listings, AVG(price) AS mean_price,
+       QUANTILE_CONT(price, 0.5) AS median_price
+FROM c GROUP BY 1, 2
+"""

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabprep.functions.columns import nan_as_null
+from tabprep.functions.text import strip_lower
 from tabprep.operators import approx, clean, features, profile, split
 from tabprep.operators.stages import LabelEncoder
 from tabprep.sources.csv import read_csv, write_csv
@@ -208,3 +209,21 @@ SELECT p.passenger_id, p.sex, l.code AS sex_code FROM passengers p LEFT JOIN lev
 """
 
 CSV_ROUND_TRIP_SQL = "SELECT * FROM passengers"
+
+
+def survival_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Survival share per ticket class and normalised sex among distinct passengers."""
+    distinct = passengers(spark, data_dir).dropDuplicates()
+    return (distinct.groupBy("pclass", strip_lower(F.col("sex")).alias("sex"))
+            .agg(F.count(F.lit(1)).alias("passengers"), F.sum("survived").cast("long").alias("survivors"),
+                 F.avg(F.col("survived").cast("double")).alias("survival_rate")))
+
+
+# Unicode white space as Java's (?U)\s sees it, for engines whose \s is ASCII only.
+_WS = r"[\t\n\x0B\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
+
+SURVIVAL_RATES_SQL = f"""
+SELECT pclass, lower(regexp_replace(sex, '^{_WS}+|{_WS}+$', '', 'g')) AS sex, COUNT(*) AS passengers,
+       CAST(SUM(survived) AS BIGINT) AS survivors, AVG(CAST(survived AS DOUBLE)) AS survival_rate
+FROM (SELECT DISTINCT * FROM passengers) GROUP BY 1, 2
+"""

@@ -63,6 +63,8 @@ CASES = {
     "raw_quality_report": (tables.raw_quality_report, tables.RAW_QUALITY_REPORT_SQL),
     "manifest_file_audit": (manifests.manifest_file_audit, manifests.MANIFEST_FILE_AUDIT_SQL),
     "ingest_manifests": (manifests.ingest_manifests, manifests.INGEST_MANIFESTS_SQL),
+    "survival_rates": (passengers.survival_rates, passengers.SURVIVAL_RATES_SQL),
+    "price_by_group": (listings.price_by_group, listings.PRICE_BY_GROUP_SQL),
 }
 
 SCALES = [s for s in os.environ.get("TABPREP_SQL_SCALES", "sf0.01,odd").split(",") if s]
