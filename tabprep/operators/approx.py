@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabprep.functions.columns import present
-from tabprep.operators.outliers import fences
+from tabprep.operators.outliers import fences, outside
 
 # Rank error of approximate quantiles is at most n / QUANTILE_ACCURACY (0.0001 n).
 QUANTILE_ACCURACY = 10_000
@@ -39,12 +39,8 @@ def approx_iqr_outliers(df: DataFrame, column: str) -> DataFrame:
     q = approx_quartiles(df, column).first()
     q1, q3 = q["q1"], q["q3"]
     _, lower, upper = fences(q1, q3)
-    x = F.col(column)
-    if lower is None:
-        outside = F.lit(False)
-    else:
-        outside = present(df, column) & ((x < F.lit(lower)) | (x > F.lit(upper)))
-    return df.agg(F.count_if(outside).alias("outliers")).select(
+    hit = F.lit(False) if lower is None else present(df, column) & outside(df, column, lower, upper)
+    return df.agg(F.count_if(hit).alias("outliers")).select(
         F.lit(q1).cast("double").alias("q1"), F.lit(q3).cast("double").alias("q3"),
         F.lit(lower).cast("double").alias("lower"), F.lit(upper).cast("double").alias("upper"),
         "outliers")

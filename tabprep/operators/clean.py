@@ -40,8 +40,9 @@ def features_target(df: DataFrame, candidates=("survived", "price"), key: str =
 
 
 def filter_rows(df: DataFrame, predicate: Column) -> DataFrame:
-    """Rows where the predicate is true; null counts as false."""
-    return df.where(F.coalesce(predicate, F.lit(False)))
+    """Rows where the predicate is true; a null result counts as false, as in SQL, and the
+    predicate is left bare so Spark can push it into the Parquet scan."""
+    return df.where(predicate)
 
 
 def drop_negative(df: DataFrame, columns: list[str] | None = None) -> DataFrame:

@@ -6,8 +6,11 @@ plan as literals, so the row filters stay inside whole-stage code generation and
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tabprep.functions.columns import present
 from tabprep.operators.order_stats import exact_quantiles
@@ -24,6 +27,38 @@ def fences(q1: float | None, q3: float | None, width: float = FENCE_WIDTH):
     return iqr, q1 - width * iqr, q3 + width * iqr
 
 
+def below(df: DataFrame, column: str, bound: float, inclusive: bool = False) -> Column:
+    """``column < bound`` (or <=) with the bound as a literal of the column's own type.
+
+    For integer columns the bound becomes the exact integer threshold, so the comparison
+    needs no cast and Spark can push it into the Parquet scan.
+    """
+    c = F.col(column)
+    if isinstance(df.schema[column].dataType, T.IntegralType):
+        limit = math.floor(bound) if inclusive else math.ceil(bound)
+        return c <= F.lit(limit) if inclusive else c < F.lit(limit)
+    return c <= F.lit(bound) if inclusive else c < F.lit(bound)
+
+
+def above(df: DataFrame, column: str, bound: float, inclusive: bool = False) -> Column:
+    """``column > bound`` (or >=) with a literal of the column's own type (see ``below``)."""
+    c = F.col(column)
+    if isinstance(df.schema[column].dataType, T.IntegralType):
+        limit = math.ceil(bound) if inclusive else math.floor(bound)
+        return c >= F.lit(limit) if inclusive else c > F.lit(limit)
+    return c >= F.lit(bound) if inclusive else c > F.lit(bound)
+
+
+def outside(df: DataFrame, column: str, lower: float, upper: float) -> Column:
+    """Strictly outside [lower, upper]."""
+    return below(df, column, lower) | above(df, column, upper)
+
+
+def inside(df: DataFrame, column: str, lower: float, upper: float) -> Column:
+    """Within [lower, upper], both ends included."""
+    return above(df, column, lower, inclusive=True) & below(df, column, upper, inclusive=True)
+
+
 def zscores(df: DataFrame, column: str, keep: list[str], name: str = "z") -> DataFrame:
     """``keep`` columns, the value and (x - mean) / population std; null when std is 0."""
     s = column_stats(df, [column])[column]
@@ -36,8 +71,19 @@ def zscores(df: DataFrame, column: str, keep: list[str], name: str = "z") -> Dat
 
 
 def zscore_outliers(df: DataFrame, column: str, keep: list[str], threshold: float = 2.0) -> DataFrame:
-    """Rows whose |z| is strictly above ``threshold``; null values never qualify."""
-    return zscores(df, column, keep).where(F.abs(F.col("z")) > F.lit(threshold))
+    """Rows whose |z| is strictly above ``threshold``; null values never qualify.
+
+    A value-range test, widened by a relative 1e-9 so no rounding can exclude a true outlier,
+    goes first so the scan can skip data; the exact |z| test then decides.
+    """
+    s = column_stats(df, [column])[column]
+    mean, std = s["mean"], s["std_pop"]
+    if mean is None or not std:
+        return zscores(df, column, keep).where(F.lit(False))
+    reach = threshold * std * (1 - 1e-9)
+    coarse = df.where(outside(df, column, mean - reach, mean + reach))
+    z = (F.col(column) - F.lit(mean)) / F.lit(std)
+    return coarse.select(*keep, column, z.alias("z")).where(F.abs(F.col("z")) > F.lit(threshold))
 
 
 def iqr_bounds(df: DataFrame, columns: list[str]) -> DataFrame:
@@ -54,8 +100,7 @@ def iqr_outliers(df: DataFrame, column: str) -> DataFrame:
     _, lower, upper = fences(q1, q3)
     if lower is None:
         return df.where(F.lit(False))
-    c = F.col(column)
-    return df.where(present(df, column) & ((c < F.lit(lower)) | (c > F.lit(upper))))
+    return df.where(present(df, column) & outside(df, column, lower, upper))
 
 
 def remove_outliers(df: DataFrame, columns: list[str]) -> DataFrame:
@@ -72,7 +117,7 @@ def remove_outliers(df: DataFrame, columns: list[str]) -> DataFrame:
         if lower is None:
             kept = kept.where(F.lit(False))
             continue
-        kept = kept.where(present(kept, c) & F.col(c).between(F.lit(lower), F.lit(upper)))
+        kept = kept.where(present(kept, c) & inside(kept, c, lower, upper))
     return kept
 
 
@@ -86,12 +131,12 @@ def box_summary(df: DataFrame, column: str) -> DataFrame:
             [(None, None, None, None, None, 0)],
             f"q1 double, median double, q3 double, low_whisker {dtype}, high_whisker {dtype}, outliers bigint")
     c = F.col(column)
-    inside = c.between(F.lit(lower), F.lit(upper))
+    within = inside(df, column, lower, upper)
     # Nothing lies between a fence and its whisker, so "beyond the whiskers" is "outside the fences".
     return df.where(present(df, column)).agg(
         F.lit(q1).alias("q1"), F.lit(med).alias("median"), F.lit(q3).alias("q3"),
-        F.min(F.when(inside, c)).alias("low_whisker"), F.max(F.when(inside, c)).alias("high_whisker"),
-        F.count_if(~inside).alias("outliers"))
+        F.min(F.when(within, c)).alias("low_whisker"), F.max(F.when(within, c)).alias("high_whisker"),
+        F.count_if(~within).alias("outliers"))
 
 
 def histogram(df: DataFrame, column: str, bins: int = 10) -> DataFrame:
@@ -138,7 +183,7 @@ def outlier_report(df: DataFrame, columns: list[str], z_threshold: float = 2.0)
         mean, std = stats[c]["mean"], stats[c]["std_pop"]
         z_hit = (F.abs((x - F.lit(mean)) / F.lit(std)) > F.lit(z_threshold)) if std else F.lit(False)
         _, lower, upper = fences(*qs[c])
-        iqr_hit = ((x < F.lit(lower)) | (x > F.lit(upper))) if lower is not None else F.lit(False)
+        iqr_hit = outside(df, c, lower, upper) if lower is not None else F.lit(False)
         aggs += [F.count_if(present(df, c) & z_hit).alias(f"{c}__z"),
                  F.count_if(present(df, c) & iqr_hit).alias(f"{c}__iqr")]
     wide = df.agg(*aggs)

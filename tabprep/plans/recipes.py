@@ -32,7 +32,7 @@ def statistics_report(df: DataFrame, column: str, features_: list[str], events:
     aggs += [F.try_divide(F.count_if(F.coalesce(p, F.lit(False))).cast("double"),
                           F.count(F.lit(1)).cast("double")).alias(f"p_{i}") for i, p in enumerate(events.values())]
     z_hit = (F.abs((x - F.lit(s["mean"])) / F.lit(s["std_pop"])) > 2) if s["std_pop"] else F.lit(False)
-    iqr_hit = ((x < F.lit(lower)) | (x > F.lit(upper))) if lower is not None else F.lit(False)
+    iqr_hit = outliers.outside(df, column, lower, upper) if lower is not None else F.lit(False)
     aggs += [F.count_if(present(df, column) & z_hit).alias("z_outliers"),
              F.count_if(present(df, column) & iqr_hit).alias("iqr_outliers")]
     r = df.agg(*aggs).first()
