@@ -2,7 +2,8 @@
 
 Quantiles use Spark's ``percentile_approx`` (a mergeable quantile summary; the returned value
 is a data value whose rank is within n / accuracy of the exact rank).  Distinct counts use
-HyperLogLog++ sketches.  Both are fixed-size aggregation buffers merged across tasks.
+Apache DataSketches HLL sketches (``hll_sketch_agg``), kept as one binary buffer per task and
+merged; at lgK 18 the relative standard error is about 0.2%, so 2% is several deviations.
 """
 
 from __future__ import annotations
@@ -15,8 +16,8 @@ from tabprep.operators.outliers import fences, outside
 
 # Rank error of approximate quantiles is at most n / QUANTILE_ACCURACY (0.0001 n).
 QUANTILE_ACCURACY = 10_000
-# Relative standard deviation of distinct-count sketches; 2% is four deviations.
-DISTINCT_RSD = 0.005
+# log2 of the HLL sketch's register count (2^18 registers, about 0.2% relative error).
+DISTINCT_LG_K = 18
 
 
 def approx_quartiles(df: DataFrame, column: str) -> DataFrame:
@@ -30,7 +31,8 @@ def approx_quartiles(df: DataFrame, column: str) -> DataFrame:
 
 def approx_distinct(df: DataFrame, columns: list[str]) -> DataFrame:
     """One row per column: estimated number of distinct non-null values."""
-    wide = df.agg(*[F.approx_count_distinct(c, DISTINCT_RSD).alias(c) for c in columns])
+    wide = df.agg(*[F.hll_sketch_estimate(F.hll_sketch_agg(F.col(c), DISTINCT_LG_K)).alias(c)
+                    for c in columns])
     return wide.unpivot([], columns, "column_name", "distinct_estimate")
 
 

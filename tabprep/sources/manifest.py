@@ -8,6 +8,7 @@ pattern checks followed by casts.  The twelve-column schema is declared; nothing
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -53,8 +54,10 @@ def _unquote(field: Column) -> Column:
     return F.when(field.startswith('"'), inner).otherwise(field)
 
 
-def _is_null_token(field: Column) -> Column:
-    return field.isin(NULL_TOKENS)
+def _value(field: Column) -> Column:
+    """The field's value: unquoted, and null when it is a null token."""
+    v = _unquote(field)
+    return F.when(~v.isin(NULL_TOKENS), v)
 
 
 def parse_fields(text: Column) -> Column:
@@ -63,20 +66,16 @@ def parse_fields(text: Column) -> Column:
 
 
 def with_parsed(df: DataFrame, text: str = "text") -> DataFrame:
-    """Append _clean, _fields (unquoted values, null tokens as null), _shape_ok and _valid.
+    """Append _clean, _shape_ok, _fields (unquoted values, null tokens as null), _reason, _valid.
 
     A line is valid when it has exactly twelve well-quoted fields and its integer and number
-    fields parse or are null tokens.  _reason names the first failing check.
+    fields parse or are null tokens.  _reason names the first failing check.  The fields are
+    unquoted by one array transform, so each line's text is split once.
     """
-    clean = clean_text(F.col(text))
-    out = df.withColumn("_clean", clean).withColumn("_shape_ok", F.col("_clean").rlike(_LINE))
-    raw = F.when(F.col("_shape_ok"), parse_fields(F.col("_clean")))
-    out = out.withColumn("_raw", raw)
-    values = []
-    for i in range(len(MANIFEST_FIELDS)):
-        v = _unquote(F.col("_raw")[i])
-        values.append(F.when(~_is_null_token(v), v))
-    out = out.withColumn("_fields", F.array(*values))
+    out = (df.withColumn("_clean", clean_text(F.col(text)))
+           .withColumn("_shape_ok", F.col("_clean").rlike(_LINE))
+           .withColumn("_fields", F.when(F.col("_shape_ok"),
+                                         F.transform(parse_fields(F.col("_clean")), _value))))
     reason = F.when(~F.col("_shape_ok"), F.lit("not twelve well-quoted fields"))
     for i, (header, _, dtype) in enumerate(MANIFEST_FIELDS):
         v = F.col("_fields")[i]
@@ -107,8 +106,9 @@ def ingest(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
 
     Typed rows: one per valid data line and (file_name, line_no), the twelve fields typed,
     text kept as written.  Quarantine: file_name, line_no, text and reason of invalid lines.
+    The parsed lines are kept (memory and disk) so writing both outputs parses once.
     """
-    parsed = with_parsed(data_lines(lines))
+    parsed = with_parsed(data_lines(lines)).persist(StorageLevel.MEMORY_AND_DISK)
     typed = parsed.where("_valid").select("file_name", "line_no", *typed_columns())
     quarantine = parsed.where(~F.col("_valid")).select("file_name", "line_no", "text",
                                                       F.col("_reason").alias("reason"))
