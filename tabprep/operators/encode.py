@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,20 +17,23 @@ MAX_DUMMY_LEVELS = 50
 def level_counts(df: DataFrame, columns: list[str], cap: int = MAX_DUMMY_LEVELS) -> dict:
     """Per column: its sorted distinct non-null values, or None when it has more than ``cap``.
 
-    One distributed job: the columns are unpivoted, distinct (column, value) pairs are found
-    with a partial aggregation, and at most ``cap + 1`` values per column are brought back.
+    The columns are unpivoted and distinct (column, value) pairs found with a partial
+    aggregation; the pairs are counted per column, and only columns with at most ``cap``
+    values have their values brought back.
     """
     if not columns:
         return {}
     pairs = F.explode(F.array(*[F.struct(F.lit(c).alias("_c"), F.col(c).cast("string").alias("_v"))
                                 for c in columns])).alias("_p")
-    distinct = df.select(pairs).select("_p._c", "_p._v").where(F.col("_v").isNotNull()).distinct()
+    distinct = (df.select(pairs).select("_p._c", "_p._v").where(F.col("_v").isNotNull()).distinct()
+                .persist(StorageLevel.MEMORY_AND_DISK))
     sizes = {r["_c"]: r["count"] for r in distinct.groupBy("_c").count().collect()}
     small = [c for c in columns if sizes.get(c, 0) <= cap]
     out = {c: [] for c in small}
     if small:
         for r in distinct.where(F.col("_c").isin(small)).collect():
             out[r["_c"]].append(r["_v"])
+    distinct.unpersist()
     return {c: (sorted(out[c]) if c in out else None) for c in columns}
 
 

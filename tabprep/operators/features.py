@@ -59,10 +59,16 @@ def log1p_nonnegative(df: DataFrame, columns: list[str] | None = None) -> DataFr
 
 
 def equal_width_bins(df: DataFrame, column: str, labels=("Low", "Medium", "High"),
-                     name: str = "category") -> DataFrame:
-    """Append ``name``: right-closed equal-width bins over min..max; constant -> middle label."""
-    s = column_stats(df, [column])[column]
-    lo, hi = s["min"], s["max"]
+                     name: str = "category", extent=None) -> DataFrame:
+    """Append ``name``: right-closed equal-width bins over min..max; constant -> middle label.
+
+    ``extent`` gives a known (min, max) and saves the pass that would compute it.
+    """
+    if extent is None:
+        s = column_stats(df, [column])[column]
+        lo, hi = s["min"], s["max"]
+    else:
+        lo, hi = extent
     x = F.col(column)
     k = len(labels)
     if lo is None:

@@ -131,17 +131,24 @@ def locate_ranks(df: DataFrame, value: str, ranks: dict, group: str | None = Non
     return result
 
 
-def exact_quantiles(df: DataFrame, columns: list[str], probs: list[float]) -> dict:
+def exact_quantiles(df: DataFrame, columns: list[str], probs: list[float],
+                    summary: dict | None = None) -> dict:
     """Exact quantiles by linear interpolation at position p(n - 1) of the sorted values.
 
     Nulls and NaN are skipped.  Returns {column: [q for p in probs]}, None where a column has
     no value.  All columns are searched together: the table is unpivoted to (column, value)
-    pairs, so every pass is one aggregation whatever the number of columns.
+    pairs, so every pass is one aggregation whatever the number of columns.  ``summary`` may
+    carry each column's present-value count, min and max (as from ``column_stats``) to save
+    the first pass.
     """
     if not columns:
         return {}
     long_form = _values_long(df, columns)
-    extents = group_extents(long_form, "_x", "_c")
+    if summary is not None:
+        extents = {c: (int(summary[c]["n"]), float(summary[c]["min"]), float(summary[c]["max"]))
+                   for c in columns if summary[c]["n"]}
+    else:
+        extents = group_extents(long_form, "_x", "_c")
     wanted: dict = defaultdict(set)
     for c in columns:
         n = extents.get(c, (0, None, None))[0]

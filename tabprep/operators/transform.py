@@ -13,6 +13,8 @@ of the imputed values, and applied as a single ``a * x + b`` per column.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -52,8 +54,8 @@ def transform_table(df: DataFrame, first_numeric: str | None = None) -> DataFram
         F.coalesce(F.when(present(df, c), F.col(c).cast("double")), F.lit(medians[c][0]).cast("double")).alias(c)
         if c in nums else F.col(c) for c in df.columns])
     stats = column_stats(imputed, nums)
-    quartiles = exact_quantiles(imputed, nums, [0.25, 0.5, 0.75])
-    out = []
+    quartiles = exact_quantiles(imputed, nums, [0.25, 0.5, 0.75], summary=stats)
+    out, ranges = [], {}
     for c in imputed.columns:
         if c not in nums:
             out.append(F.col(c))
@@ -67,6 +69,9 @@ def transform_table(df: DataFrame, first_numeric: str | None = None) -> DataFram
         # unscaled values, so rounding cannot flip it).
         nonnegative = stats[c]["min"] is not None and float(stats[c]["min"]) == quartiles[c][1]
         out.append((F.log1p(scaled) if nonnegative else scaled).alias(c))
+        # The map is increasing, so the transformed range is the image of the fitted range.
+        image = [float(v) * ab[0] + ab[1] for v in (stats[c]["min"], stats[c]["max"])]
+        ranges[c] = [math.log1p(v) for v in image] if nonnegative else image
     result = imputed.select(*out)
     cols = set(result.columns)
     if {"price", "area"} <= cols:
@@ -77,5 +82,5 @@ def transform_table(df: DataFrame, first_numeric: str | None = None) -> DataFram
         result = result.withColumn("name_length", length_feature("name"))
     first = first_numeric or (nums[0] if nums else None)
     if first is not None:
-        result = equal_width_bins(result, first, name="category")
+        result = equal_width_bins(result, first, name="category", extent=ranges.get(first))
     return result
