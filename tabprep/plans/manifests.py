@@ -54,7 +54,7 @@ def _field(i: int) -> str:
     return f"CASE WHEN ({unq}) IN ({_NULLS}) THEN NULL ELSE ({unq}) END"
 
 
-_PARSED = f"""
+PARSED_LINES_SQL = f"""
 parsed AS (
   SELECT *, {_VALID_SHAPE} AS shape_ok,
          CASE WHEN {_VALID_SHAPE}
@@ -74,7 +74,7 @@ WITH per_line AS (
   SELECT file_name, line_no, COUNT(*) FILTER (WHERE line_no = 1) AS landings, MIN(landed_at) AS first,
          MAX(landed_at) AS last, arg_min(text, (landed_at, line_id)) AS text
   FROM manifest_lines GROUP BY file_name, line_no),
-lines AS (SELECT * FROM per_line),{_PARSED}
+lines AS (SELECT * FROM per_line),{PARSED_LINES_SQL}
 SELECT file_name, CAST(SUM(landings) AS BIGINT) AS landings, COUNT(*) AS lines,
        COUNT(*) FILTER (WHERE line_no <> 1 AND {_CLEAN} <> '') AS data_lines,
        COUNT(*) FILTER (WHERE line_no <> 1 AND {_CLEAN} <> '' AND valid) AS valid,
@@ -87,10 +87,23 @@ INGEST_MANIFESTS_SQL = f"""
 WITH lines AS (
   SELECT file_name, line_no, arg_min(text, (landed_at, line_id)) AS text FROM manifest_lines
   GROUP BY file_name, line_no
-  HAVING line_no <> 1 AND {_CLEAN.replace("text", "arg_min(text, (landed_at, line_id))")} <> ''),{_PARSED}
+  HAVING line_no <> 1 AND {_CLEAN.replace("text", "arg_min(text, (landed_at, line_id))")} <> ''),{PARSED_LINES_SQL}
 SELECT file_name, line_no, CAST(v0 AS BIGINT) AS passenger_id, CAST(v1 AS BIGINT) AS survived,
        CAST(v2 AS BIGINT) AS pclass, v3 AS name, v4 AS sex, CAST(v5 AS DOUBLE) AS age,
        CAST(v6 AS BIGINT) AS sib_sp, CAST(v7 AS BIGINT) AS parch, v8 AS ticket, CAST(v9 AS DOUBLE) AS fare,
        v10 AS cabin, v11 AS embarked
 FROM checked WHERE valid
 """
+
+MANIFEST_DAILY_QUALITY_SQL = f"""
+WITH lines AS (
+  SELECT file_name, line_no, MIN(landed_at) AS landed_at, arg_min(text, (landed_at, line_id)) AS text
+  FROM manifest_lines GROUP BY file_name, line_no
+  HAVING line_no <> 1 AND {_CLEAN.replace("text", "arg_min(text, (landed_at, line_id))")} <> ''),{PARSED_LINES_SQL}
+SELECT CAST(landed_at AS DATE) AS day, COUNT(*) FILTER (WHERE valid) AS rows,
+       COUNT(*) FILTER (WHERE valid AND v5 IS NULL) AS null_age,
+       COUNT(*) FILTER (WHERE valid AND v9 IS NULL) AS null_fare,
+       COUNT(*) FILTER (WHERE valid AND v11 IS NULL) AS null_embarked,
+       COUNT(*) FILTER (WHERE NOT valid) AS invalid
+FROM checked GROUP BY 1
+"""

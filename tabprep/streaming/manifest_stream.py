@@ -8,15 +8,18 @@ same files instead of adding rows twice.
 
 Two jobs share the parsing of ``tabprep.sources.manifest``:
 * ingestion appends typed passenger rows and quarantines invalid lines;
-* quality keeps running per-day counts (day of the first landing, UTC) in streaming state.
+* quality adds each new line, once, to the counts of the UTC day of its first landing; the
+  lines already counted are remembered in a seen-keys table partitioned by day.
 """
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tabprep.plans.manifests import INGEST_MANIFESTS_SQL, MANIFEST_DAILY_QUALITY_SQL
 from tabprep.session import fresh_path
 from tabprep.sources import manifest
 
@@ -28,6 +31,7 @@ LINES_SCHEMA = T.StructType([
 # How long after a line lands its (file, line) key is remembered for de-duplication; repeated
 # landings arrive hours apart, so two days bounds the state with a wide margin.
 DEDUP_HORIZON = "2 days"
+HORIZON_DAYS = 2
 
 
 def read_lines_stream(spark: SparkSession, source: str, max_files: int | None = None,
@@ -79,43 +83,72 @@ def read_ingested(spark: SparkSession, out_dir: str) -> DataFrame:
     return typed.select(*manifest.TYPED_SCHEMA.fieldNames())
 
 
-def _quality_counts(lines: DataFrame) -> DataFrame:
-    parsed = manifest.with_parsed(first_landings(lines))
-    valid = F.col("_valid")
-    typed = {name: F.col("_fields")[i] for i, (_, name, _) in enumerate(manifest.MANIFEST_FIELDS)}
-    return (parsed.groupBy(F.to_date(F.col("landed_at")).alias("day"))
-            .agg(F.count_if(valid).alias("rows"),
-                 F.count_if(valid & typed["age"].isNull()).alias("null_age"),
-                 F.count_if(valid & (typed["fare"].isNull()
-                                     | F.isnan(F.coalesce(typed["fare"].cast("double"), F.lit(0.0))))).alias("null_fare"),
-                 F.count_if(valid & typed["embarked"].isNull()).alias("null_embarked"),
-                 F.count_if(~valid).alias("invalid")))
+def _quality_batch(out_dir: str):
+    """Count each batch's newly seen lines per day of their first landing.
 
-
-def _write_updates(out_dir: str):
+    The batch's lines are reduced to one row per (file_name, line_no) with its earliest
+    landing; keys already counted by an earlier batch within the de-duplication horizon are
+    removed with an anti-join against the seen-keys table (partitioned by day, so only the
+    recent days are read); the new keys are recorded and counted.  Outputs are written under
+    the batch id with overwrite, and a replayed batch ignores its own earlier output, so a
+    restart neither loses nor double-counts a line.
+    """
     def write(batch: DataFrame, batch_id: int) -> None:
-        (batch.withColumn("batch", F.lit(batch_id).cast("long"))
-         .write.mode("overwrite").parquet(f"{out_dir}/updates/batch={batch_id}"))
+        spark = batch.sparkSession
+        firsts = (batch.groupBy("file_name", "line_no")
+                  .agg(F.min("landed_at").alias("landed_at"),
+                       F.min_by("text", F.struct("landed_at", "line_id")).alias("text"))
+                  .withColumn("day", F.to_date("landed_at"))
+                  .persist())
+        bounds = firsts.agg(F.min("day")).first()[0]
+        if bounds is None:
+            firsts.unpersist()
+            return
+        seen_root = f"{out_dir}/seen"
+        new = firsts
+        try:
+            seen = (spark.read.parquet(seen_root)
+                    .where((F.col("day") >= F.date_sub(F.lit(bounds), HORIZON_DAYS))
+                           & (F.col("batch") < batch_id))
+                    .select("file_name", "line_no"))
+            new = firsts.join(seen, ["file_name", "line_no"], "left_anti")
+        except AnalysisException:
+            pass
+        new = new.persist()
+        (new.select("file_name", "line_no", "day").write.mode("overwrite").partitionBy("day")
+         .parquet(f"{seen_root}/batch={batch_id}"))
+        parsed = manifest.with_parsed(new.where((F.col("line_no") != 1)
+                                                & (manifest.clean_text(F.col("text")) != "")))
+        valid = F.col("_valid")
+        field = {name: F.col("_fields")[i] for i, (_, name, _) in enumerate(manifest.MANIFEST_FIELDS)}
+        counts = parsed.groupBy("day").agg(
+            F.count_if(valid).alias("rows"),
+            F.count_if(valid & field["age"].isNull()).alias("null_age"),
+            F.count_if(valid & field["fare"].isNull()).alias("null_fare"),
+            F.count_if(valid & field["embarked"].isNull()).alias("null_embarked"),
+            F.count_if(~valid).alias("invalid"))
+        counts.write.mode("overwrite").parquet(f"{out_dir}/updates/batch={batch_id}")
+        new.unpersist()
+        firsts.unpersist()
     return write
 
 
 def start_quality(spark: SparkSession, source: str, out_dir: str, checkpoint: str,
                   available_now: bool = True, max_files: int | None = None,
                   file_pattern: str | None = None):
-    """Start (or resume) the per-day quality counts; each batch writes the days it changed."""
-    counts = _quality_counts(read_lines_stream(spark, source, max_files, file_pattern))
-    writer = (counts.writeStream.outputMode("update").foreachBatch(_write_updates(out_dir))
+    """Start (or resume) the per-day quality counts; each batch writes the counts it adds."""
+    lines = read_lines_stream(spark, source, max_files, file_pattern)
+    writer = (lines.writeStream.foreachBatch(_quality_batch(out_dir))
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
 
 
 def read_quality(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Current per-day counts: for each day, the row from the latest batch that updated it."""
+    """Current per-day counts: the sum of every batch's additions."""
     updates = spark.read.parquet(f"{out_dir}/updates")
     counts = ["rows", "null_age", "null_fare", "null_embarked", "invalid"]
-    latest = updates.groupBy("day").agg(F.max_by(F.struct(*counts), "batch").alias("_c"))
-    return latest.select("day", *[F.col(f"_c.{c}").alias(c) for c in counts])
+    return updates.groupBy("day").agg(*[F.sum(c).cast("long").alias(c) for c in counts])
 
 
 def stream_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -134,3 +167,9 @@ def stream_quality_job(spark: SparkSession, data_dir: str) -> DataFrame:
                           file_pattern="manifest_lines.parquet")
     query.awaitTermination()
     return read_quality(spark, f"{root}/out")
+
+
+# Reference SQL (DuckDB, tables as views by name): once every line has landed, the streams
+# equal these batch computations.
+STREAM_INGEST_SQL = INGEST_MANIFESTS_SQL
+STREAM_QUALITY_SQL = MANIFEST_DAILY_QUALITY_SQL

@@ -82,3 +82,21 @@ def test_stream_restart_neither_loses_nor_doubles(spark, tmp_path):
     q.awaitTermination()
     got = sorted((r["file_name"], r["line_no"]) for r in manifest_stream.read_ingested(spark, out).collect())
     assert got == [("f1.csv", 2), ("f1.csv", 3), ("f1.csv", 9), ("f2.csv", 2), ("f2.csv", 3), ("f2.csv", 9)]
+
+
+def test_quality_stream_matches_batch_counts_across_restart(spark, tmp_path):
+    source = tmp_path / "source"
+    source.mkdir()
+    first_day = dt.datetime(2026, 1, 3, 23, 0)
+    # The repeat landing of f1 crosses midnight; its lines must stay on the first day.
+    _lines(spark, LINES + LINES, first_day).write.parquet(str(source / "part1"))
+    out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
+    manifest_stream.start_quality(spark, str(source), out, ckpt).awaitTermination()
+    again = [(f, n, t) for f, n, t in LINES]
+    _lines(spark, again, dt.datetime(2026, 1, 4, 3, 0)).write.parquet(str(source / "part2"))
+    later = [(f.replace("f1", "f3"), n, t) for f, n, t in LINES]
+    _lines(spark, later, dt.datetime(2026, 1, 6, 9, 0)).write.parquet(str(source / "part3"))
+    manifest_stream.start_quality(spark, str(source), out, ckpt).awaitTermination()
+    got = {r["day"].isoformat(): (r["rows"], r["null_age"], r["null_fare"], r["null_embarked"], r["invalid"])
+           for r in manifest_stream.read_quality(spark, out).collect()}
+    assert got == {"2026-01-03": (3, 2, 1, 1, 4), "2026-01-06": (3, 2, 1, 1, 4)}

@@ -5,6 +5,7 @@ import os
 import pytest
 
 from tabprep.plans import exams, listings, manifests, passengers, recipes, study, tables
+from tabprep.streaming import manifest_stream
 from tests.reference import compare
 
 CASES = {
@@ -63,6 +64,8 @@ CASES = {
     "raw_quality_report": (tables.raw_quality_report, tables.RAW_QUALITY_REPORT_SQL),
     "manifest_file_audit": (manifests.manifest_file_audit, manifests.MANIFEST_FILE_AUDIT_SQL),
     "ingest_manifests": (manifests.ingest_manifests, manifests.INGEST_MANIFESTS_SQL),
+    "stream_ingest_job": (manifest_stream.stream_ingest_job, manifest_stream.STREAM_INGEST_SQL),
+    "stream_quality_job": (manifest_stream.stream_quality_job, manifest_stream.STREAM_QUALITY_SQL),
     "survival_rates": (passengers.survival_rates, passengers.SURVIVAL_RATES_SQL),
     "price_by_group": (listings.price_by_group, listings.PRICE_BY_GROUP_SQL),
 }
