@@ -4,7 +4,8 @@ Rows are cut into contiguous folds by table position.  For each validation fold,
 training rows are the other folds in position order, and each size takes the first rows of
 that order.  Because folds are contiguous, "the first m training rows" is a single position
 range, so every subset is a literal filter found with the distributed rank search; the fits
-are submitted from a small thread pool and all scores come from one grouped aggregation.
+are submitted from a small thread pool sized to the available memory, and each model is
+scored on its training rows and its fold in one aggregation and then released.
 """
 
 from __future__ import annotations
@@ -20,10 +21,9 @@ from pyspark.sql import functions as F
 from tabprep.operators.evaluate import r2_by
 from tabprep.operators.order_stats import group_extents, locate_ranks
 from tabprep.operators.split import fold_sizes
-from tabprep.operators.trees import assemble, random_forest, training_frame
+from tabprep.operators.trees import assemble, fit_threads, random_forest, training_frame
 
 SIZES = (0.1, 0.325, 0.55, 0.775, 1.0)
-FIT_THREADS = 8
 
 
 def _first_table_rows(df: DataFrame, position: str, features: list[str], target: str) -> DataFrame:
@@ -68,22 +68,17 @@ def learning_curve(df: DataFrame, position: str, features: list[str], target: st
             jobs.append((v, m, ~valid & below(limit), valid))
 
     def run(job):
+        """Fit one size on one fold, score it on its training rows and its fold, drop it."""
         v, m, train_cond, valid_cond = job
         model = est.fit(training_frame(rows.where(train_cond), features, m))
-        scored = []
-        for name, cond in (("train", train_cond), ("valid", valid_cond)):
-            scored.append(model.transform(assemble(rows.where(cond), features))
-                          .select(F.lit(v).alias("v"), F.lit(m).cast("long").alias("train_size"),
-                                  F.lit(name).alias("set"), F.col(target).alias("_y"),
-                                  F.col(est.getPredictionCol()).alias("_p")))
-        return scored[0].unionByName(scored[1])
+        scored = model.transform(assemble(rows.where(train_cond | valid_cond), features)).select(
+            F.when(valid_cond, F.lit("valid")).otherwise(F.lit("train")).alias("set"),
+            F.col(target).alias("_y"), F.col(est.getPredictionCol()).alias("_p"))
+        return [(v, m, r["set"], r["r2"]) for r in r2_by(scored, "_y", "_p", ["set"]).collect()]
 
-    with ThreadPoolExecutor(FIT_THREADS) as pool:
-        parts = list(pool.map(run, jobs))
-    union = parts[0]
-    for p in parts[1:]:
-        union = union.unionByName(p)
-    r2 = r2_by(union, "_y", "_p", ["train_size", "set", "v"])
+    with ThreadPoolExecutor(fit_threads(df.sparkSession)) as pool:
+        scores = [row for part in pool.map(run, jobs) for row in part]
+    r2 = df.sparkSession.createDataFrame(scores, "v int, train_size bigint, set string, r2 double")
     return (r2.groupBy("train_size")
             .agg(F.avg(F.when(F.col("set") == "train", F.col("r2"))).alias("train_r2"),
                  F.avg(F.when(F.col("set") == "valid", F.col("r2"))).alias("valid_r2"))

@@ -4,9 +4,9 @@ The prepared rows (deduplicated, complete) are split once: a hold-out side, five
 folds and two repeats of five folds, stored together in one persisted long table of
 (scheme, part, features, target).  Linear models are fitted and cross-validated from the
 co-moments of that table in a single aggregation.  Tree models are trained with
-``pyspark.ml``; their fits are submitted from a small thread pool so Spark runs the
-independent training jobs side by side, and all their fold predictions are scored together
-in one grouped aggregation.
+``pyspark.ml``; their fits are submitted from a small thread pool (sized to the available
+memory) so Spark runs the independent training jobs side by side, and each fold model is
+scored and released as soon as it is fitted.
 """
 
 from __future__ import annotations
@@ -27,15 +27,15 @@ from tabprep.operators.linear import (
     LinearFit, Moments, comoments, fit_elastic_net, fit_ols, fit_ridge, merge_all, r2_from,
 )
 from tabprep.operators.split import kfold, random_split, repeated_kfold
-from tabprep.operators.trees import assemble, decision_tree, gradient_boosting, random_forest, training_frame
+from tabprep.operators.trees import (
+    assemble, decision_tree, fit_threads, gradient_boosting, random_forest, training_frame,
+)
 
 LINEAR_MODELS = ["Linear Regression", "Polynomial Regression", "Ridge Regression",
                  "Lasso Regression", "Elastic Net"]
 TREE_MODELS = ["Decision Tree", "Random Forest", "Gradient Boosting"]
 MODELS = LINEAR_MODELS + TREE_MODELS
 HOLDOUT, KFOLD, REPEATED = "holdout", "kfold", "repeated"
-# Independent training jobs submitted at once.
-FIT_THREADS = 8
 
 
 def prepare_rows(df: DataFrame, features: list[str], target: str) -> DataFrame:
@@ -157,9 +157,11 @@ class ModelComparison:
         return Predictor(name, lambda df: model.transform(assemble(df, self.features)).drop("features"))
 
     def _tree_jobs(self, holdout: list[str], cv: list[str]):
-        """Fit every requested tree model at once: hold-out fits and all fold fits.
+        """Fit every requested tree model: hold-out fits and all fold fits, several at once.
 
-        Returns (hold-out predictors, scored fold predictions as one DataFrame or None).
+        Each fold model is scored on its held-out fold as soon as it is fitted and then
+        dropped, so at most as many models as running fits are held in memory.  Returns
+        (hold-out predictors, {model: {scheme: [fold R2, ...]}}).
         """
         jobs = [(n, HOLDOUT, 0, [1]) for n in holdout]
         jobs += [(n, scheme, held, parts) for n in cv for scheme, held, parts in self._cv_parts()]
@@ -169,28 +171,23 @@ class ModelComparison:
             scheme_rows = self.members.where(F.col("scheme") == scheme)
             train = scheme_rows.where(F.col("part").isin(parts)).drop("scheme", "part")
             rows = sum(self.moments[(scheme, g)].n for g in parts)
-            return self._fit_tree(name, train, rows)
-
-        with ThreadPoolExecutor(FIT_THREADS) as pool:
-            fitted = list(pool.map(run, jobs))
-        predictors, scored = {}, None
-        for (name, scheme, held, _), pred in zip(jobs, fitted):
+            fitted = self._fit_tree(name, train, rows)
             if scheme == HOLDOUT:
-                predictors[name] = pred
-                continue
-            held_rows = self.members.where((F.col("scheme") == scheme) & (F.col("part") == held))
-            part = pred.predict(held_rows).select(
-                F.lit(name).alias("model"), "scheme", "part", F.col(self.target).alias("_y"), "predicted")
-            scored = part if scored is None else scored.unionByName(part)
-        return predictors, scored
-
-    def tree_cv_scores(self, scored: DataFrame | None, names: list[str]) -> dict:
-        out: dict = {n: {KFOLD: [], REPEATED: []} for n in names}
-        if scored is None:
-            return out
-        for r in r2_by(scored, "_y", "predicted", ["model", "scheme", "part"]).collect():
-            out[r["model"]][r["scheme"]].append(r["r2"])
-        return out
+                return fitted
+            held_rows = scheme_rows.where(F.col("part") == held)
+            return r2_by(fitted.predict(held_rows).withColumn("_k", F.lit(0)), self.target, "predicted",
+                         ["_k"]).first()["r2"]
+
+        with ThreadPoolExecutor(fit_threads(self.members.sparkSession)) as pool:
+            results = list(pool.map(run, jobs))
+        predictors: dict = {}
+        scores: dict = {n: {KFOLD: [], REPEATED: []} for n in cv}
+        for (name, scheme, _, _), out in zip(jobs, results):
+            if scheme == HOLDOUT:
+                predictors[name] = out
+            else:
+                scores[name][scheme].append(out)
+        return predictors, scores
 
     # -- hold-out -------------------------------------------------------------------------------
     def holdout_predictors(self, names: list[str]) -> dict:
@@ -217,11 +214,11 @@ class ModelComparison:
         train_m = self.moments[(HOLDOUT, 1)]
         preds = {n: self.linear_predictor(n, train_m) for n in names if n in LINEAR_MODELS}
         tree_cv = [n for n in cv_names if n in TREE_MODELS]
-        trees, scored = self._tree_jobs([n for n in names if n in TREE_MODELS], tree_cv)
+        trees, tree_scores = self._tree_jobs([n for n in names if n in TREE_MODELS], tree_cv)
         preds.update(trees)
         metrics = self.holdout_metrics(preds)
         cv = {n: self.linear_cv(n) for n in cv_names if n in LINEAR_MODELS}
-        cv.update(self.tree_cv_scores(scored, tree_cv))
+        cv.update(tree_scores)
         rows = []
         for n in names:
             m = metrics[n]

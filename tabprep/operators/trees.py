@@ -47,6 +47,26 @@ def training_frame(df: DataFrame, features: list[str], rows: int) -> DataFrame:
     return assemble(packed, features)
 
 
+def _gigabytes(text: str) -> float:
+    units = {"k": 1 / 1024 ** 2, "m": 1 / 1024, "g": 1.0, "t": 1024.0}
+    text = text.strip().lower().rstrip("b")
+    return float(text[:-1]) * units[text[-1]] if text[-1] in units else float(text) / 1024 ** 3
+
+
+def fit_threads(spark, most: int = 8, gigabytes_per_fit: float = 2.0) -> int:
+    """How many tree fits to run at once.
+
+    In local mode every fit shares the one JVM heap, so concurrency follows
+    ``spark.driver.memory`` (one fit per two gigabytes, at least one); on a cluster the fits'
+    tasks spread over the executors and ``most`` fits run at once.
+    """
+    conf = spark.sparkContext.getConf()
+    if not spark.sparkContext.master.startswith("local"):
+        return most
+    heap = _gigabytes(conf.get("spark.driver.memory", "1g"))
+    return max(1, min(most, int(heap // gigabytes_per_fit)))
+
+
 def decision_tree(label: str, seed: int = 42) -> DecisionTreeRegressor:
     """Squared-error tree grown as deep as Spark allows."""
     return DecisionTreeRegressor(labelCol=label, featuresCol="features", predictionCol="predicted",
@@ -58,7 +78,7 @@ def random_forest(label: str, trees: int = 100, seed: int = 42, bins: int = FORE
     """Mean of bootstrapped full-depth trees that consider every feature at each split."""
     return RandomForestRegressor(labelCol=label, featuresCol="features", predictionCol="predicted",
                                  numTrees=trees, featureSubsetStrategy="all", bootstrap=True,
-                                 maxDepth=MAX_DEPTH, maxBins=bins, maxMemoryInMB=512, seed=seed,
+                                 maxDepth=MAX_DEPTH, maxBins=bins, seed=seed,
                                  cacheNodeIds=True, checkpointInterval=10)
 
 
