@@ -13,7 +13,6 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
-from fractions import Fraction
 import math
 
 import numpy as np
@@ -246,8 +245,3 @@ def _mean(xs):
 
 def _round(x, places: int = 2):
     return None if x is None else round(float(x), places)
-
-
-def floor_fraction(fraction: float, n: int) -> int:
-    """floor(fraction * n) in exact decimal arithmetic."""
-    return math.floor(Fraction(str(fraction)) * n)

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabprep.functions.columns import present
 from tabprep.operators.order_stats import exact_quantiles
 from tabprep.operators.profile import column_stats
 
@@ -127,8 +126,3 @@ def probabilities(df: DataFrame, events: dict[str, Column]) -> DataFrame:
         F.struct(F.lit(name).alias("event"), F.col(f"_h{i}").alias("hits"),
                  F.try_divide(F.col(f"_h{i}").cast("double"), F.col("_n").cast("double")).alias("probability"))
         for i, name in enumerate(events)])).alias("_s")).select("_s.*")
-
-
-def present_values(df: DataFrame, column: str) -> DataFrame:
-    """Rows where ``column`` holds a value (not null and not NaN)."""
-    return df.where(present(df, column))

@@ -137,3 +137,10 @@ def test_remove_outliers_depends_on_order(spark):
 def test_correlation_constant_is_null(spark):
     df = spark.createDataFrame([(1, 5), (2, 5), (3, 5)], "a long, b long")
     assert df.agg(stats.pearson(F.col("a"), F.col("b"))).first()[0] is None
+
+
+def test_select_columns_checks_names(spark):
+    df = spark.createDataFrame([(1, 2, 3)], "a long, b long, c long")
+    assert clean.select_columns(df, ["c", "a"]).columns == ["c", "a"]
+    with pytest.raises(ValueError):
+        clean.select_columns(df, ["z"])

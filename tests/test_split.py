@@ -87,3 +87,10 @@ def test_identical_rows_without_key(spark):
     out = split.random_split(df, 0.2, 42)
     assert out.where("split = 'test'").count() == 3
     assert out.count() == 13
+
+
+def test_contiguous_folds_follow_position(spark):
+    df = spark.range(12).withColumnRenamed("id", "pos").withColumn("v", F.col("pos") * 2)
+    out = {r["pos"]: r["fold"] for r in split.contiguous_folds(df, "pos", 5).collect()}
+    # Sizes 3, 3, 2, 2, 2: the first 12 mod 5 folds are one row larger.
+    assert [out[i] for i in range(12)] == [0, 0, 0, 1, 1, 1, 2, 2, 3, 3, 4, 4]
