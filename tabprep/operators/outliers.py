@@ -176,7 +176,7 @@ def scatter_density(df: DataFrame, x: str, y: str) -> DataFrame:
 def outlier_report(df: DataFrame, columns: list[str], z_threshold: float = 2.0) -> DataFrame:
     """Per column: n, z-score outliers (|z| > threshold) and IQR outliers, in one final pass."""
     stats = column_stats(df, columns)
-    qs = exact_quantiles(df, columns, [0.25, 0.75])
+    qs = exact_quantiles(df, columns, [0.25, 0.75], summary=stats)
     aggs = []
     for c in columns:
         x = F.col(c)

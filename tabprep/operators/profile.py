@@ -113,7 +113,7 @@ def describe(df: DataFrame) -> DataFrame:
     """Per numeric column: count, mean, sample std, min, quartiles and max (nulls skipped)."""
     cols = numeric_columns(df)
     stats = column_stats(df, cols)
-    qs = exact_quantiles(df, cols, QUARTILES)
+    qs = exact_quantiles(df, cols, QUARTILES, summary=stats)
     rows = []
     for c in cols:
         s = stats[c]
@@ -145,7 +145,7 @@ def profile_table(df: DataFrame) -> DataFrame:
     """Per column in table order: type, counts, and a numeric summary for numeric columns."""
     nums = numeric_columns(df)
     stats = column_stats(df, df.columns if df.columns else [])
-    qs = exact_quantiles(df, nums, QUARTILES)
+    qs = exact_quantiles(df, nums, QUARTILES, summary=stats)
     total = df.count()
     dups = duplicate_rows(df).first()["duplicate_rows"]
     rows = []

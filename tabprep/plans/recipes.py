@@ -23,8 +23,9 @@ def statistics_report(df: DataFrame, column: str, features_: list[str], events:
     Passes: one summary aggregation, the exact quantile search, one mode search, and one
     final aggregation for correlations, probabilities and both outlier counts together.
     """
-    s = profile.column_stats(df, [column])[column]
-    q1, med, q3 = exact_quantiles(df, [column], [0.25, 0.5, 0.75])[column]
+    summary = profile.column_stats(df, [column])
+    s = summary[column]
+    q1, med, q3 = exact_quantiles(df, [column], [0.25, 0.5, 0.75], summary=summary)[column]
     mode_value, _ = stats.modes(df, [column])[column]
     iqr, lower, upper = outliers.fences(q1, q3)
     x = F.col(column)
