@@ -25,7 +25,7 @@ from pyspark.sql import types as T
 
 # Buckets per refinement pass, and the most distinct values fetched for one range.
 BUCKETS = 4096
-FETCH_LIMIT = 50_000
+FETCH_LIMIT = 100_000
 # Rows per task when a group of identical rows is re-emitted.
 REPLICATE_CHUNK = 1 << 16
 
