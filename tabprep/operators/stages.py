@@ -1,9 +1,10 @@
 """Fitted stages as ``pyspark.ml`` estimators and models that can be saved and reloaded.
 
 Each estimator computes its statistics with one or a few aggregations over the fit rows; its
-model applies them as literal column expressions, so applying a model never shuffles.  The
-fitted values are stored as a JSON parameter, which ``DefaultParamsWritable`` writes next to
-the stage's metadata; a ``Pipeline`` of these stages saves and loads like any other.
+model applies them as literal column expressions, so applying a model does not shuffle (the
+one exception is label coding of a vocabulary too large to inline, which joins a code table).
+The fitted values are stored as a JSON parameter, which ``DefaultParamsWritable`` writes next
+to the stage's metadata; a ``Pipeline`` of these stages saves and loads like any other.
 """
 
 from __future__ import annotations
@@ -19,7 +20,10 @@ from pyspark.sql import functions as F
 from tabprep.functions.columns import is_floating_type, present
 from tabprep.operators.order_stats import exact_quantiles
 from tabprep.operators.profile import column_stats
+from tabprep.operators.ranking import rank_rows
+from tabprep.operators.sizing import BROADCAST_ROW_LIMIT
 from tabprep.operators.stats import modes
+from tabprep.session import fresh_path
 
 
 class _HasColumns(Params):
@@ -154,16 +158,22 @@ class RobustScaler(_ColumnsEstimator):
 
 # Encoding -------------------------------------------------------------------------------------
 
-# Most levels a fitted vocabulary may hold; beyond it a column is not worth one-hot or label codes.
+# Most levels kept inline in a fitted stage.  Label codes for larger vocabularies are kept as a
+# code table in the shared folder and joined; one-hot encoding refuses them (one indicator per
+# level would not be a usable feature).
 MAX_LEVELS = 10_000
 
 
-def sorted_levels(df: DataFrame, column: str, limit: int = MAX_LEVELS) -> list:
-    """Distinct non-null values in ascending (code-point) order, at most ``limit`` of them."""
+def sorted_levels(df: DataFrame, column: str, limit: int | None = None) -> list | None:
+    """Distinct non-null values in ascending (code-point) order, or None if over ``limit``.
+
+    A distributed distinct, then a top-(limit + 1) sort; at most limit + 1 values are fetched.
+    """
+    limit = MAX_LEVELS if limit is None else limit
     rows = (df.where(F.col(column).isNotNull()).select(column).distinct()
             .orderBy(column).limit(limit + 1).collect())
     if len(rows) > limit:
-        raise ValueError(f"column {column!r} has over {limit} distinct values")
+        return None
     return [r[0] for r in rows]
 
 
@@ -175,12 +185,43 @@ def level_lookup(levels: list, column: str):
     return F.when(F.col(column).isNotNull(), F.try_element_at(table, F.col(column)))
 
 
+def code_table(df: DataFrame, column: str) -> tuple[str, int]:
+    """Write (value, code) for every distinct non-null value, codes in sorted order from 0.
+
+    Codes come from a distributed sort (``rank_rows``), and the table is written to a fresh
+    folder under the shared checkpoint folder.  Returns (path, number of levels).
+    """
+    values = df.where(F.col(column).isNotNull()).select(F.col(column).alias("value")).distinct()
+    ranked = rank_rows(values, [F.asc("value")], "_rank")
+    path = fresh_path(df.sparkSession, "codes")
+    ranked.select("value", (F.col("_rank") - 1).cast("long").alias("code")).write.parquet(path)
+    return path, df.sparkSession.read.parquet(path).count()
+
+
 class LabelEncoderModel(_Fitted):
-    """Replaces each value by its position among the fitted sorted levels (long)."""
+    """Replaces each value by its position among the fitted sorted levels (long).
+
+    Small vocabularies are a literal lookup inside generated code; a large one is a code
+    table joined on the value (broadcast when it is proven small, else a shuffle join).
+    """
 
     def _transform(self, df):
-        levels = self.values()
-        return self._rewrite(df, {c: level_lookup(levels[c], c) for c in self.getInputCols()})
+        fitted = self.values()
+        inline = {c: level_lookup(v, c) for c, v in fitted.items()
+                  if c in self.getInputCols() and isinstance(v, list)}
+        out = self._rewrite(df, inline)
+        for c in self.getInputCols():
+            v = fitted[c]
+            if isinstance(v, list):
+                continue
+            codes = (df.sparkSession.read.parquet(v["table"])
+                     .select(F.col("value").alias(f"_value_{c}"), F.col("code").alias(f"_code_{c}")))
+            if v["size"] <= BROADCAST_ROW_LIMIT:
+                codes = F.broadcast(codes)
+            joined = out.join(codes, out[c] == codes[f"_value_{c}"], "left")
+            out = joined.select(*[F.col(f"_code_{c}").alias(c) if name == c else F.col(name)
+                                  for name in out.columns])
+        return out
 
 
 class LabelEncoder(_ColumnsEstimator):
@@ -188,7 +229,15 @@ class LabelEncoder(_ColumnsEstimator):
 
     def _fit(self, df):
         cols = self.getInputCols()
-        return LabelEncoderModel(inputCols=cols, fitted={c: sorted_levels(df, c) for c in cols})
+        fitted = {}
+        for c in cols:
+            levels = sorted_levels(df, c)
+            if levels is None:
+                path, size = code_table(df, c)
+                fitted[c] = {"table": path, "size": size}
+            else:
+                fitted[c] = levels
+        return LabelEncoderModel(inputCols=cols, fitted=fitted)
 
 
 class OneHotModel(_Fitted):
@@ -214,7 +263,13 @@ class OneHotEncoder(_ColumnsEstimator):
 
     def _fit(self, df):
         cols = self.getInputCols()
-        return OneHotModel(inputCols=cols, fitted={c: sorted_levels(df, c) for c in cols})
+        fitted = {}
+        for c in cols:
+            levels = sorted_levels(df, c)
+            if levels is None:
+                raise ValueError(f"column {c!r} has over {MAX_LEVELS} distinct values to one-hot encode")
+            fitted[c] = levels
+        return OneHotModel(inputCols=cols, fitted=fitted)
 
 
 def explode_onehot(df: DataFrame, column: str, levels: list, keep: list[str]) -> DataFrame:

@@ -61,3 +61,16 @@ def test_auto_encode_binary_and_dummies(spark):
     assert out.columns == ["flag", "const", "kind_c d", "kind_e-f"]
     assert [r["flag"] for r in out.collect()] == [1, 0, 1]
     assert [(r["kind_c d"], r["kind_e-f"]) for r in out.collect()] == [(False, False), (True, False), (False, True)]
+
+
+def test_label_encoder_large_vocabulary_uses_code_table(spark, monkeypatch, tmp_path):
+    from tabprep.operators import stages
+    monkeypatch.setattr(stages, "MAX_LEVELS", 3)
+    df = spark.createDataFrame([("d",), ("b",), (None,), ("a",), ("c",), ("b",), ("e",)], "v string")
+    model = LabelEncoder(inputCols=["v"]).fit(df)
+    assert [r["v"] for r in model.transform(df).collect()] == [3, 1, None, 0, 2, 1, 4]
+    path = str(tmp_path / "enc")
+    model.write().overwrite().save(path)
+    again = stages.LabelEncoderModel.load(path)
+    unseen = spark.createDataFrame([("zz",), ("e",)], "v string")
+    assert [r["v"] for r in again.transform(unseen).collect()] == [None, 4]
