@@ -27,12 +27,17 @@ def write_csv(df: DataFrame, path: str) -> None:
      .csv(path))
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
+             null_tokens: list[str] | None = None) -> DataFrame:
     """Read a CSV folder written by ``write_csv`` (or any header CSV).
 
     With a schema nothing is inferred and a malformed row fails the job instead of being
-    dropped; without one, types are inferred.
+    dropped; without one, types are inferred.  ``null_tokens`` lists texts that mean "missing"
+    (such as NA, NaN, null): the fields are then read as text, the tokens become null, and the
+    columns are cast to ``schema`` (an ANSI cast, so a value that does not fit fails the job).
     """
+    if null_tokens is not None:
+        return _read_with_tokens(spark, path, schema, null_tokens)
     reader = spark.read.options(**_COMMON, multiLine=True, ignoreLeadingWhiteSpace=False,
                                 ignoreTrailingWhiteSpace=False, emptyValue=_EMPTY_MARK)
     if schema is not None:
@@ -43,3 +48,16 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None)
     return df.select(*[
         F.when(F.col(f.name) == _EMPTY_MARK, F.lit("")).otherwise(F.col(f.name)).alias(f.name)
         if isinstance(f.dataType, T.StringType) else F.col(f.name) for f in df.schema.fields])
+
+
+def _read_with_tokens(spark: SparkSession, path: str, schema: T.StructType | None,
+                      null_tokens: list[str]) -> DataFrame:
+    header = read_csv(spark, path).columns if schema is None else schema.fieldNames()
+    as_text = T.StructType([T.StructField(c, T.StringType()) for c in header])
+    text = read_csv(spark, path, as_text)
+    typed = {f.name: f.dataType for f in schema.fields} if schema is not None else {}
+    cols = []
+    for c in header:
+        v = F.when(~F.col(c).isin(null_tokens), F.col(c))
+        cols.append((v.cast(typed[c]) if c in typed else v).alias(c))
+    return text.select(*cols)

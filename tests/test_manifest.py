@@ -100,3 +100,15 @@ def test_quality_stream_matches_batch_counts_across_restart(spark, tmp_path):
     got = {r["day"].isoformat(): (r["rows"], r["null_age"], r["null_fare"], r["null_embarked"], r["invalid"])
            for r in manifest_stream.read_quality(spark, out).collect()}
     assert got == {"2026-01-03": (3, 2, 1, 1, 4), "2026-01-06": (3, 2, 1, 1, 4)}
+
+
+def test_read_csv_with_null_tokens(spark, tmp_path):
+    from pyspark.sql import types as T
+    path = tmp_path / "raw"
+    path.mkdir()
+    # Made-up raw CSV for the test, with several spellings of "missing".
+    (path / "part.csv").write_text('id,age,name\n1,22.5,"Doe, J"\n2,NA,null\n3,NaN,\n4,,"NA"\n')
+    schema = T.StructType([T.StructField("id", T.LongType()), T.StructField("age", T.DoubleType()),
+                           T.StructField("name", T.StringType())])
+    rows = read_csv(spark, str(path), schema, null_tokens=["NA", "NaN", "null", ""]).orderBy("id").collect()
+    assert [tuple(r) for r in rows] == [(1, 22.5, "Doe, J"), (2, None, None), (3, None, None), (4, None, None)]
