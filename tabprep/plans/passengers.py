@@ -54,7 +54,7 @@ def drop_identity_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def age_filled_with_fare_median(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Missing ages filled with the median fare, as the original preparation did."""
+    """Missing ages filled with the median fare, the training-set preparation's fill rule."""
     df = passengers(spark, data_dir)
     df = df.withColumn("fare", nan_as_null(df, "fare"))
     return clean.impute_from_column(df, "age", "fare", "age_filled").select("passenger_id", "age", "age_filled")

@@ -70,8 +70,9 @@ def prepare_passengers(raw: DataFrame, seed: int = 42, test_fraction: float = 0.
                        out_dir: str | None = None) -> DataFrame:
     """Raw passengers to an encoded, imputed table with a stratified split and scaled columns.
 
-    Repeats are dropped; NaN is null.  Missing ages take the median **fare** (as the original
-    preparation does), missing fares the median fare, missing ports the most frequent port.
+    Repeats are dropped; NaN is null.  Missing ages take the median **fare** (this preparation's
+    established fill rule, kept so prepared tables stay comparable), missing fares the median
+    fare, missing ports the most frequent port.
     Family size, the alone flag and the title are derived; sex, port and title become codes
     in sorted order of their raw values.  The split keeps survival shares; age, fare and
     family size are scaled with statistics of the training rows only.  When ``out_dir`` is
