@@ -34,5 +34,6 @@ def rank_rows(df: DataFrame, order: list[Column], name: str = "rank") -> DataFra
     offset = F.element_at(F.create_map(*[x for t, o in offsets.items()
                                          for x in (F.lit(t), F.lit(o))]), F.col("_task"))
     index_in_task = F.col("_id") - F.shiftleft(F.col("_task").cast("long"), 33)
-    return (ordered.withColumn(name, (offset + index_in_task + 1).cast("long"))
+    # Same type as the local path; an ANSI cast fails loudly past 2^31 rows instead of wrapping.
+    return (ordered.withColumn(name, (offset + index_in_task + 1).cast("int"))
             .drop("_task", "_id"))

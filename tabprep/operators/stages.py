@@ -194,7 +194,7 @@ def code_table(df: DataFrame, column: str) -> tuple[str, int]:
     values = df.where(F.col(column).isNotNull()).select(F.col(column).alias("value")).distinct()
     ranked = rank_rows(values, [F.asc("value")], "_rank")
     path = fresh_path(df.sparkSession, "codes")
-    ranked.select("value", (F.col("_rank") - 1).cast("long").alias("code")).write.parquet(path)
+    ranked.select("value", (F.col("_rank").cast("long") - 1).alias("code")).write.parquet(path)
     return path, df.sparkSession.read.parquet(path).count()
 
 
