@@ -139,7 +139,7 @@ def test_correlation_constant_is_null(spark):
     assert df.agg(stats.pearson(F.col("a"), F.col("b"))).first()[0] is None
 
 
-def test_select_columns_checks_names(spark):
+def test_select_columns_rejects_unknown_names(spark):
     df = spark.createDataFrame([(1, 2, 3)], "a long, b long, c long")
     assert clean.select_columns(df, ["c", "a"]).columns == ["c", "a"]
     with pytest.raises(ValueError):
