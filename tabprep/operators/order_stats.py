@@ -92,7 +92,7 @@ def locate_ranks(df: DataFrame, value: str, ranks: dict, group: str | None = Non
         fetch = {r: r.n <= FETCH_LIMIT or (integral and r.hi - r.lo <= FETCH_LIMIT) for r in ranges}
         rid = bucket = exact = None
         for i, r in enumerate(ranges):
-            inside = (gcol == F.lit(r.group)) & (v >= F.lit(r.lo)) & (v <= F.lit(r.hi))
+            inside = gcol.eqNullSafe(F.lit(r.group)) & (v >= F.lit(r.lo)) & (v <= F.lit(r.hi))
             rid = F.when(inside, F.lit(i)) if rid is None else rid.when(inside, F.lit(i))
             if fetch[r]:
                 b, x = F.lit(None).cast("long"), xcol
@@ -204,7 +204,7 @@ def segment_rows(df: DataFrame, key: str, cuts: dict, content: list[str], group:
     split_ties = {}
     for g, cs in cuts.items():
         n = extents.get(g, (0,))[0]
-        in_group = gcol == F.lit(g)
+        in_group = gcol.eqNullSafe(F.lit(g))
         for c in cs:
             if c <= 0:
                 seg = seg + F.when(in_group, 1).otherwise(0)
@@ -218,7 +218,7 @@ def segment_rows(df: DataFrame, key: str, cuts: dict, content: list[str], group:
         return labelled
     tie_cond = None
     for (g, t) in split_ties:
-        cond = (gcol == F.lit(g)) & (k == F.lit(t))
+        cond = gcol.eqNullSafe(F.lit(g)) & (k == F.lit(t))
         tie_cond = cond if tie_cond is None else tie_cond | cond
     plain = labelled.where(~tie_cond)
     regrouped = _reemit_ties(df.where(tie_cond), key, cuts, content, group, split_ties, segment)

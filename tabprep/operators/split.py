@@ -84,13 +84,13 @@ def stratified_quotas(class_counts: dict, test_fraction: float) -> dict:
     """Test rows per class: floor shares of ceil(fraction * n), then largest remainders.
 
     Remaining rows go one each to the classes with the largest fractional remainder; ties
-    go to the smaller class value.
+    go to the smaller class value (a null class, if any, counts as its own class, last).
     """
     n = sum(class_counts.values())
     t = test_size(n, test_fraction)
     quotas = {c: (t * m) // n for c, m in class_counts.items()}
     left = t - sum(quotas.values())
-    order = sorted(class_counts, key=lambda c: (-((t * class_counts[c]) % n), c))
+    order = sorted(class_counts, key=lambda c: (-((t * class_counts[c]) % n), c is None, c))
     for c in order[:left]:
         quotas[c] += 1
     return quotas

@@ -94,3 +94,12 @@ def test_contiguous_folds_follow_position(spark):
     out = {r["pos"]: r["fold"] for r in split.contiguous_folds(df, "pos", 5).collect()}
     # Sizes 3, 3, 2, 2, 2: the first 12 mod 5 folds are one row larger.
     assert [out[i] for i in range(12)] == [0, 0, 0, 1, 1, 1, 2, 2, 3, 3, 4, 4]
+
+
+def test_null_class_is_its_own_stratum(spark):
+    data = [(i, 0) for i in range(40)] + [(100 + i, 1) for i in range(30)] + [(200 + i, None) for i in range(30)]
+    df = spark.createDataFrame(data, "id long, c long")
+    out = split.stratified_split(df, "c", 0.2, 42)
+    counts = {(r["c"], r["split"]): r["count"] for r in out.groupBy("c", "split").count().collect()}
+    assert counts == {(0, "test"): 8, (0, "train"): 32, (1, "test"): 6, (1, "train"): 24,
+                      (None, "test"): 6, (None, "train"): 24}
