@@ -25,10 +25,29 @@ def normalised(text: str = "text"):
     return F.regexp_replace(F.coalesce(F.col(text), F.lit("")), r"[\x20\x09-\x0D]+", " ")
 
 
-def _merged(runs: DataFrame) -> DataFrame:
-    """Per run and text, the smallest document and the number of copies."""
-    return (runs.groupBy("run", *IDENTITY)
-            .agg(F.min("first").alias("first"), F.sum("copies").alias("copies")))
+def equal_groups(rows: DataFrame, identity: list[str], fan_in: int = FAN_IN) -> DataFrame:
+    """``rows`` with first_id, first_row and copies: the smallest row that equals each, and how many.
+
+    ``rows`` is stored and has doc_id, row (a unique number), run (its partition) and the columns
+    ``identity``, which are equal for equal texts.  Null doc_ids come last.
+    """
+    def merged(runs: DataFrame) -> DataFrame:
+        return (runs.groupBy("run", *identity)
+                .agg(F.min("first").alias("first"), F.sum("copies").alias("copies")))
+
+    number = F.struct(F.col("doc_id").isNull().alias("unnumbered"), "doc_id", "row")
+    leaves = merged(rows.withColumn("first", number).withColumn("copies", F.lit(1).cast("long")))
+    top = leaves
+    for _ in range(max(1, math.ceil(math.log(max(rows.rdd.getNumPartitions(), 2), fan_in)))):
+        top = merged(top.withColumn("run", F.floor(F.col("run") / fan_in)))
+    repeated = top.where("copies > 1").drop("run")
+    # Down again by way of the leaves: no key of this second join exceeds one input partition.
+    by_run = leaves.select("run", *identity).join(repeated, identity)
+    alone = F.col("copies").isNull()
+    return (rows.join(by_run, ["run", *identity], "left")
+            .withColumn("first_id", F.when(alone, F.col("doc_id")).otherwise(F.col("first.doc_id")))
+            .withColumn("first_row", F.when(alone, F.col("row")).otherwise(F.col("first.row")))
+            .withColumn("copies", F.coalesce("copies", F.lit(1)).cast("long")).drop("first"))
 
 
 def exact_duplicates(docs: DataFrame, fan_in: int = FAN_IN) -> DataFrame:
@@ -45,21 +64,9 @@ def exact_duplicates(docs: DataFrame, fan_in: int = FAN_IN) -> DataFrame:
         F.monotonically_increasing_id().alias("row"),
         F.unhex(F.sha2("norm", 256)).alias("digest"),
         F.xxhash64("norm").alias("second_hash"), F.length("norm").alias("length")))
-    leaves = _merged(rows.withColumn("first", F.struct(F.col("doc_id").isNull().alias("unnumbered"),
-                                                       "doc_id", "row"))
-                     .withColumn("copies", F.lit(1).cast("long")))
-    merged = leaves
-    for _ in range(max(1, math.ceil(math.log(max(rows.rdd.getNumPartitions(), 2), fan_in)))):
-        merged = _merged(merged.withColumn("run", F.floor(F.col("run") / fan_in)))
-    repeated = merged.where("copies > 1").drop("run")
-    # Down again by way of the leaves: no key of this second join exceeds one input partition.
-    by_run = leaves.select("run", *IDENTITY).join(repeated, IDENTITY)
-    found = rows.join(by_run, ["run", *IDENTITY], "left")
-    return found.select(
-        "doc_id", F.when(F.col("copies").isNull(), F.col("doc_id"))
-        .otherwise(F.col("first.doc_id")).alias("keep_id"),
-        F.coalesce("copies", F.lit(1)).cast("long").alias("group_size"),
-        F.coalesce(F.col("first.row") == F.col("row"), F.lit(True)).alias("kept"),
+    return equal_groups(rows, IDENTITY, fan_in).select(
+        "doc_id", F.col("first_id").alias("keep_id"), F.col("copies").alias("group_size"),
+        (F.col("first_row") == F.col("row")).alias("kept"),
         F.lower(F.hex("digest")).alias("text_sha256"), "text_hash")
 
 
