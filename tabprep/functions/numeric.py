@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 # Machine epsilon of IEEE double precision, the floor for relative-error denominators.
 DOUBLE_EPS = 2.220446049250313e-16
 
+_INTEGER = r"\A[+-]?[0-9]+\z"
+_NUMBER = r"\A[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?\z"
+
 
 def round_half_even(c: Column, places: int = 2) -> Column:
     """Round to ``places`` decimals, exact ties to the even digit, judged on the decimal value.
@@ -25,3 +28,13 @@ def round_half_even(c: Column, places: int = 2) -> Column:
 def safe_ratio(numerator: Column, denominator: Column) -> Column:
     """numerator / denominator as double; null when either is null or the denominator is 0."""
     return F.try_divide(numerator.cast("double"), denominator.cast("double"))
+
+
+def is_integer(value: Column) -> Column:
+    """Whether a text is an integer that fits 64 bits."""
+    return value.rlike(_INTEGER) & value.try_cast("long").isNotNull()
+
+
+def is_number(value: Column) -> Column:
+    """Whether a text is a decimal number: sign, digits with or without a point, exponent."""
+    return value.rlike(_NUMBER)

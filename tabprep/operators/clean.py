@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tabprep.functions.columns import (
     check_columns, floating_columns, missing, numeric_columns, text_columns,
 )
-from tabprep.functions.numeric import round_half_even
+from tabprep.functions.numeric import is_number, round_half_even
 from tabprep.functions.text import strip_lower
 from tabprep.operators.order_stats import exact_quantiles
 from tabprep.operators.stages import MedianImputer, ModeImputer
@@ -87,16 +87,18 @@ def normalize_text(df: DataFrame, columns: list[str] | None = None) -> DataFrame
     return df.select(*[strip_lower(F.col(c)).alias(c) if c in cols else F.col(c) for c in df.columns])
 
 
-def to_numeric(df: DataFrame, columns: list[str], name_of=lambda c: c) -> DataFrame:
-    """Convert text columns to double, failing the job on a value that is not a number.
+def to_numeric(df: DataFrame, columns: list[str]) -> DataFrame:
+    """``df`` with text columns as doubles; null stays null.
 
-    The conversion is an ANSI cast, which raises an error naming the bad value instead of
-    producing null; numeric columns pass through as double.
+    Text that is not a decimal number, such as 22d or Infinity, fails the job with an error that
+    names it; it never becomes null.
     """
-    out = df
-    for c in columns:
-        out = out.withColumn(name_of(c), F.col(c).cast("double"))
-    return out
+    def convert(c: str) -> Column:
+        value = F.col(c)
+        wrong = F.raise_error(F.concat(F.lit(f"{c} is not a number: "), value)).cast("double")
+        return F.when(value.isNull() | is_number(value), value.cast("double")).otherwise(wrong)
+
+    return df.withColumns({c: convert(c) for c in columns})
 
 
 def round_numeric(df: DataFrame, places: int = 2, columns: list[str] | None = None) -> DataFrame:

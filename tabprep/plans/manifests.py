@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tabprep.operators.clean import to_numeric
 from tabprep.session import fresh_path
 from tabprep.sources import manifest
 from tabprep.sources.tables import load_table
@@ -32,9 +33,29 @@ def manifest_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return manifest.file_audit(manifest_lines(spark, data_dir))
 
 
-def manifest_age_fare(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Age and fare texts of twelve-field data lines as doubles; bad numbers fail the job."""
-    return manifest.age_fare_numbers(manifest_lines(spark, data_dir))
+def manifest_age_fare(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Age and fare of twelve-field data lines as doubles.
+
+    Lines with other text there are set aside first, in the table ``not_numbers`` under ``out_dir``
+    (default: a fresh folder in the shared checkpoint folder).
+    """
+    numbers, aside = manifest.split_numbers(manifest_lines(spark, data_dir))
+    aside.write.mode("overwrite").parquet(f"{out_dir or fresh_path(spark, 'to-numeric')}/not_numbers")
+    return to_numeric(numbers, ["age", "fare"])
+
+
+def scan_manifests(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Column types that the values of every manifest file suggest, with values and nulls.
+
+    The lines are also written as one typed table, ``lines`` under ``out_dir`` (default: a fresh
+    folder in the shared checkpoint folder).
+    """
+    lines = manifest_lines(spark, data_dir)
+    out = out_dir or fresh_path(spark, "manifest-scan")
+    manifest.column_types(lines).write.mode("overwrite").parquet(f"{out}/types")
+    types = spark.read.parquet(f"{out}/types")
+    manifest.typed_by_values(lines, types).write.mode("overwrite").parquet(f"{out}/lines")
+    return types
 
 
 # Reference SQL (DuckDB, tables as views by name) for the jobs above -----------------------------
@@ -107,3 +128,26 @@ SELECT CAST(landed_at AS DATE) AS day, COUNT(*) FILTER (WHERE valid) AS rows,
        COUNT(*) FILTER (WHERE NOT valid) AS invalid
 FROM checked GROUP BY 1
 """
+
+MANIFEST_AGE_FARE_SQL = f"""
+WITH lines AS (SELECT * FROM manifest_lines WHERE line_no <> 1 AND {_CLEAN} <> ''),{PARSED_LINES_SQL}
+SELECT line_id, CAST(v5 AS DOUBLE) AS age, CAST(v9 AS DOUBLE) AS fare FROM checked
+WHERE shape_ok AND {" AND ".join(f"(v{i} IS NULL OR regexp_full_match(v{i}, '[+-]?(?:[0-9]+[.]?[0-9]*|[.][0-9]+)(?:[eE][+-]?[0-9]+)?'))" for i in _NUMS)}
+"""
+
+SCAN_MANIFESTS_SQL = f"""
+WITH lines AS (
+  SELECT file_name, line_no, arg_min(text, (landed_at, line_id)) AS text FROM manifest_lines
+  GROUP BY file_name, line_no),{PARSED_LINES_SQL},
+used AS (SELECT *, shape_ok AND line_no <> 1 AND {_CLEAN} <> '' AS used FROM checked),
+cells AS (
+  {" UNION ALL ".join(f"SELECT file_name, {i + 1} AS position, '{name}' AS column_name, used, CASE WHEN used THEN v{i} END AS v FROM used"
+                      for i, (name, _, _) in enumerate(manifest.MANIFEST_FIELDS))})
+SELECT file_name, position, column_name,
+       CASE WHEN COUNT(v) > 0 AND COUNT(v) = COUNT(*) FILTER (WHERE regexp_full_match(v, '[+-]?[0-9]+')
+                                                              AND TRY_CAST(v AS BIGINT) IS NOT NULL) THEN 'bigint'
+            WHEN COUNT(v) = COUNT(*) FILTER (WHERE regexp_full_match(v, '[+-]?(?:[0-9]+[.]?[0-9]*|[.][0-9]+)(?:[eE][+-]?[0-9]+)?'))
+            THEN 'double' ELSE 'string' END AS data_type,
+       COUNT(v) AS non_null, COUNT(*) FILTER (WHERE used) - COUNT(v) AS null_count
+FROM cells GROUP BY file_name, position, column_name
+"""

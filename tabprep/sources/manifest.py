@@ -1,9 +1,10 @@
 """Raw manifest CSV lines as they land: validation, typed parsing, quarantine and audit.
 
-Each landed line is one row of text.  Parsing is done with Spark SQL regular expressions, so
-it runs inside the JVM on every executor: a full-line pattern decides whether the line has
-exactly twelve well-quoted fields, a field pattern extracts them, and typed columns come from
-pattern checks followed by casts.  The twelve-column schema is declared; nothing is inferred.
+Each landed line is one row of text.  Parsing is done with Spark SQL functions, so it runs inside
+the JVM on every executor: a line is split at its quotes, commas between quotes are set apart, and
+the line is split at the other commas.  This takes lines of any length.  Typed columns come from
+pattern checks followed by casts.  The twelve-column schema is declared; `column_types` tells
+which types the values of each file would suggest.
 """
 
 from __future__ import annotations
@@ -13,6 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tabprep.functions.numeric import is_integer, is_number
+
 # Declared passenger schema of a manifest file, in file order: (header name, column, type).
 MANIFEST_FIELDS = [
     ("PassengerId", "passenger_id", T.LongType()),
@@ -33,12 +36,6 @@ MANIFEST_FIELDS = [
 NULL_TOKENS = ["", "NA", "N/A", "NaN", "nan", "null", "NULL", "None", "n/a", "<NA>", "#N/A",
                "#NA", "-NaN", "-nan", "1.#IND", "1.#QNAN", "-1.#IND", "-1.#QNAN"]
 
-_FIELD = r'(?:"(?:[^"]|"")*"|[^,"]*)'
-_LINE = rf"^{_FIELD}(?:,{_FIELD}){{{len(MANIFEST_FIELDS) - 1}}}$"
-_FIELD_AT = r'(?:^|,)("(?:[^"]|"")*"|[^,"]*)'
-_INTEGER = r"^[+-]?[0-9]+$"
-_NUMBER = r"^[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?$"
-
 TYPED_SCHEMA = T.StructType(
     [T.StructField("file_name", T.StringType()), T.StructField("line_no", T.LongType())]
     + [T.StructField(name, dtype) for _, name, dtype in MANIFEST_FIELDS])
@@ -46,23 +43,45 @@ TYPED_SCHEMA = T.StructType(
 
 def clean_text(text: Column) -> Column:
     """The line without one leading byte-order mark and one trailing carriage return."""
-    return F.regexp_replace(F.regexp_replace(text, r"^\x{FEFF}", ""), "\r$", "")
+    return F.regexp_replace(F.regexp_replace(text, r"\A\x{FEFF}", ""), r"\r\z", "")
+
 
+def _inner(field: Column) -> Column:
+    """A quoted field without its quotes, by position, so it may hold any character."""
+    return field.substr(F.lit(2), F.length(field) - 2)
 
-def _unquote(field: Column) -> Column:
-    inner = F.regexp_replace(F.regexp_extract(field, r'^"(.*)"$', 1), '""', '"')
-    return F.when(field.startswith('"'), inner).otherwise(field)
+
+def _well_quoted(field: Column) -> Column:
+    quoted = (field.startswith('"') & field.endswith('"') & (F.length(field) >= 2)
+              & ~F.replace(_inner(field), F.lit('""'), F.lit("")).contains('"'))
+    return ~field.contains('"') | quoted
 
 
 def _value(field: Column) -> Column:
     """The field's value: unquoted, and null when it is a null token."""
-    v = _unquote(field)
-    return F.when(~v.isin(NULL_TOKENS), v)
+    text = F.replace(_inner(field), F.lit('""'), F.lit('"'))
+    for written, meant in reversed(_SET_APART):
+        text = F.replace(text, F.lit(written), F.lit(meant))
+    value = F.when(field.startswith('"'), text).otherwise(field)
+    return F.when(~value.isin(NULL_TOKENS), value)
+
+
+# How a comma between quotes, and the character that marks it, are written while a line is split.
+_SET_APART = [("\x01m", "\x01"), ("\x01c", ",")]
 
 
 def parse_fields(text: Column) -> Column:
-    """Array of the raw fields of a clean line (quotes still on)."""
-    return F.regexp_extract_all(text, F.lit(_FIELD_AT), 1)
+    """Array of the raw fields of a clean line, quotes still on; null if quotes are unbalanced."""
+    between = F.split(text, '"')
+
+    def set_apart(part: Column, i: Column) -> Column:
+        inside = part
+        for written, meant in _SET_APART:
+            inside = F.replace(inside, F.lit(meant), F.lit(written))
+        return F.when(i % 2 == 1, inside).otherwise(part)
+
+    fields = F.split(F.array_join(F.transform(between, set_apart), '"'), ",")
+    return F.when(F.size(between) % 2 == 1, fields)
 
 
 def with_parsed(df: DataFrame, text: str = "text") -> DataFrame:
@@ -73,16 +92,18 @@ def with_parsed(df: DataFrame, text: str = "text") -> DataFrame:
     unquoted by one array transform, so each line's text is split once.
     """
     out = (df.withColumn("_clean", clean_text(F.col(text)))
-           .withColumn("_shape_ok", F.col("_clean").rlike(_LINE))
-           .withColumn("_fields", F.when(F.col("_shape_ok"),
-                                         F.transform(parse_fields(F.col("_clean")), _value))))
+           .withColumn("_raw", parse_fields(F.col("_clean")))
+           .withColumn("_shape_ok", F.coalesce((F.size("_raw") == len(MANIFEST_FIELDS))
+                                               & F.forall("_raw", _well_quoted), F.lit(False)))
+           .withColumn("_fields", F.when(F.col("_shape_ok"), F.transform("_raw", _value)))
+           .drop("_raw"))
     reason = F.when(~F.col("_shape_ok"), F.lit("not twelve well-quoted fields"))
     for i, (header, _, dtype) in enumerate(MANIFEST_FIELDS):
         v = F.col("_fields")[i]
         if isinstance(dtype, T.LongType):
-            reason = reason.when(v.isNotNull() & ~v.rlike(_INTEGER), F.lit(f"{header} is not an integer"))
+            reason = reason.when(v.isNotNull() & ~is_integer(v), F.lit(f"{header} is not an integer"))
         elif isinstance(dtype, T.DoubleType):
-            reason = reason.when(v.isNotNull() & ~v.rlike(_NUMBER), F.lit(f"{header} is not a number"))
+            reason = reason.when(v.isNotNull() & ~is_number(v), F.lit(f"{header} is not a number"))
     return out.withColumn("_reason", reason).withColumn("_valid", F.col("_reason").isNull())
 
 
@@ -137,13 +158,64 @@ def file_audit(lines: DataFrame) -> DataFrame:
         F.max("_last").alias("last_landed"))
 
 
-def age_fare_numbers(lines: DataFrame) -> DataFrame:
-    """line_id, age and fare of every data line with twelve fields, converted to double.
+def split_numbers(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(lines whose age and fare are numbers or missing, other values) of twelve-field data lines.
+
+    The first has line_id, age and fare as text; the second has line_id,
+    field and text of every value that is no number, so both together cover all lines.
+    """
+    parsed = (with_parsed(lines.where((F.col("line_no") != 1) & (clean_text(F.col("text")) != "")))
+              .where("_shape_ok")
+              .select("line_id", F.col("_fields")[5].alias("age"), F.col("_fields")[9].alias("fare")))
+    bad = [F.col(c).isNotNull() & ~is_number(F.col(c)) for c in ("age", "fare")]
+    values = F.array(*[F.struct(F.lit(c).alias("field"), F.col(c).alias("text"), b.alias("bad"))
+                       for c, b in zip(("age", "fare"), bad, strict=True)])
+    aside = parsed.select("line_id", F.inline(values)).where("bad").drop("bad")
+    return parsed.where(~(bad[0] | bad[1])), aside
+
+
+def column_types(lines: DataFrame) -> DataFrame:
+    """Per file and column: the type its values suggest, and its values and nulls.
 
-    Null tokens become null; any other text that is not a number fails the job with an error
-    naming the value (an ANSI cast), never a silent null.
+    Lines without exactly twelve well-quoted fields are left out.  A column is bigint if all values
+    are integers, double if all are numbers or there is none, else string.
     """
-    parsed = with_parsed(lines.where((F.col("line_no") != 1) & (clean_text(F.col("text")) != "")))
-    age, fare = F.col("_fields")[5], F.col("_fields")[9]
-    return (parsed.where("_shape_ok")
-            .select("line_id", age.cast("double").alias("age"), fare.cast("double").alias("fare")))
+    first = lines.groupBy("file_name", "line_no").agg(
+        F.min_by("text", F.struct("landed_at", "line_id")).alias("text"))
+    parsed = with_parsed(first)
+    used = F.col("_shape_ok") & (F.col("line_no") != 1) & (F.col("_clean") != "")
+    counts = []
+    for i in range(len(MANIFEST_FIELDS)):
+        value = F.when(used, F.col("_fields")[i])
+        counts += [F.count(value).alias(f"n{i}"), F.count_if(is_integer(value)).alias(f"i{i}"),
+                   F.count_if(is_number(value)).alias(f"d{i}")]
+    files = parsed.groupBy("file_name").agg(F.count_if(used).alias("_rows"), *counts)
+
+    def column(i: int, header: str) -> Column:
+        n = F.col(f"n{i}")
+        kind = (F.when((n > 0) & (F.col(f"i{i}") == n), "bigint").when(F.col(f"d{i}") == n, "double")
+                .otherwise("string"))
+        return F.struct(F.lit(i + 1).alias("position"), F.lit(header).alias("column_name"),
+                        kind.alias("data_type"), n.alias("non_null"),
+                        (F.col("_rows") - n).alias("null_count"))
+
+    return files.select("file_name", F.inline(F.array(*[
+        column(i, header) for i, (header, _, _) in enumerate(MANIFEST_FIELDS)])))
+
+
+def typed_by_values(lines: DataFrame, types: DataFrame) -> DataFrame:
+    """All lines that ``column_types`` read, as one table whose columns hold the values of every file."""
+    kinds = {r["column_name"]: r for r in types.groupBy("column_name").agg(
+        F.bool_or((F.col("data_type") == "string")).alias("text"),
+        F.bool_and((F.col("data_type") == "bigint") | (F.col("non_null") == 0)).alias("whole"),
+        F.sum("non_null").alias("values")).collect()}
+    parsed = with_parsed(data_lines(lines)).where("_shape_ok")
+
+    def cast(i: int, header: str, name: str) -> Column:
+        kind = kinds.get(header)
+        target = "double" if kind is None or not kind["values"] else \
+            "string" if kind["text"] else "bigint" if kind["whole"] else "double"
+        return F.col("_fields")[i].cast(target).alias(name)
+
+    return parsed.select("file_name", "line_no", *[
+        cast(i, header, name) for i, (header, name, _) in enumerate(MANIFEST_FIELDS)])

@@ -1,25 +1,26 @@
 """Continuous ingestion of landed manifest lines with Structured Streaming.
 
-The landed-lines table is read as a file stream.  Each (file_name, line_no) is kept once by a
-streaming de-duplication whose state lives in the checkpoint, so a file landing a second time
-adds nothing, and a restart resumes from the checkpoint.  Every micro-batch is written to a
-folder named by its batch id with overwrite, so a batch replayed after a failure rewrites the
-same files instead of adding rows twice.
+The landed-lines table is read as a file stream.  Every micro-batch keeps the lines that no earlier
+one had: their keys (file_name, line_no) are remembered in a table beside the output, for good, so
+a file may land again after any time and lines may arrive in any order.  The key table is
+partitioned by the date in the file's name; a batch reads only the partitions of its own files.
+Outputs and keys are written under the batch id with overwrite, and a replayed batch ignores its
+own earlier keys, so a restart neither loses nor doubles a line.
 
 Two jobs share the parsing of ``tabprep.sources.manifest``:
 * ingestion appends typed passenger rows and quarantines invalid lines;
-* quality adds each new line, once, to the counts of the UTC day of its first landing; the
-  lines already counted are remembered in a seen-keys table partitioned by day.
+* quality adds each new line, once, to the counts of the UTC day of its first landing.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tabprep.plans.manifests import INGEST_MANIFESTS_SQL, MANIFEST_DAILY_QUALITY_SQL
+from tabprep.plans.manifests import INGEST_MANIFESTS_SQL, MANIFEST_DAILY_QUALITY_SQL, TABLE
 from tabprep.session import fresh_path
 from tabprep.sources import manifest
 
@@ -28,53 +29,85 @@ LINES_SCHEMA = T.StructType([
     T.StructField("line_no", T.LongType()), T.StructField("text", T.StringType()),
     T.StructField("landed_at", T.TimestampType()),
 ])
-# How long after a line lands its (file, line) key is remembered for de-duplication; repeated
-# landings arrive hours apart, so two days bounds the state with a wide margin.
-DEDUP_HORIZON = "2 days"
-HORIZON_DAYS = 2
-
-
-def read_lines_stream(spark: SparkSession, source: str, max_files: int | None = None,
-                      file_pattern: str | None = None) -> DataFrame:
-    """Landed-lines Parquet files under folder ``source`` (those matching ``file_pattern``, if
-    given, in any subfolder) as a stream with the declared schema; new files are picked up as
-    they appear."""
-    reader = spark.readStream.schema(LINES_SCHEMA).option("recursiveFileLookup", True)
+MICROS_PER_DAY = 86_400_000_000
+
+
+def _exists(spark: SparkSession, path: str, folder: bool = False) -> bool:
+    at = spark._jvm.org.apache.hadoop.fs.Path(path)
+    store = at.getFileSystem(spark._jsc.hadoopConfiguration())
+    return store.exists(at) and (not folder or store.getFileStatus(at).isDirectory())
+
+
+def read_lines_stream(spark: SparkSession, source: str, max_files: int | None = None) -> DataFrame:
+    """The landed lines at ``source`` as a stream with the declared schema.
+
+    ``source`` is a folder of Parquet files, in any subfolder, or one file; new files are picked up
+    as they appear.
+    """
+    reader = spark.readStream.schema(LINES_SCHEMA)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    if file_pattern:
-        reader = reader.option("pathGlobFilter", file_pattern)
-    return reader.parquet(source)
+    if _exists(spark, source, folder=True):
+        return reader.option("recursiveFileLookup", True).parquet(source)
+    folder, _, name = source.rpartition("/")
+    return reader.option("pathGlobFilter", name).parquet(folder)
 
 
-def first_landings(lines: DataFrame) -> DataFrame:
-    """Data lines, each (file_name, line_no) once: the first landing seen."""
-    keyed = (lines.withWatermark("landed_at", DEDUP_HORIZON)
-             .dropDuplicatesWithinWatermark(["file_name", "line_no"]))
-    return keyed.where((F.col("line_no") != 1) & (manifest.clean_text(F.col("text")) != ""))
+def new_lines(batch: DataFrame, seen_dir: str, batch_id: int) -> DataFrame:
+    """The batch's lines that no earlier batch had, each (file_name, line_no) once, first landing.
+
+    Their keys are added to the table at ``seen_dir``.  The result is persisted.
+    """
+    spark = batch.sparkSession
+    group = F.coalesce(F.regexp_extract("file_name", "[0-9]{8}", 0), F.lit(""))
+    firsts = (batch.groupBy("file_name", "line_no")
+              .agg(F.min("landed_at").alias("landed_at"),
+                   F.min_by("text", F.struct("landed_at", "line_id")).alias("text"))
+              .withColumn("file_date", F.concat(F.lit("d"), group)).persist())
+    places = [f"{seen_dir}/file_date={r[0]}" for r in firsts.select("file_date").distinct().collect()]
+    known = [p for p in places if _exists(spark, p)]
+    new = firsts
+    if known:
+        seen = (spark.read.schema("file_name string, line_no long, file_date string, batch long")
+                .option("basePath", seen_dir).parquet(*known)
+                .where(F.col("batch") < batch_id).select("file_name", "line_no"))
+        new = firsts.join(seen, ["file_name", "line_no"], "left_anti")
+    new = new.persist()
+    (new.select("file_name", "line_no", "file_date", F.lit(batch_id).cast("long").alias("batch"))
+     .repartition("file_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("file_date", "batch").parquet(seen_dir))
+    firsts.unpersist()
+    return new
+
+
+def _parsed_data_lines(lines: DataFrame) -> DataFrame:
+    return manifest.with_parsed(lines.where(
+        (F.col("line_no") != 1) & (manifest.clean_text(F.col("text")) != "")))
+
+
+def _start(spark: SparkSession, source: str, write: Callable[[DataFrame, int], None], checkpoint: str,
+           available_now: bool, max_files: int | None):
+    writer = (read_lines_stream(spark, source, max_files).writeStream.foreachBatch(write)
+              .option("checkpointLocation", checkpoint))
+    trigger = {"availableNow": True} if available_now else {"processingTime": "10 seconds"}
+    return writer.trigger(**trigger).start()
 
 
-def _write_batch(out_dir: str):
+def start_ingest(spark: SparkSession, source: str, out_dir: str, checkpoint: str,
+                 available_now: bool = True, max_files: int | None = None):
+    """Start (or resume) the ingestion stream; returns the StreamingQuery."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        parsed = manifest.with_parsed(batch).persist()
+        new = new_lines(batch, f"{out_dir}/seen", batch_id)
+        parsed = _parsed_data_lines(new).persist()
         (parsed.where("_valid").select("file_name", "line_no", *manifest.typed_columns())
          .write.mode("overwrite").parquet(f"{out_dir}/passengers/batch={batch_id}"))
         (parsed.where(~F.col("_valid"))
          .select("file_name", "line_no", "text", F.col("_reason").alias("reason"))
          .write.mode("overwrite").parquet(f"{out_dir}/quarantine/batch={batch_id}"))
         parsed.unpersist()
-    return write
-
+        new.unpersist()
 
-def start_ingest(spark: SparkSession, source: str, out_dir: str, checkpoint: str,
-                 available_now: bool = True, max_files: int | None = None,
-                 file_pattern: str | None = None):
-    """Start (or resume) the ingestion stream; returns the StreamingQuery."""
-    stream = first_landings(read_lines_stream(spark, source, max_files, file_pattern))
-    writer = (stream.writeStream.foreachBatch(_write_batch(out_dir))
-              .option("checkpointLocation", checkpoint))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start()
+    return _start(spark, source, write, checkpoint, available_now, max_files)
 
 
 def read_ingested(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -83,45 +116,15 @@ def read_ingested(spark: SparkSession, out_dir: str) -> DataFrame:
     return typed.select(*manifest.TYPED_SCHEMA.fieldNames())
 
 
-def _quality_batch(out_dir: str):
-    """Count each batch's newly seen lines per day of their first landing.
-
-    The batch's lines are reduced to one row per (file_name, line_no) with its earliest
-    landing; keys already counted by an earlier batch within the de-duplication horizon are
-    removed with an anti-join against the seen-keys table (partitioned by day, so only the
-    recent days are read); the new keys are recorded and counted.  Outputs are written under
-    the batch id with overwrite, and a replayed batch ignores its own earlier output, so a
-    restart neither loses nor double-counts a line.
-    """
+def start_quality(spark: SparkSession, source: str, out_dir: str, checkpoint: str,
+                  available_now: bool = True, max_files: int | None = None):
+    """Start (or resume) the per-day quality counts; each batch writes the counts it adds."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        firsts = (batch.groupBy("file_name", "line_no")
-                  .agg(F.min("landed_at").alias("landed_at"),
-                       F.min_by("text", F.struct("landed_at", "line_id")).alias("text"))
-                  .withColumn("day", F.to_date("landed_at"))
-                  .persist())
-        bounds = firsts.agg(F.min("day")).first()[0]
-        if bounds is None:
-            firsts.unpersist()
-            return
-        seen_root = f"{out_dir}/seen"
-        new = firsts
-        try:
-            seen = (spark.read.parquet(seen_root)
-                    .where((F.col("day") >= F.date_sub(F.lit(bounds), HORIZON_DAYS))
-                           & (F.col("batch") < batch_id))
-                    .select("file_name", "line_no"))
-            new = firsts.join(seen, ["file_name", "line_no"], "left_anti")
-        except AnalysisException:
-            pass
-        new = new.persist()
-        (new.select("file_name", "line_no", "day").write.mode("overwrite").partitionBy("day")
-         .parquet(f"{seen_root}/batch={batch_id}"))
-        parsed = manifest.with_parsed(new.where((F.col("line_no") != 1)
-                                                & (manifest.clean_text(F.col("text")) != "")))
+        new = new_lines(batch, f"{out_dir}/seen", batch_id)
+        day = F.date_from_unix_date(F.floor(F.unix_micros("landed_at") / MICROS_PER_DAY).cast("int"))
         valid = F.col("_valid")
         field = {name: F.col("_fields")[i] for i, (_, name, _) in enumerate(manifest.MANIFEST_FIELDS)}
-        counts = parsed.groupBy("day").agg(
+        counts = _parsed_data_lines(new).groupBy(day.alias("day")).agg(
             F.count_if(valid).alias("rows"),
             F.count_if(valid & field["age"].isNull()).alias("null_age"),
             F.count_if(valid & field["fare"].isNull()).alias("null_fare"),
@@ -129,33 +132,22 @@ def _quality_batch(out_dir: str):
             F.count_if(~valid).alias("invalid"))
         counts.write.mode("overwrite").parquet(f"{out_dir}/updates/batch={batch_id}")
         new.unpersist()
-        firsts.unpersist()
-    return write
-
 
-def start_quality(spark: SparkSession, source: str, out_dir: str, checkpoint: str,
-                  available_now: bool = True, max_files: int | None = None,
-                  file_pattern: str | None = None):
-    """Start (or resume) the per-day quality counts; each batch writes the counts it adds."""
-    lines = read_lines_stream(spark, source, max_files, file_pattern)
-    writer = (lines.writeStream.foreachBatch(_quality_batch(out_dir))
-              .option("checkpointLocation", checkpoint))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start()
+    return _start(spark, source, write, checkpoint, available_now, max_files)
 
 
 def read_quality(spark: SparkSession, out_dir: str) -> DataFrame:
     """Current per-day counts: the sum of every batch's additions."""
-    updates = spark.read.parquet(f"{out_dir}/updates")
     counts = ["rows", "null_age", "null_fare", "null_embarked", "invalid"]
+    updates = (spark.read.schema(f"day date, {', '.join(f'{c} long' for c in counts)}")
+               .parquet(f"{out_dir}/updates"))
     return updates.groupBy("day").agg(*[F.sum(c).cast("long").alias(c) for c in counts])
 
 
 def stream_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the landed lines through ingestion to completion and return the typed rows."""
     root = fresh_path(spark, "manifest-stream")
-    query = start_ingest(spark, data_dir, f"{root}/out", f"{root}/checkpoint",
-                         file_pattern="manifest_lines.parquet")
+    query = start_ingest(spark, f"{data_dir}/{TABLE}.parquet", f"{root}/out", f"{root}/checkpoint")
     query.awaitTermination()
     return read_ingested(spark, f"{root}/out")
 
@@ -163,8 +155,7 @@ def stream_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_quality_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the landed lines through the per-day quality counts and return the final counts."""
     root = fresh_path(spark, "manifest-quality")
-    query = start_quality(spark, data_dir, f"{root}/out", f"{root}/checkpoint",
-                          file_pattern="manifest_lines.parquet")
+    query = start_quality(spark, f"{data_dir}/{TABLE}.parquet", f"{root}/out", f"{root}/checkpoint")
     query.awaitTermination()
     return read_quality(spark, f"{root}/out")
 

@@ -2,6 +2,7 @@ import datetime as dt
 
 import pytest
 
+from tabprep.operators.clean import to_numeric
 from tabprep.sources import manifest
 from tabprep.sources.csv import read_csv, write_csv
 from tabprep.streaming import manifest_stream
@@ -48,9 +49,44 @@ def test_second_landing_counts_once(spark):
     assert (audit["landings"], audit["lines"], audit["data_lines"], audit["valid"], audit["invalid"]) == (2, 9, 7, 3, 4)
 
 
-def test_to_numeric_fails_naming_the_value(spark):
-    with pytest.raises(Exception, match="about thirty"):
-        manifest.age_fare_numbers(_lines(spark, LINES)).collect()
+def test_numbers_are_strict_and_other_text_is_set_aside(spark):
+    numbers, aside = manifest.split_numbers(_lines(spark, LINES))
+    assert [tuple(r) for r in aside.collect()] == [(5, "age", "about thirty")]
+    out = {r["line_id"]: (r["age"], r["fare"]) for r in to_numeric(numbers, ["age", "fare"]).collect()}
+    assert out == {1: (22.5, 7.25), 2: (None, 71.2833), 4: (26.0, 7.925), 8: (None, None)}
+    for text in ("22d", "Infinity", "about thirty", "1,5", " 1", "1\n"):
+        with pytest.raises(Exception, match="is not a number"):
+            to_numeric(spark.createDataFrame([(text,)], "age string"), ["age"]).collect()
+
+
+def test_any_line_is_parsed_or_set_apart(spark):
+    # Made-up hostile lines for the test.
+    long = "x" * 1_000_000
+    line = "%s,0,3,%s,male,1,0,0,t,1,,S"
+    rows = [("h.csv", 2, line % (1, f'"{long}"')), ("h.csv", 3, line % (2, f'"{long}')),
+            ("h.csv", 4, line % (3, '"' + '""' * 300_000 + '"')), ("h.csv", 5, line % ("9" * 30, "n")),
+            ("h.csv", 6, line % (5, '"a\u2028b, \x01c \x01"')), ("h.csv", 7, line % (6, 'a"b"')),
+            ("h.csv", 8, line % (7, '"a"b"')), ("h.csv", 9, line % (8, '"a","')), ("h.csv", 10, line % (9, '""'))]
+    typed, quarantine = manifest.ingest(_lines(spark, rows))
+    assert {r["line_no"]: r["name"] for r in typed.collect()} == {
+        2: long, 4: '"' * 300_000, 6: "a\u2028b, \x01c \x01", 10: None}
+    assert {r["line_no"] for r in quarantine.collect()} == {3, 5, 7, 8, 9}
+
+
+def test_types_follow_the_values_of_each_file(spark):
+    big = [("big.csv", 1, HEADER), ("big.csv", 2, f"{'9' * 30},1,2,n,m,3,0,0,t,,,"), ("empty.csv", 1, HEADER)]
+    lines = _lines(spark, LINES + LINES + big)
+    types = manifest.column_types(lines)
+    out = {(r["file_name"], r["column_name"]): (r["data_type"], r["non_null"], r["null_count"]) for r in types.collect()}
+    assert len(out) == 36
+    assert out["f1.csv", "PassengerId"] == ("bigint", 5, 0) and out["f1.csv", "Pclass"] == ("string", 5, 0)
+    assert out["f1.csv", "Age"] == ("string", 3, 2) and out["f1.csv", "Fare"] == ("double", 4, 1)
+    assert out["big.csv", "PassengerId"] == ("double", 1, 0) and out["big.csv", "Cabin"] == ("double", 0, 1)
+    assert out["empty.csv", "Age"] == ("double", 0, 0)
+    table = manifest.typed_by_values(lines, types)
+    kinds = dict(table.dtypes)
+    assert (kinds["passenger_id"], kinds["survived"], kinds["age"]) == ("double", "bigint", "string")
+    assert table.count() == 6
 
 
 def test_csv_round_trip_is_lossless(spark, tmp_path):
@@ -73,12 +109,12 @@ def test_stream_restart_neither_loses_nor_doubles(spark, tmp_path):
     second = [(f.replace("f1", "f2"), n, t) for f, n, t in LINES]
     _lines(spark, later).write.parquet(str(source / "part1"))
     out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
-    q = manifest_stream.start_ingest(spark, str(source), out, ckpt, )
+    q = manifest_stream.start_ingest(spark, str(source), out, ckpt)
     q.awaitTermination()
     # More files land, including a repeat landing of the first file; the job restarts.
     _lines(spark, LINES[5:] + LINES[:3], dt.datetime(2026, 1, 3, 14, 0)).write.parquet(str(source / "part2"))
     _lines(spark, second, dt.datetime(2026, 1, 9, 8, 0)).write.parquet(str(source / "part3"))
-    q = manifest_stream.start_ingest(spark, str(source), out, ckpt, )
+    q = manifest_stream.start_ingest(spark, str(source), out, ckpt)
     q.awaitTermination()
     got = sorted((r["file_name"], r["line_no"]) for r in manifest_stream.read_ingested(spark, out).collect())
     assert got == [("f1.csv", 2), ("f1.csv", 3), ("f1.csv", 9), ("f2.csv", 2), ("f2.csv", 3), ("f2.csv", 9)]
@@ -112,3 +148,27 @@ def test_read_csv_with_null_tokens(spark, tmp_path):
                            T.StructField("name", T.StringType())])
     rows = read_csv(spark, str(path), schema, null_tokens=["NA", "NaN", "null", ""]).orderBy("id").collect()
     assert [tuple(r) for r in rows] == [(1, 22.5, "Doe, J"), (2, None, None), (3, None, None), (4, None, None)]
+
+
+def test_streams_lose_no_late_line_and_count_in_utc(spark, tmp_path):
+    source = tmp_path / "lines.parquet"
+    source.mkdir()
+    out = str(tmp_path)
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+    try:
+        def land(name, rows, when):
+            _lines(spark, rows, when).write.parquet(str(source / name))
+            manifest_stream.start_ingest(spark, str(source), f"{out}/a", f"{out}/ca").awaitTermination()
+            manifest_stream.start_quality(spark, str(source), f"{out}/b", f"{out}/cb").awaitTermination()
+
+        utc = dt.timezone.utc
+        land("one", LINES[:2], dt.datetime(2026, 1, 9, 20, tzinfo=utc))
+        land("two", LINES[2:], dt.datetime(2026, 1, 3, 20, tzinfo=utc))  # older lines in a later batch
+        land("three", LINES, dt.datetime(2026, 1, 19, 20, tzinfo=utc))  # the file again, ten days later
+        rows = manifest_stream.read_ingested(spark, f"{out}/a").collect()
+        assert sorted(r["line_no"] for r in rows) == [2, 3, 9]
+        days = {r["day"].isoformat(): (r["rows"], r["invalid"]) for r in manifest_stream.read_quality(spark, f"{out}/b").collect()}
+        assert days == {"2026-01-09": (1, 0), "2026-01-03": (2, 4)}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)

@@ -63,6 +63,8 @@ CASES = {
     "exam_statistics_report": (recipes.exam_statistics_report, recipes.EXAM_STATISTICS_REPORT_SQL),
     "raw_quality_report": (tables.raw_quality_report, tables.RAW_QUALITY_REPORT_SQL),
     "manifest_file_audit": (manifests.manifest_file_audit, manifests.MANIFEST_FILE_AUDIT_SQL),
+    "manifest_age_fare": (manifests.manifest_age_fare, manifests.MANIFEST_AGE_FARE_SQL),
+    "scan_manifests": (manifests.scan_manifests, manifests.SCAN_MANIFESTS_SQL),
     "ingest_manifests": (manifests.ingest_manifests, manifests.INGEST_MANIFESTS_SQL),
     "stream_ingest_job": (manifest_stream.stream_ingest_job, manifest_stream.STREAM_INGEST_SQL),
     "stream_quality_job": (manifest_stream.stream_quality_job, manifest_stream.STREAM_QUALITY_SQL),
