@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabprep.llm.tables import stored
+from tabprep.session import stored
+
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

@@ -13,7 +13,8 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabprep.llm.tables import keep_documents, stored, table
+from tabprep.llm.tables import keep_documents, table
+from tabprep.session import stored
 
 FAN_IN = 16
 # A digest and an independent second hash with the length: texts count as equal only if all agree.

@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from tabprep.llm.tables import stored, table
+from tabprep.llm.tables import table
+from tabprep.session import stored
 
 WEIGHTS = (5, 2, 1)
 MOST_COPIES = 3

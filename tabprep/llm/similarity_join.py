@@ -23,8 +23,9 @@ from pyspark.sql import functions as F
 
 from tabprep.llm.components import connected_components
 from tabprep.llm.exact_dedup import equal_groups
-from tabprep.llm.tables import byte_slices, keep_documents, stored, table
+from tabprep.llm.tables import byte_slices, keep_documents, table
 from tabprep.operators.sizing import broadcast_if_small
+from tabprep.session import stored
 
 WORDS = 5
 SIMILARITY = 0.8

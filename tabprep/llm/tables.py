@@ -1,4 +1,4 @@
-"""Small helpers shared by the corpus operators: table paths, stored steps, row selection."""
+"""Small helpers shared by the corpus operators: table paths, row selection, batches by size."""
 
 from __future__ import annotations
 
@@ -10,8 +10,6 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabprep.session import shared_root
-
 # Text handed to one call of a Python-side encoder or parser, so memory follows bytes, not rows.
 SLICE_BYTES = 4 << 20
 
@@ -20,12 +18,6 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
-def stored(df: DataFrame) -> DataFrame:
-    """``df`` evaluated once into the shared checkpoint folder, so lost executors can't undo it."""
-    shared_root(df.sparkSession)
-    return df.checkpoint()
-
-
 def keep_documents(docs: DataFrame, kept: DataFrame) -> DataFrame:
     """The rows of ``docs`` named in ``kept`` by (doc_id, text_hash), each once.
 

@@ -13,7 +13,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tabprep.llm.tables import stored, table
+from tabprep.llm.tables import table
+from tabprep.session import stored
 
 NEAREST = 5
 EVERY = 50
