@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from tabprep.operators.evaluate import r2_by
 from tabprep.operators.order_stats import group_extents, locate_ranks
 from tabprep.operators.split import fold_sizes
-from tabprep.operators.trees import assemble, fit_threads, random_forest, training_frame
+from tabprep.operators.trees import assemble, bins_needed, fit_threads, random_forest, training_frame
 
 SIZES = (0.1, 0.325, 0.55, 0.775, 1.0)
 
@@ -59,7 +59,7 @@ def learning_curve(df: DataFrame, position: str, features: list[str], target: st
             return F.lit(False)
         return F.col(position) < F.lit(hits[(0, rank)].value)
 
-    est = estimator or random_forest(target, trees, seed)
+    est = estimator or random_forest(target, bins_needed(rows, features), trees, seed)
     jobs = []
     for v in range(folds):
         valid = ~below(starts[v]) & below(starts[v] + fsize[v])
@@ -78,6 +78,7 @@ def learning_curve(df: DataFrame, position: str, features: list[str], target: st
 
     with ThreadPoolExecutor(fit_threads(df.sparkSession)) as pool:
         scores = [row for part in pool.map(run, jobs) for row in part]
+    rows.unpersist()
     r2 = df.sparkSession.createDataFrame(scores, "v int, train_size bigint, set string, r2 double")
     return (r2.groupBy("train_size")
             .agg(F.avg(F.when(F.col("set") == "train", F.col("r2"))).alias("train_r2"),

@@ -1,12 +1,15 @@
 """Exact order statistics and exact-size cuts of a table, without sorting it.
 
 The k-th smallest value of a column is found by counting rows per value range.  One
-aggregation splits the current range into equal-width buckets and returns each bucket's row
-count, minimum and maximum; the bucket that holds rank k becomes the next range.  When a range
-holds few rows (or few possible values) its distinct values are counted directly.  Each pass is
-a partial aggregation whose result is bounded by the bucket count, so no task and not the
-driver ever holds a whole group, however large or skewed the table is.  Three or four passes
-reach any rank of a 10^11-row table; small tables need one.
+aggregation splits the current range into buckets and returns each bucket's row count, minimum
+and maximum; the bucket that holds rank k becomes the next range.  When a range holds few rows (or
+few possible values) its distinct values are counted directly.  Each pass is a partial aggregation
+whose result is bounded by the bucket count, so no task and not the driver ever holds a whole
+group, however large or skewed the table is.
+
+Quantiles begin with buckets that are the same for every column: by sign and order of magnitude,
+with the infinities apart.  No pass has to find the range first, and later ranges span about one
+doubling, so six passes reach any rank of any column of doubles; most need two.
 
 The same search gives exact-size random splits: order rows by a seeded hash of their content
 and cut at the wanted row counts.  Rows with equal content are interchangeable, so when a cut
@@ -74,7 +77,6 @@ def locate_ranks(df: DataFrame, value: str, ranks: dict, group: str | None = Non
     """
     if extents is None:
         extents = group_extents(df, value, group)
-    integral = _integral(df, value)
     result: dict = {}
     pending: dict = {}
     for g, ks in ranks.items():
@@ -86,10 +88,19 @@ def locate_ranks(df: DataFrame, value: str, ranks: dict, group: str | None = Non
                 result[(g, k)] = RankHit(lo, 0, n)
             else:
                 pending[(g, k)] = _Range(g, lo, hi, 0, n)
+    return result | _search(df, value, pending, group)
+
+
+def _search(df: DataFrame, value: str, pending: dict, group: str | None) -> dict:
+    """{(group, rank): RankHit} for ranks whose ranges, all finite, are known."""
+    result: dict = {}
+    integral = _integral(df, value)
     gcol, v, xcol = _group_col(group), F.col(value), F.col("_x")
     while pending:
         ranges = sorted(set(pending.values()), key=lambda r: (str(r.group), r.lo))
-        fetch = {r: r.n <= FETCH_LIMIT or (integral and r.hi - r.lo <= FETCH_LIMIT) for r in ranges}
+        # What one pass may fetch is shared by its ranges.
+        most = max(BUCKETS, FETCH_LIMIT // len(ranges))
+        fetch = {r: r.n <= most or (integral and r.hi - r.lo <= most) for r in ranges}
         rid = bucket = exact = None
         for i, r in enumerate(ranges):
             inside = gcol.eqNullSafe(F.lit(r.group)) & (v >= F.lit(r.lo)) & (v <= F.lit(r.hi))
@@ -131,49 +142,57 @@ def locate_ranks(df: DataFrame, value: str, ranks: dict, group: str | None = Non
     return result
 
 
-def exact_quantiles(df: DataFrame, columns: list[str], probs: list[float],
-                    summary: dict | None = None) -> dict:
+def _magnitude_bucket(x: Column) -> Column:
+    """A number that never falls as the double ``x`` rises: sign and order of magnitude.
+
+    The smallest positive double is 2**-1074, the largest below 2**1024.
+    """
+    order = F.floor(F.log2(F.abs(x))) + 1076
+    infinite = F.abs(x) == float("inf")
+    return F.signum(x).cast("int") * F.when(infinite, 3000).when(x == 0, 0).otherwise(order).cast("int")
+
+
+def exact_quantiles(df: DataFrame, columns: list[str], probs: list[float]) -> dict:
     """Exact quantiles by linear interpolation at position p(n - 1) of the sorted values.
 
-    Nulls and NaN are skipped.  Returns {column: [q for p in probs]}, None where a column has
-    no value.  All columns are searched together: the table is unpivoted to (column, value)
-    pairs, so every pass is one aggregation whatever the number of columns.  ``summary`` may
-    carry each column's present-value count, min and max (as from ``column_stats``) to save
-    the first pass.
+    Nulls and NaN are skipped, infinities count.  Returns {column: [q for p in probs]}, None where
+    a column has no value.  All columns are searched together: the table is unpivoted to (column,
+    value) pairs, so every pass is one aggregation whatever the number of columns.
     """
     if not columns:
         return {}
     long_form = _values_long(df, columns)
-    if summary is not None:
-        extents = {c: (int(summary[c]["n"]), float(summary[c]["min"]), float(summary[c]["max"]))
-                   for c in columns if summary[c]["n"]}
-    else:
-        extents = group_extents(long_form, "_x", "_c")
-    wanted: dict = defaultdict(set)
-    for c in columns:
-        n = extents.get(c, (0, None, None))[0]
-        for p in probs:
-            if n:
-                pos = p * (n - 1)
-                lo = int(pos // 1)
-                wanted[c].update({lo, min(lo + 1, n - 1)})
-    hits = locate_ranks(long_form, "_x", {c: sorted(ks) for c, ks in wanted.items()}, "_c", extents)
-    out = {}
+    counted = (long_form.groupBy("_c", _magnitude_bucket(F.col("_x")).alias("_b"))
+               .agg(F.count(F.lit(1)).alias("n"), F.min("_x").alias("lo"), F.max("_x").alias("hi")).collect())
+    cells = {c: sorted((r["lo"], r["hi"], int(r["n"])) for r in counted if r["_c"] == c) for c in columns}
+    sizes = {c: sum(n for _, _, n in cells[c]) for c in columns}
+    hits, pending = {}, {}
     for c in columns:
-        n = extents.get(c, (0, None, None))[0]
-        qs = []
-        for p in probs:
-            if not n:
-                qs.append(None)
-                continue
-            pos = p * (n - 1)
-            lo = int(pos // 1)
-            a = float(hits[(c, lo)].value)
-            b = float(hits[(c, min(lo + 1, n - 1))].value)
-            frac = pos - lo
-            qs.append(a + (b - a) * frac if frac else a)
-        out[c] = qs
-    return out
+        ranks = {k for p in probs for k in _neighbours(p, sizes[c])} if sizes[c] else set()
+        below = 0
+        for lo, hi, n in cells[c]:
+            for k in (k for k in ranks if below <= k < below + n):
+                if lo == hi:
+                    hits[(c, k)] = RankHit(lo, below, n)
+                else:
+                    pending[(c, k)] = _Range(c, lo, hi, below, n)
+            below += n
+    hits |= _search(long_form, "_x", pending, "_c")
+
+    def quantile(c: str, p: float) -> float | None:
+        if not sizes[c]:
+            return None
+        low, high = (float(hits[(c, k)].value) for k in _neighbours(p, sizes[c]))
+        share = p * (sizes[c] - 1) % 1
+        return low + (high - low) * share if share and low != high else low
+
+    return {c: [quantile(c, p) for p in probs] for c in columns}
+
+
+def _neighbours(p: float, n: int) -> tuple[int, int]:
+    """The ranks on both sides of position p(n - 1)."""
+    low = int(p * (n - 1))
+    return low, min(low + 1, n - 1)
 
 
 def _values_long(df: DataFrame, columns: list[str]) -> DataFrame:

@@ -1,9 +1,9 @@
 """Model comparison on one shared hold-out split and one shared set of folds.
 
-The prepared rows (deduplicated, complete) are split once: a hold-out side, five shuffled
-folds and two repeats of five folds, stored together in one persisted long table of
-(scheme, part, features, target).  Linear models are fitted and cross-validated from the
-co-moments of that table in a single aggregation.  Tree models are trained with
+The prepared rows (deduplicated, complete) are split on first use: a hold-out side for scores and
+predictions, and for cross-validation five shuffled folds and two repeats of them, kept as columns
+of one table.  Linear models are fitted and cross-validated from co-moments, one aggregation per
+table.  Tree models are trained with
 ``pyspark.ml``; their fits are submitted from a small thread pool (sized to the available
 memory) so Spark runs the independent training jobs side by side, and each fold model is
 scored and released as soon as it is fitted.
@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import cached_property
 import math
 
 import numpy as np
@@ -25,16 +26,16 @@ from tabprep.operators.features import polynomial_terms
 from tabprep.operators.linear import (
     LinearFit, Moments, comoments, fit_elastic_net, fit_ols, fit_ridge, merge_all, r2_from,
 )
-from tabprep.operators.split import kfold, random_split, repeated_kfold
+from tabprep.operators.split import kfold, random_split
 from tabprep.operators.trees import (
-    assemble, decision_tree, fit_threads, gradient_boosting, random_forest, training_frame,
+    assemble, bins_needed, decision_tree, fit_threads, gradient_boosting, random_forest, training_frame,
 )
 
 LINEAR_MODELS = ["Linear Regression", "Polynomial Regression", "Ridge Regression",
                  "Lasso Regression", "Elastic Net"]
 TREE_MODELS = ["Decision Tree", "Random Forest", "Gradient Boosting"]
 MODELS = LINEAR_MODELS + TREE_MODELS
-HOLDOUT, KFOLD, REPEATED = "holdout", "kfold", "repeated"
+KFOLD, REPEATED = "kfold", "repeated"
 
 
 def prepare_rows(df: DataFrame, features: list[str], target: str) -> DataFrame:
@@ -64,42 +65,70 @@ class ModelComparison:
         self.folds, self.repeats = folds, repeats
         self.params = dict(ridge_alpha=ridge_alpha, lasso_alpha=lasso_alpha, net_alpha=net_alpha,
                            net_l1_ratio=net_l1_ratio, trees=trees, boosting_rounds=boosting_rounds)
-        content = features + [target]
-        self.rows = prepare_rows(df, features, target).persist(StorageLevel.MEMORY_AND_DISK)
-        hold = random_split(self.rows, test_fraction, seed, "_split", content=content)
-        kf = kfold(self.rows, folds, seed, "_fold", content=content)
-        rk = repeated_kfold(self.rows, folds, repeats, seed, "_fold", "_repeat", content=content)
-        self.members = (
-            hold.select(F.lit(HOLDOUT).alias("scheme"),
-                        F.when(F.col("_split") == "test", 0).otherwise(1).alias("part"), *content)
-            .unionByName(kf.select(F.lit(KFOLD).alias("scheme"), F.col("_fold").alias("part"), *content))
-            .unionByName(rk.select(F.lit(REPEATED).alias("scheme"),
-                                   (F.col("_repeat") * folds + F.col("_fold")).alias("part"), *content))
-        ).persist(StorageLevel.MEMORY_AND_DISK)
+        self.source, self.test_fraction = df, test_fraction
+        self.content = features + [target]
         self.terms = polynomial_terms(features)[1:]
-        cols = [e for _, e in self.terms] + [F.col(target)]
-        self.moments = comoments(self.members, cols, ["scheme", "part"])
+        self.predictors: dict[str, Predictor] = {}
+        self._kept: list[DataFrame] = []
 
     # -- data -----------------------------------------------------------------------------------
+    def _keep(self, df: DataFrame) -> DataFrame:
+        self._kept.append(df.persist(StorageLevel.MEMORY_AND_DISK))
+        return self._kept[-1]
+
+    def release(self) -> None:
+        """Drop the cached rows; whatever is read later is computed again."""
+        for df in self._kept:
+            df.unpersist()
+
+    @cached_property
+    def rows(self) -> DataFrame:
+        return self._keep(prepare_rows(self.source, self.features, self.target))
+
+    @cached_property
+    def holdout(self) -> DataFrame:
+        """The rows with ``split``: test or train."""
+        return self._keep(random_split(self.rows, self.test_fraction, self.seed, "split", content=self.content))
+
+    @cached_property
+    def folded(self) -> DataFrame:
+        """The rows with their fold in the plain shuffle and in each repeat."""
+        out = kfold(self.rows, self.folds, self.seed, KFOLD, content=self.content)
+        for r in range(self.repeats):
+            out = kfold(out, self.folds, F.xxhash64(F.lit(self.seed), F.lit(r)), f"{REPEATED}_{r}",
+                        content=self.content)
+        return self._keep(out)
+
+    @cached_property
+    def shuffles(self) -> list[str]:
+        return [KFOLD, *(f"{REPEATED}_{r}" for r in range(self.repeats))]
+
+    @cached_property
+    def bins(self) -> int:
+        return bins_needed(self.rows, self.features)
+
+    def _moments(self, df: DataFrame, groups: list[str]) -> dict:
+        return comoments(df, [*(e for _, e in self.terms), F.col(self.target)], groups)
+
+    @cached_property
+    def split_moments(self) -> dict:
+        return {split: m for (split,), m in self._moments(self.holdout, ["split"]).items()}
+
+    @cached_property
+    def fold_moments(self) -> dict:
+        """Moments per shuffle and fold, merged from those of every combination of folds."""
+        cells = self._moments(self.folded, self.shuffles)
+        return {(shuffle, f): merge_all(m for key, m in cells.items() if key[i] == f)
+                for i, shuffle in enumerate(self.shuffles) for f in range(self.folds)}
+
     def test_rows(self) -> DataFrame:
-        return self.members.where((F.col("scheme") == HOLDOUT) & (F.col("part") == 0)).drop("scheme", "part")
+        return self.holdout.where("split = 'test'").drop("split")
 
     def train_rows(self) -> DataFrame:
-        return self.members.where((F.col("scheme") == HOLDOUT) & (F.col("part") == 1)).drop("scheme", "part")
+        return self.holdout.where("split = 'train'").drop("split")
 
     def n_test(self) -> int:
-        return self.moments[(HOLDOUT, 0)].n
-
-    def _cv_parts(self):
-        """(scheme, held-out part, parts forming its training set)."""
-        out = []
-        for f in range(self.folds):
-            out.append((KFOLD, f, [g for g in range(self.folds) if g != f]))
-        for r in range(self.repeats):
-            base = r * self.folds
-            for f in range(self.folds):
-                out.append((REPEATED, base + f, [base + g for g in range(self.folds) if g != f]))
-        return out
+        return self.split_moments["test"].n
 
     # -- linear models --------------------------------------------------------------------------
     def _sub(self, m: Moments, name: str) -> Moments:
@@ -133,68 +162,70 @@ class ModelComparison:
 
     def linear_cv(self, name: str) -> dict:
         scores = {KFOLD: [], REPEATED: []}
-        for scheme, held, train_parts in self._cv_parts():
-            train = merge_all(self.moments[(scheme, g)] for g in train_parts)
-            fit = self.fit_linear(name, train)
-            held_m = self._sub(self.moments[(scheme, held)], name)
-            r2 = r2_from(fit.sse(held_m), held_m.cross[-1, -1], held_m.n)
-            scores[scheme].append(r2)
+        for shuffle in self.shuffles:
+            for f in range(self.folds):
+                train = merge_all(self.fold_moments[shuffle, g] for g in range(self.folds) if g != f)
+                held = self._sub(self.fold_moments[shuffle, f], name)
+                r2 = r2_from(self.fit_linear(name, train).sse(held), held.cross[-1, -1], held.n)
+                scores[shuffle.split("_")[0]].append(r2)
         return scores
 
     # -- tree models ----------------------------------------------------------------------------
     def _tree_estimator(self, name: str):
         if name == "Decision Tree":
-            return decision_tree(self.target, self.seed)
+            return decision_tree(self.target, self.bins, self.seed)
         if name == "Random Forest":
-            return random_forest(self.target, self.params["trees"], self.seed)
+            return random_forest(self.target, self.bins, self.params["trees"], self.seed)
         if name == "Gradient Boosting":
-            return gradient_boosting(self.target, self.params["boosting_rounds"], self.seed)
+            return gradient_boosting(self.target, self.bins, self.params["boosting_rounds"], self.seed)
         raise ValueError(name)
 
     def _fit_tree(self, name: str, train: DataFrame, rows: int) -> Predictor:
         model = self._tree_estimator(name).fit(training_frame(train, self.features, rows))
         return Predictor(name, lambda df: model.transform(assemble(df, self.features)).drop("features"))
 
-    def _tree_jobs(self, holdout: list[str], cv: list[str]):
-        """Fit every requested tree model: hold-out fits and all fold fits, several at once.
+    def _side_by_side(self, run, jobs: list) -> list:
+        """Results of independent fits, several at a time."""
+        with ThreadPoolExecutor(fit_threads(self.source.sparkSession)) as pool:
+            return list(pool.map(run, jobs))
+
+    def tree_cv(self, names: list[str]) -> dict:
+        """{model: {scheme: [fold R2, ...]}} of tree models.
 
-        Each fold model is scored on its held-out fold as soon as it is fitted and then
-        dropped, so at most as many models as running fits are held in memory.  Returns
-        (hold-out predictors, {model: {scheme: [fold R2, ...]}}).
+        Each fold model is scored on its held-out fold as soon as it is fitted and then dropped, so
+        at most as many models as running fits are held in memory.
         """
-        jobs = [(n, HOLDOUT, 0, [1]) for n in holdout]
-        jobs += [(n, scheme, held, parts) for n in cv for scheme, held, parts in self._cv_parts()]
+        if not names:
+            return {}
+        jobs = [(n, shuffle, f) for n in names for shuffle in self.shuffles for f in range(self.folds)]
+        sizes = {key: m.n for key, m in self.fold_moments.items()}
+        rows, _ = self.folded, self.bins
 
         def run(job):
-            name, scheme, held, parts = job
-            scheme_rows = self.members.where(F.col("scheme") == scheme)
-            train = scheme_rows.where(F.col("part").isin(parts)).drop("scheme", "part")
-            rows = sum(self.moments[(scheme, g)].n for g in parts)
-            fitted = self._fit_tree(name, train, rows)
-            if scheme == HOLDOUT:
-                return fitted
-            held_rows = scheme_rows.where(F.col("part") == held)
-            return r2_by(fitted.predict(held_rows).withColumn("_k", F.lit(0)), self.target, "predicted",
-                         ["_k"]).first()["r2"]
-
-        with ThreadPoolExecutor(fit_threads(self.members.sparkSession)) as pool:
-            results = list(pool.map(run, jobs))
-        predictors: dict = {}
-        scores: dict = {n: {KFOLD: [], REPEATED: []} for n in cv}
-        for (name, scheme, _, _), out in zip(jobs, results):
-            if scheme == HOLDOUT:
-                predictors[name] = out
-            else:
-                scores[name][scheme].append(out)
-        return predictors, scores
-
-    # -- hold-out -------------------------------------------------------------------------------
+            name, shuffle, f = job
+            train = rows.where(F.col(shuffle) != f).select(*self.content)
+            fitted = self._fit_tree(name, train, sum(sizes[shuffle, g] for g in range(self.folds) if g != f))
+            held = fitted.predict(rows.where(F.col(shuffle) == f).select(*self.content))
+            return r2_by(held.withColumn("_k", F.lit(0)), self.target, "predicted", ["_k"]).first()["r2"]
+
+        scores: dict = {n: {KFOLD: [], REPEATED: []} for n in names}
+        for (name, shuffle, _), r2 in zip(jobs, self._side_by_side(run, jobs), strict=True):
+            scores[name][shuffle.split("_")[0]].append(r2)
+        return scores
+
+    # -- scores ---------------------------------------------------------------------------------
     def holdout_predictors(self, names: list[str]) -> dict:
-        train_m = self.moments[(HOLDOUT, 1)]
-        out = {n: self.linear_predictor(n, train_m) for n in names if n in LINEAR_MODELS}
-        trees, _ = self._tree_jobs([n for n in names if n in TREE_MODELS], [])
-        out.update(trees)
-        return out
+        """Models fitted on the training rows; each is fitted once."""
+        new = [n for n in names if n not in self.predictors]
+        for n in new:
+            if n in LINEAR_MODELS:
+                self.predictors[n] = self.linear_predictor(n, self.split_moments["train"])
+        trees = [n for n in new if n in TREE_MODELS]
+        if trees:
+            train, size, _ = self.train_rows(), self.split_moments["train"].n, self.bins
+            fitted = self._side_by_side(lambda n: self._fit_tree(n, train, size), trees)
+            self.predictors |= dict(zip(trees, fitted, strict=True))
+        return {n: self.predictors[n] for n in names}
 
     def holdout_metrics(self, predictors: dict) -> dict:
         test = self.test_rows()
@@ -206,30 +237,22 @@ class ModelComparison:
         rows = regression_metrics(union, "_y", "predicted", len(self.features), by=["model"]).collect()
         return {r["model"]: r.asDict() for r in rows}
 
+    def cross_validate(self, names: list[str]) -> dict:
+        """{model: {"kfold": mean R2, "repeated_cv": mean R2}}, rounded to two places."""
+        scores = {n: self.linear_cv(n) for n in names if n in LINEAR_MODELS}
+        scores |= self.tree_cv([n for n in names if n in TREE_MODELS])
+        return {n: {"kfold": _round(_mean(scores[n][KFOLD])), "repeated_cv": _round(_mean(scores[n][REPEATED]))}
+                for n in names}
+
     def table(self, names: list[str] | None = None, cv_names: list[str] | None = None) -> list[dict]:
         """Comparison rows rounded to two places; CV only for ``cv_names`` (default: all)."""
         names = names or MODELS
-        cv_names = names if cv_names is None else cv_names
-        train_m = self.moments[(HOLDOUT, 1)]
-        preds = {n: self.linear_predictor(n, train_m) for n in names if n in LINEAR_MODELS}
-        tree_cv = [n for n in cv_names if n in TREE_MODELS]
-        trees, tree_scores = self._tree_jobs([n for n in names if n in TREE_MODELS], tree_cv)
-        preds.update(trees)
-        metrics = self.holdout_metrics(preds)
-        cv = {n: self.linear_cv(n) for n in cv_names if n in LINEAR_MODELS}
-        cv.update(tree_scores)
-        rows = []
-        for n in names:
-            m = metrics[n]
-            scores = cv.get(n)
-            rows.append(dict(
-                model_order=MODELS.index(n) + 1, model=n,
-                mae=_round(m["mae"]), mse=_round(m["mse"]), rmse=_round(m["rmse"]), r2=_round(m["r2"]),
-                adjusted_r2=_round(m["adjusted_r2"]), mape=_round(m["mape"]),
-                kfold=_round(_mean(scores[KFOLD])) if scores else None,
-                repeated_cv=_round(_mean(scores[REPEATED])) if scores else None))
-        self.predictors = preds
-        return rows
+        metrics = self.holdout_metrics(self.holdout_predictors(names))
+        cv = self.cross_validate(names if cv_names is None else cv_names)
+        none = {"kfold": None, "repeated_cv": None}
+        return [{"model_order": MODELS.index(n) + 1, "model": n}
+                | {k: _round(metrics[n][k]) for k in ("mae", "mse", "rmse", "r2", "adjusted_r2", "mape")}
+                | cv.get(n, none) for n in names]
 
 
 def best_row(rows: list[dict], metric: str = "r2") -> dict:

@@ -3,12 +3,9 @@
 Spark grows trees level by level over the distributed rows, so training scales with the
 table.  Depth is capped at 30, Spark's limit.  Deep trees cache each row's node id between
 levels (checkpointed every ten levels to the shared folder) instead of shipping the growing
-trees to the executors at every level, which makes full-depth forests about three times faster.  A single tree and the shallow boosted trees use
-128 bins, which gives every value of a feature with up to 128 distinct values its own split
-candidate, so their splits are exact there.  The forest uses Spark's default of 32 bins: its
-100 full-depth trees hold hundreds of thousands of nodes, and the per-node split statistics
-grow with the bin count, so 128 bins would cost about three times as long for no gain in
-hold-out accuracy on these tables.
+trees to the executors at every level, which makes full-depth forests about three times faster.
+Trees get as many bins as the feature with the most values needs (``bins_needed``), so every value
+can be split from the next.
 """
 
 from __future__ import annotations
@@ -21,15 +18,16 @@ from pyspark.sql import functions as F
 from tabprep.session import shared_root
 
 MAX_DEPTH = 30
-MAX_BINS = 128
-FOREST_BINS = 32
-
-
 # Training rows per partition; small training sets are packed into few partitions so that each
 # of the many training passes a tree needs runs as few tasks as the data warrants.
 ROWS_PER_PARTITION = 200_000
 
 
+def bins_needed(df: DataFrame, features: list[str]) -> int:
+    """One bin per distinct value of the feature that has the most."""
+    return max(2, *df.agg(*[F.count_distinct(F.col(c)) for c in features]).first())
+
+
 def assemble(df: DataFrame, features: list[str], out: str = "features") -> DataFrame:
     """Append the feature vector column the tree learners read."""
     return VectorAssembler(inputCols=features, outputCol=out, handleInvalid="error").transform(df)
@@ -67,14 +65,14 @@ def fit_threads(spark, most: int = 8, gigabytes_per_fit: float = 2.0) -> int:
     return max(1, min(most, int(heap // gigabytes_per_fit)))
 
 
-def decision_tree(label: str, seed: int = 42) -> DecisionTreeRegressor:
+def decision_tree(label: str, bins: int, seed: int = 42) -> DecisionTreeRegressor:
     """Squared-error tree grown as deep as Spark allows."""
     return DecisionTreeRegressor(labelCol=label, featuresCol="features", predictionCol="predicted",
-                                 maxDepth=MAX_DEPTH, maxBins=MAX_BINS, seed=seed,
+                                 maxDepth=MAX_DEPTH, maxBins=bins, seed=seed,
                                  cacheNodeIds=True, checkpointInterval=10)
 
 
-def random_forest(label: str, trees: int = 100, seed: int = 42, bins: int = FOREST_BINS) -> RandomForestRegressor:
+def random_forest(label: str, bins: int, trees: int = 100, seed: int = 42) -> RandomForestRegressor:
     """Mean of bootstrapped full-depth trees that consider every feature at each split."""
     return RandomForestRegressor(labelCol=label, featuresCol="features", predictionCol="predicted",
                                  numTrees=trees, featureSubsetStrategy="all", bootstrap=True,
@@ -89,11 +87,11 @@ class ConstantStartBoosting:
     the mean back makes the ensemble start from a constant.
     """
 
-    def __init__(self, label: str, rounds: int = 100, depth: int = 3, rate: float = 0.1, seed: int = 42):
+    def __init__(self, label: str, bins: int, rounds: int = 100, depth: int = 3, rate: float = 0.1, seed: int = 42):
         self.label = label
         self.gbt = GBTRegressor(labelCol="_centred", featuresCol="features", predictionCol="_raw",
                                 maxIter=rounds, maxDepth=depth, stepSize=rate, lossType="squared",
-                                maxBins=MAX_BINS, seed=seed)
+                                maxBins=bins, seed=seed)
 
     def fit(self, df: DataFrame) -> "ConstantStartModel":
         mean = df.agg(F.avg(F.col(self.label).cast("double"))).first()[0]
@@ -110,5 +108,5 @@ class ConstantStartModel:
                 .drop("_raw"))
 
 
-def gradient_boosting(label: str, rounds: int = 100, seed: int = 42) -> ConstantStartBoosting:
-    return ConstantStartBoosting(label, rounds=rounds, seed=seed)
+def gradient_boosting(label: str, bins: int, rounds: int = 100, seed: int = 42) -> ConstantStartBoosting:
+    return ConstantStartBoosting(label, bins, rounds=rounds, seed=seed)

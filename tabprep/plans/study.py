@@ -13,6 +13,7 @@ from tabprep.operators import linear, stats
 from tabprep.operators.features import polynomial_terms
 from tabprep.operators.learning import learning_curve
 from tabprep.operators.selection import MODELS, ModelComparison, best_row, prepare_rows
+from tabprep.session import stored
 from tabprep.sources.tables import load_table, with_table_position
 
 TABLE = "study_log"
@@ -88,7 +89,9 @@ def comparison(spark: SparkSession, data_dir: str) -> ModelComparison:
 
 def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Eight regressors on one shared split and folds: hold-out metrics and CV R2, rounded."""
-    rows = comparison(spark, data_dir).table()
+    comp = comparison(spark, data_dir)
+    rows = comp.table()
+    comp.release()
     return spark.createDataFrame([tuple(r.values()) for r in rows], COMPARISON_SCHEMA)
 
 
@@ -99,7 +102,8 @@ def best_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     comp = comparison(spark, data_dir)
     chosen = best_row(comp.table(MODELS, cv_names=[]))
-    row = comp.table([chosen["model"]])[0]
+    row = chosen | comp.cross_validate([chosen["model"]])[chosen["model"]]
+    comp.release()
     return spark.createDataFrame([tuple(row.values())], COMPARISON_SCHEMA)
 
 
@@ -108,21 +112,27 @@ def best_model_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
     comp = comparison(spark, data_dir)
     chosen = best_row(comp.table(MODELS, cv_names=[]))
     predicted = comp.predictors[chosen["model"]].predict(comp.test_rows())
-    return predicted.select(*FEATURES, TARGET, "predicted",
-                            (F.col(TARGET) - F.col("predicted")).alias("residual"))
+    out = stored(predicted.select(*FEATURES, TARGET, "predicted",
+                                  (F.col(TARGET) - F.col("predicted")).alias("residual")))
+    comp.release()
+    return out
 
 
 def regression_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Least-squares fit on the shared training rows and its hold-out MAE."""
     comp = comparison(spark, data_dir)
     row = comp.table(["Linear Regression"], cv_names=[])[0]
-    return spark.createDataFrame([(comp.n_test(), row["mae"])], "n_test bigint, mae double")
+    out = [(comp.n_test(), row["mae"])]
+    comp.release()
+    return spark.createDataFrame(out, "n_test bigint, mae double")
 
 
 def _holdout_predictions(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     comp = comparison(spark, data_dir)
     pred = comp.holdout_predictors([name])[name]
-    return pred.predict(comp.test_rows()).select(*FEATURES, TARGET, "predicted")
+    out = stored(pred.predict(comp.test_rows()).select(*FEATURES, TARGET, "predicted"))
+    comp.release()
+    return out
 
 
 def decision_tree_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -141,6 +151,7 @@ def ols_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Least-squares R2 over five shuffled folds and over two repeats of them."""
     comp = comparison(spark, data_dir)
     scores = comp.linear_cv("Linear Regression")
+    comp.release()
     out = []
     for scheme, values in scores.items():
         vals = [v for v in values if v is not None]

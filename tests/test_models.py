@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from tabprep.operators.learning import learning_curve
 from tabprep.operators.selection import MODELS, ModelComparison, best_row
+from tabprep.operators.trees import assemble, bins_needed, decision_tree, random_forest
 
 FEATURES = ["h", "a", "s"]
 
@@ -32,8 +33,8 @@ def test_split_sizes_shared(comparison):
 
 
 def test_linear_cv_from_moments_equals_refits(comparison):
-    rows = comparison.members.where("scheme = 'kfold'").collect()
-    data = np.array([[r["h"], r["a"], r["s"], r["y"], r["part"]] for r in rows], dtype=float)
+    rows = comparison.folded.collect()
+    data = np.array([[r["h"], r["a"], r["s"], r["y"], r["kfold"]] for r in rows], dtype=float)
     scores = []
     for f in range(5):
         train, held = data[data[:, 4] != f], data[data[:, 4] == f]
@@ -79,3 +80,19 @@ def test_learning_curve_laws(spark, study):
     assert len(rows) == 5 and sizes == sorted(sizes) and len(set(sizes)) == 5
     assert sizes[-1] == 160 - 32
     assert all(r["train_r2"] >= 0.9 for r in rows)
+
+
+def test_one_full_tree_reproduces_its_training_rows(spark):
+    rng = np.random.default_rng(2)
+    rows = [(float(i), int(rng.integers(0, 9)), int(rng.integers(0, 100))) for i in range(300)]
+    df = assemble(spark.createDataFrame(rows, "h double, a long, y long"), ["h", "a"])
+    bins = bins_needed(df, ["h", "a"])
+    assert bins == 300
+    for tree in (random_forest("y", bins, trees=1).setBootstrap(False), decision_tree("y", bins)):
+        assert tree.fit(df).transform(df).where("abs(predicted - y) > 1e-9").count() == 0
+
+
+def test_predictions_need_only_the_holdout(study):
+    comparison = ModelComparison(study, FEATURES, "y", seed=42)
+    comparison.holdout_predictors(["Linear Regression", "Decision Tree"])
+    assert "holdout" in vars(comparison) and "folded" not in vars(comparison)

@@ -64,3 +64,22 @@ def test_segments_exact_with_hot_group_of_copies(spark, request, refine):
     assert out.count() == 600
     assert out.where("s = 'hot'").count() == 200
     assert out.select("id", "s").distinct().count() == 401
+
+
+@pytest.mark.parametrize("wide", [[], [float("inf")], [float("-inf"), float("inf"), 5e-324, -1.7e308, 1.7e308, 0.0]])
+def test_any_column_needs_few_passes(spark, tiny_fetch, monkeypatch, wide):
+    monkeypatch.setattr(order_stats, "BUCKETS", 64)
+    rng = np.random.default_rng(3)
+    values = [*map(float, np.exp(rng.normal(size=3000) * 40)), *map(float, rng.normal(size=3000)), *wide * 3]
+    df = spark.createDataFrame([(v,) for v in values], "x double")
+    passes = []
+    collect = type(df).collect
+    monkeypatch.setattr(type(df), "collect", lambda self: passes.append(1) or collect(self))
+    probs = [0.0, 0.01, 0.25, 0.5, 0.75, 1.0]
+    got = exact_quantiles(df, ["x"], probs)["x"]
+    assert len(passes) <= 4
+    ordered = sorted(values)
+    for p, q in zip(probs, got, strict=True):
+        at = p * (len(ordered) - 1)
+        low, high = ordered[int(at)], ordered[min(int(at) + 1, len(ordered) - 1)]
+        assert q == low or q == pytest.approx(low + (high - low) * (at % 1), rel=1e-12)
