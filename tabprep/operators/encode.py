@@ -1,66 +1,69 @@
-"""Encoding text columns: label codes, dummy columns and the automatic choice between them."""
+"""Encoding text columns without a limit on their levels.
+
+A column with two levels becomes one 0/1 feature.  A column with more gets an indicator per level
+but the first; since at most one of them is 1 in a row, a row keeps just the names of its features
+that are 1.  This needs the smallest and largest level of a column, never the list of all levels,
+and has the same form for three levels and for a billion.
+"""
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabprep.functions.columns import text_columns
-from tabprep.operators.stages import level_lookup
 
-# Text columns with more levels than this are left as text by ``auto_encode``: one column per
-# level would not fit a table at scale (names, tickets).
-MAX_DUMMY_LEVELS = 50
 
+class Levels(NamedTuple):
+    """First and last level of a text column, and whether there are others."""
 
-def level_counts(df: DataFrame, columns: list[str], cap: int = MAX_DUMMY_LEVELS) -> dict:
-    """Per column: its sorted distinct non-null values, or None when it has more than ``cap``.
+    first: str | None
+    last: str | None
+    more: bool
 
-    The columns are unpivoted and distinct (column, value) pairs found with a partial
-    aggregation; the pairs are counted per column, and only columns with at most ``cap``
-    values have their values brought back.
-    """
+    @property
+    def constant(self) -> bool:
+        return self.first == self.last
+
+
+def column_levels(df: DataFrame, columns: list[str]) -> dict[str, Levels]:
+    """Levels per column: two aggregations that keep a few values per column."""
     if not columns:
         return {}
-    pairs = F.explode(F.array(*[F.struct(F.lit(c).alias("_c"), F.col(c).cast("string").alias("_v"))
-                                for c in columns])).alias("_p")
-    distinct = (df.select(pairs).select("_p._c", "_p._v").where(F.col("_v").isNotNull()).distinct()
-                .persist(StorageLevel.MEMORY_AND_DISK))
-    sizes = {r["_c"]: r["count"] for r in distinct.groupBy("_c").count().collect()}
-    small = [c for c in columns if sizes.get(c, 0) <= cap]
-    out = {c: [] for c in small}
-    if small:
-        for r in distinct.where(F.col("_c").isin(small)).collect():
-            out[r["_c"]].append(r["_v"])
-    distinct.unpersist()
-    return {c: (sorted(out[c]) if c in out else None) for c in columns}
-
-
-def dummy_columns(column: str, levels: list, drop_first: bool = True):
-    """Boolean ``<column>_<level>`` expressions; null is all false."""
-    kept = levels[1:] if drop_first else levels
-    return [(f"{column}_{v}", F.coalesce(F.col(column) == F.lit(v), F.lit(False))) for v in kept]
-
-
-def auto_encode(df: DataFrame, cap: int = MAX_DUMMY_LEVELS) -> DataFrame:
-    """Two-level text columns become 0/1 codes in sorted order; columns with more levels are
-    replaced by dummy columns (first sorted level dropped) appended at the end.
-
-    Constant columns and columns over ``cap`` levels are left as they are.
+    ends = df.agg(*[f(c).alias(f"{name}_{i}") for i, c in enumerate(columns)
+                    for name, f in (("low", F.min), ("high", F.max))]).first()
+    between = [F.count_if((F.col(c) != F.lit(ends[f"low_{i}"])) & (F.col(c) != F.lit(ends[f"high_{i}"])))
+               for i, c in enumerate(columns)]
+    inner = df.agg(*between).first()
+    return {c: Levels(ends[f"low_{i}"], ends[f"high_{i}"], inner[i] > 0) for i, c in enumerate(columns)}
+
+
+def _feature(column: str, levels: Levels) -> Column:
+    """The name of the column's feature that is 1, or null."""
+    name = F.concat(F.lit(f"{column}_"), F.col(column)) if levels.more else F.lit(column)
+    return F.when(F.col(column) != F.lit(levels.first), name)
+
+
+def feature_rows(df: DataFrame, key: str, columns: list[str] | None = None) -> DataFrame:
+    """One row (``key``, feature) per feature that is 1; what has no row is 0."""
+    levels = column_levels(df, columns or text_columns(df))
+    used = [_feature(c, own) for c, own in levels.items() if not own.constant]
+    features = F.array_compact(F.array(*used)) if used else F.array().cast("array<string>")
+    return df.select(key, F.explode(features).alias("feature"))
+
+
+def auto_encode(df: DataFrame, name: str = "indicators") -> DataFrame:
+    """``df`` with its text columns encoded.
+
+    Two-level columns become 0/1 codes in sorted order, null staying null.  The others leave the
+    table; column ``name`` lists, for each row, the features ``<column>_<level>`` that are 1.  The
+    first level, null and constant columns have no feature.
     """
-    levels = level_counts(df, text_columns(df), cap)
-    out, dummies = [], []
-    for c in df.columns:
-        lv = levels.get(c)
-        if lv is not None and len(lv) == 2:
-            out.append(level_lookup(lv, c).alias(c))
-        elif lv is not None and len(lv) > 2:
-            dummies += dummy_columns(c, lv)
-        else:
-            out.append(F.col(c))
-    names = [n for n, _ in dummies]
-    taken = set(df.columns)
-    if len(set(names)) != len(names) or taken & set(names):
-        raise ValueError("dummy column names collide with each other or with existing columns")
-    return df.select(*out, *[e.alias(n) for n, e in dummies])
+    levels = column_levels(df, text_columns(df))
+    coded = {c for c, own in levels.items() if not own.constant and not own.more}
+    out = [(F.col(c) != F.lit(levels[c].first)).cast("long").alias(c) if c in coded else F.col(c)
+           for c in df.columns if c not in levels or c in coded]
+    many = [_feature(c, own) for c, own in levels.items() if own.more]
+    return df.select(*out, F.array_compact(F.array(*many)).alias(name)) if many else df.select(*out)

@@ -5,10 +5,9 @@ order, then log(1 + x) where every value is non-negative.  Then derived features
 inputs exist (price per area, family size, name length) and three equal-width bins of the
 first numeric column.
 
-The three scalers are affine and increasing, so the robust scaler's quartiles and the
-min-max scaler's range are images of the imputed column's own quantiles, mean, deviation and
-range.  All three are therefore fitted from one summary aggregation and one quantile search
-of the imputed values, and applied as a single ``a * x + b`` per column.
+The three scalers are affine and increasing, so their chain has one simple outcome: the distance
+from the median over the interquartile range.  One quantile search and one summary of the imputed
+values fit it.
 """
 
 from __future__ import annotations
@@ -19,35 +18,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabprep.functions.columns import numeric_columns, present
-from tabprep.operators.features import equal_width_bins, length_feature, ratio_feature
+from tabprep.operators.features import equal_width_bins, length_feature
 from tabprep.operators.order_stats import exact_quantiles
 from tabprep.operators.profile import column_stats
 
 
-def chained_scaling(stats: dict, quartiles: list) -> tuple[float, float] | None:
-    """(a, b) such that robust(minmax(standard(x))) = a * x + b, from the imputed column's
-    mean, population std, min, max and quartiles; None when the column has no value."""
-    mean, std, lo, hi = stats["mean"], stats["std_pop"], stats["min"], stats["max"]
-    if mean is None:
+def scale_of(stats: dict, quartiles: list) -> float | None:
+    """What standard, min-max and robust scaling together divide by: q3 - q1, or the range if
+    that is 0, or 1 for a constant; None when the column has no value."""
+    if stats["min"] is None:
         return None
-    q1, med, q3 = quartiles
-    s = std or 1.0
-
-    def standard(v):
-        return (float(v) - mean) / s
-    z_lo, z_hi = standard(lo), standard(hi)
-    r = (z_hi - z_lo) or 1.0
-
-    def minmax(v):
-        return (standard(v) - z_lo) / r
-    m_med, iqr = minmax(med), (minmax(q3) - minmax(q1)) or 1.0
-    a = 1.0 / (s * r * iqr)
-    b = (-mean / s - z_lo) / (r * iqr) - m_med / iqr
-    return a, b
+    q1, _, q3 = quartiles
+    return (q3 - q1) or float(stats["max"]) - float(stats["min"]) or 1.0
 
 
 def transform_table(df: DataFrame, first_numeric: str | None = None) -> DataFrame:
-    """Impute, scale (standard, min-max, robust), log-transform, derive features and bin."""
+    """Impute, scale (standard, min-max, robust), log-transform, derive features and bin.
+
+    Numeric columns come back as doubles; one without any value stays null.
+    """
     nums = numeric_columns(df)
     medians = exact_quantiles(df, nums, [0.5])
     imputed = df.select(*[
@@ -55,32 +44,32 @@ def transform_table(df: DataFrame, first_numeric: str | None = None) -> DataFram
         if c in nums else F.col(c) for c in df.columns])
     stats = column_stats(imputed, nums)
     quartiles = exact_quantiles(imputed, nums, [0.25, 0.5, 0.75])
-    out, ranges = [], {}
-    for c in imputed.columns:
-        if c not in nums:
-            out.append(F.col(c))
-            continue
-        ab = chained_scaling(stats[c], quartiles[c])
-        if ab is None:
-            out.append(F.col(c))
+    scales = {c: scale_of(stats[c], quartiles[c]) for c in nums}
+    out, ranges = {}, {}
+    for c in nums:
+        if scales[c] is None:
             continue
-        scaled = F.col(c) * F.lit(ab[0]) + F.lit(ab[1])
-        # Every scaled value is >= 0 exactly when the minimum is the median (decided on the
-        # unscaled values, so rounding cannot flip it).
-        nonnegative = stats[c]["min"] is not None and float(stats[c]["min"]) == quartiles[c][1]
-        out.append((F.log1p(scaled) if nonnegative else scaled).alias(c))
+        median = quartiles[c][1]
+        scaled = (F.col(c) - F.lit(median)) / F.lit(scales[c])
+        # Every scaled value is at least 0 exactly when the minimum is the median.
+        nonnegative = float(stats[c]["min"]) == median
+        out[c] = F.log1p(scaled) if nonnegative else scaled
         # The map is increasing, so the transformed range is the image of the fitted range.
-        image = [float(v) * ab[0] + ab[1] for v in (stats[c]["min"], stats[c]["max"])]
+        image = [(float(v) - median) / scales[c] for v in (stats[c]["min"], stats[c]["max"])]
         ranges[c] = [math.log1p(v) for v in image] if nonnegative else image
-    result = imputed.select(*out)
-    cols = set(result.columns)
-    if {"price", "area"} <= cols:
-        result = result.withColumn("price_per_area", ratio_feature("price", "area"))
-    if {"sib_sp", "parch"} <= cols:
-        result = result.withColumn("family_size", F.col("sib_sp") + F.col("parch") + F.lit(1))
-    if "name" in cols:
-        result = result.withColumn("name_length", length_feature("name"))
+    derived = {}
+    value = lambda c: out.get(c, F.col(c))
+    if {"price", "area"} <= out.keys():
+        # area + 1 is 0 where the area is one scale below its median; rounding must not hide that.
+        no_area = F.col("area") - F.lit(quartiles["area"][1]) == F.lit(-scales["area"])
+        derived["price_per_area"] = F.when(~no_area, F.try_divide(value("price"), value("area") + 1))
+    if {"sib_sp", "parch"} <= set(nums):
+        derived["family_size"] = value("sib_sp") + value("parch") + 1
+    if "name" in df.columns:
+        derived["name_length"] = length_feature("name")
+    result = imputed.select(*[out[c].alias(c) if c in out else F.col(c) for c in df.columns],
+                            *[e.alias(c) for c, e in derived.items()])
     first = first_numeric or (nums[0] if nums else None)
     if first is not None:
-        result = equal_width_bins(result, first, name="category", extent=ranges.get(first))
+        result = equal_width_bins(result, first, name="category", extent=ranges.get(first, (None, None)))
     return result

@@ -93,6 +93,11 @@ def assignment_exam_density(spark: SparkSession, data_dir: str) -> DataFrame:
     return outliers.scatter_density(exam_results(spark, data_dir), "assignment_score", "exam_score")
 
 
+def student_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Student numbers and exam scores; an unknown column name fails the job."""
+    return clean.select_columns(load_table(spark, data_dir, "exam_results"), ["student_id", "exam_score"])
+
+
 # Reference SQL (DuckDB, tables as views by name) for the jobs above -----------------------------
 
 def _union(parts):
@@ -188,3 +193,5 @@ ASSIGNMENT_EXAM_DENSITY_SQL = """
 SELECT assignment_score, exam_score, COUNT(*) AS count FROM exam_results
 WHERE assignment_score IS NOT NULL AND exam_score IS NOT NULL GROUP BY assignment_score, exam_score
 """
+
+STUDENT_SCORES_SQL = "SELECT student_id, exam_score FROM exam_results"

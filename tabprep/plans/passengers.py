@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tabprep.functions.columns import nan_as_null
 from tabprep.functions.text import strip_lower
-from tabprep.operators import approx, clean, features, profile, split
+from tabprep.operators import approx, clean, encode, features, profile, split
 from tabprep.operators.stages import LabelEncoder
 from tabprep.sources.csv import read_csv, write_csv
 from tabprep.sources.tables import load_table
@@ -128,6 +128,26 @@ def fare_outliers_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 
+def passenger_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every text column of the distinct passengers as features: one row per feature that is 1.
+
+    Gaps take the column's most frequent value and text is normalised first.
+    """
+    df = passengers(spark, data_dir).dropDuplicates()
+    return encode.feature_rows(clean.normalize_text(clean.impute_mode(df)), "passenger_id")
+
+
+def ticket_companions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each passenger's party, everyone on the same ticket: size, fare per head, others' survival."""
+    df = passengers(spark, data_dir).dropDuplicates()
+    parties = df.groupBy("ticket").agg(F.count("*").alias("party_size"), F.sum("survived").alias("_survived"))
+    others = F.try_divide(F.col("_survived") - F.col("survived"), F.col("party_size") - 1)
+    return df.join(parties, "ticket").select(
+        "passenger_id", "ticket", "party_size",
+        (nan_as_null(df, "fare") / F.col("party_size")).alias("fare_per_head"),
+        others.cast("double").alias("companions_survived"))
+
+
 # Reference SQL (DuckDB, tables as views by name) for the jobs above -----------------------------
 
 _COLUMNS = ["passenger_id", "survived", "pclass", "name", "sex", "age", "sib_sp", "parch", "ticket",
@@ -227,3 +247,29 @@ SELECT pclass, lower(regexp_replace(sex, '^{_WS}+|{_WS}+$', '', 'g')) AS sex, CO
        CAST(SUM(survived) AS BIGINT) AS survivors, AVG(CAST(survived AS DOUBLE)) AS survival_rate
 FROM (SELECT DISTINCT * FROM passengers) GROUP BY 1, 2
 """
+
+PASSENGER_FEATURES_SQL = """
+WITH d AS (SELECT DISTINCT * FROM passengers),
+raw AS (UNPIVOT (SELECT passenger_id, name, sex, ticket, coalesce(cabin, chr(1)) AS cabin,
+                        coalesce(embarked, chr(1)) AS embarked FROM
+                 (SELECT passenger_id, name, coalesce(sex, chr(1)) AS sex, ticket, cabin, embarked FROM d))
+        ON name, sex, ticket, cabin, embarked INTO NAME c VALUE v),
+modes AS (SELECT c, v AS mode FROM raw WHERE v <> chr(1) GROUP BY c, v
+          QUALIFY row_number() OVER (PARTITION BY c ORDER BY count(*) DESC, v) = 1),
+filled AS (SELECT passenger_id, c,
+                  lower(regexp_replace(CASE WHEN v = chr(1) THEN mode ELSE v END,
+                                       '^[\\s\\p{Z}]+|[\\s\\p{Z}]+$', '', 'g')) AS v
+           FROM raw JOIN modes USING (c)),
+levels AS (SELECT c, min(v) AS first, count(DISTINCT v) AS n FROM filled GROUP BY c)
+SELECT passenger_id, CASE WHEN n = 2 THEN c ELSE c || '_' || v END AS feature
+FROM filled JOIN levels USING (c) WHERE v <> first
+"""
+
+TICKET_COMPANIONS_SQL = """
+WITH d AS (SELECT DISTINCT * FROM passengers)
+SELECT passenger_id, ticket, count(*) OVER t AS party_size,
+       CASE WHEN NOT isnan(fare) THEN fare END / count(*) OVER t AS fare_per_head,
+       CASE WHEN count(*) OVER t > 1 THEN (sum(survived) OVER t - survived) / (count(*) OVER t - 1) END
+         AS companions_survived
+FROM d WINDOW t AS (PARTITION BY ticket)
+"""

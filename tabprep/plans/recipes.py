@@ -76,8 +76,8 @@ def prepare_passengers(raw: DataFrame, seed: int = 42, test_fraction: float = 0.
     Family size, the alone flag and the title are derived; sex, port and title become codes
     in sorted order of their raw values.  The split keeps survival shares; age, fare and
     family size are scaled with statistics of the training rows only.  When ``out_dir`` is
-    given, the unscaled table, the train and test features and targets, and the class counts
-    per split are written there.
+    given, the unscaled table, the train and test features and targets (each with passenger_id), and
+    the class counts per split are written there.
     """
     df = raw.select(*[nan_as_null(raw, c).alias(c) for c in raw.columns]).dropDuplicates()
     df = df.persist(StorageLevel.MEMORY_AND_DISK)
@@ -105,9 +105,11 @@ def prepare_passengers(raw: DataFrame, seed: int = 42, test_fraction: float = 0.
         for side in ("train", "test"):
             part = result.where(F.col("split") == side)
             part.drop("survived", "split").write.mode("overwrite").parquet(f"{out_dir}/features_{side}")
-            part.select("survived").write.mode("overwrite").parquet(f"{out_dir}/target_{side}")
+            part.select("passenger_id", "survived").write.mode("overwrite").parquet(f"{out_dir}/target_{side}")
         (result.groupBy("split", "survived").agg(F.count(F.lit(1)).alias("row_count"))
          .write.mode("overwrite").parquet(f"{out_dir}/class_counts"))
+        for cached in (df, encoded, with_split):
+            cached.unpersist()
     return result
 
 
@@ -138,6 +140,8 @@ def preprocess_table(df: DataFrame, out_dir: str | None = None, target_candidate
     if out_dir:
         report.write.mode("overwrite").parquet(f"{out_dir}/quality")
         result.write.mode("overwrite").parquet(f"{out_dir}/cleaned")
+        for cached in (kept, transformed):
+            cached.unpersist()
     return result
 
 
@@ -153,9 +157,25 @@ def preprocess_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{out}/cleaned")
 
 
-def transform_listings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The transformation chain on the listings table."""
-    return transform_table(load_table(spark, data_dir, "listings"))
+TRANSFORMED_COLUMNS = """table_name string, price double, area double, bedrooms double, bathrooms double,
+stories double, mainroad string, guestroom string, basement string, hotwaterheating string,
+airconditioning string, parking double, prefarea string, furnishingstatus string, passenger_id double,
+survived double, pclass double, name string, sex string, age double, sib_sp double, parch double,
+ticket string, fare double, cabin string, embarked string, price_per_area double, family_size double,
+name_length int, category string"""
+
+
+def transform_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listings and passengers, each through the transformation chain, one below the other.
+
+    Columns that only the other table has are null.
+    """
+    listings, passengers = (
+        transform_table(load_table(spark, data_dir, name)).withColumn("table_name", F.lit(name))
+        for name in ("listings", "passengers"))
+    both = listings.unionByName(passengers, allowMissingColumns=True)
+    fields = [field.split() for field in TRANSFORMED_COLUMNS.split(",")]
+    return both.select(*[F.col(name).cast(kind).alias(name) for name, kind in fields])
 
 
 # Reference SQL (DuckDB, tables as views by name) for the jobs above -----------------------------

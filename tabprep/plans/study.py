@@ -6,6 +6,7 @@ they hold rows out, share one seeded split, so their results line up with the co
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -83,6 +84,41 @@ def polynomial_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return study_log(spark, data_dir).select(*named, TARGET)
 
 
+def regression_assumptions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measures of linearity, normal residuals, constant variance and multicollinearity.
+
+    They come from co-moments of the features, the target and the squared residual.
+    """
+    rows = prepare_rows(study_log(spark, data_dir), FEATURES, TARGET)
+    terms = [e for _, e in polynomial_terms(FEATURES)[1:]]
+    moments = linear.comoments(rows, [*terms, F.col(TARGET)])[()]
+
+    def explained(m: linear.Moments, columns: list[int]) -> float | None:
+        """R2 of least squares on the first of ``columns``, the last being the target."""
+        own = linear.Moments(m.n, m.mean[columns], m.cross[np.ix_(columns, columns)])
+        total = own.cross[-1, -1]
+        return 1 - linear.fit_ols(own).sse(own) / total if total > 0 else None
+
+    last = len(terms)
+    plain = [0, 1, 2, last]
+    fit = linear.fit_ols(linear.Moments(moments.n, moments.mean[plain], moments.cross[np.ix_(plain, plain)]))
+    e = F.col(TARGET) - fit.predict([F.col(c) for c in FEATURES])
+    n, m2, m3, m4 = rows.agg(F.count("*"), *[F.avg(F.pow(e, k)) for k in (2, 3, 4)]).first()
+    squared = linear.comoments(rows, [*[F.col(c) for c in FEATURES], e * e])[()]
+    out = {}
+    for i, c in enumerate(FEATURES):
+        r2 = explained(moments, [j for j in range(3) if j != i] + [i])
+        out[f"vif_{c}"] = 1 / (1 - r2) if r2 is not None and r2 < 1 else None
+    skewness, kurtosis = (m3 / m2 ** 1.5, m4 / m2 ** 2 - 3) if m2 else (None, None)
+    spread, line, curve = explained(squared, [0, 1, 2, 3]), explained(moments, plain), \
+        explained(moments, list(range(last + 1)))
+    out |= {"skewness": skewness, "excess_kurtosis": kurtosis,
+            "jarque_bera": n / 6 * (skewness ** 2 + kurtosis ** 2 / 4) if m2 else None,
+            "breusch_pagan": n * spread if spread is not None else None,
+            "curvature": max(curve - line, 0.0) if line is not None else None}
+    return spark.createDataFrame([(k, _opt(v)) for k, v in out.items()], "measure string, value double")
+
+
 def comparison(spark: SparkSession, data_dir: str) -> ModelComparison:
     return ModelComparison(study_log(spark, data_dir), FEATURES, TARGET, seed=42)
 

@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from tabprep.plans import exams, listings, manifests, passengers, recipes, study, tables
+from tabprep.plans import exams, listings, manifests, passengers, recipes, register, study, tables
 from tabprep.streaming import manifest_stream
 from tests.reference import compare
 
@@ -63,6 +63,11 @@ CASES = {
     "exam_statistics_report": (recipes.exam_statistics_report, recipes.EXAM_STATISTICS_REPORT_SQL),
     "raw_quality_report": (tables.raw_quality_report, tables.RAW_QUALITY_REPORT_SQL),
     "manifest_file_audit": (manifests.manifest_file_audit, manifests.MANIFEST_FILE_AUDIT_SQL),
+    "student_scores": (exams.student_scores, exams.STUDENT_SCORES_SQL),
+    "passenger_features": (passengers.passenger_features, passengers.PASSENGER_FEATURES_SQL),
+    "ticket_companions": (passengers.ticket_companions, passengers.TICKET_COMPANIONS_SQL),
+    "manifest_drift": (register.manifest_drift, register.MANIFEST_DRIFT_SQL),
+    "passenger_register": (register.passenger_register, register.PASSENGER_REGISTER_SQL),
     "manifest_age_fare": (manifests.manifest_age_fare, manifests.MANIFEST_AGE_FARE_SQL),
     "scan_manifests": (manifests.scan_manifests, manifests.SCAN_MANIFESTS_SQL),
     "ingest_manifests": (manifests.ingest_manifests, manifests.INGEST_MANIFESTS_SQL),

@@ -1,7 +1,8 @@
 import pytest
+from pyspark.sql import functions as F
 from pyspark.ml import Pipeline, PipelineModel
 
-from tabprep.operators.encode import auto_encode
+from tabprep.operators.encode import auto_encode, feature_rows
 from tabprep.operators.stages import (
     LabelEncoder, MedianImputer, MinMaxScaler, ModeImputer, OneHotEncoder, RobustScaler,
     StandardScaler, explode_onehot,
@@ -54,13 +55,17 @@ def test_pipeline_save_and_reload(spark, tmp_path):
     assert sorted(model.transform(df).collect()) == sorted(again.transform(df).collect())
 
 
-def test_auto_encode_binary_and_dummies(spark):
-    df = spark.createDataFrame([("yes", "a.b", "k"), ("no", "c d", "k"), ("yes", "e-f", "k")],
+def test_auto_encode_has_one_form_for_any_number_of_levels(spark):
+    df = spark.createDataFrame([("yes", "a.b", "k"), ("no", "c d", "k"), ("yes", None, None)],
                                "flag string, kind string, const string")
-    out = auto_encode(df)
-    assert out.columns == ["flag", "const", "kind_c d", "kind_e-f"]
-    assert [r["flag"] for r in out.collect()] == [1, 0, 1]
-    assert [(r["kind_c d"], r["kind_e-f"]) for r in out.collect()] == [(False, False), (True, False), (False, True)]
+    rows = auto_encode(df.withColumn("n", F.lit(1)).union(df.select("flag", F.lit("e-f"), "const", F.lit(2)))).collect()
+    assert rows[0].asDict() == {"flag": 1, "n": 1, "indicators": []}
+    assert [(r["flag"], r["indicators"]) for r in rows[1:4]] == [(0, ["kind_c d"]), (1, []), (1, ["kind_e-f"])]
+    many = spark.range(100_000).select("id", F.format_string("v%06d", "id").alias("v"))
+    encoded = auto_encode(many)
+    assert encoded.columns == ["id", "indicators"]
+    assert encoded.selectExpr("count_if(indicators = array('v_v' || lpad(id, 6, '0')))").first()[0] == 99_999
+    assert feature_rows(many, "id").count() == 99_999
 
 
 def test_label_encoder_large_vocabulary_uses_code_table(spark, monkeypatch, tmp_path):
