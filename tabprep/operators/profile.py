@@ -146,7 +146,7 @@ def profile_table(df: DataFrame) -> DataFrame:
     nums = numeric_columns(df)
     stats = column_stats(df, df.columns if df.columns else [])
     qs = exact_quantiles(df, nums, QUARTILES)
-    total = df.count()
+    total = stats[df.columns[0]]["n"] + stats[df.columns[0]]["nulls"] if df.columns else df.count()
     dups = duplicate_rows(df).first()["duplicate_rows"]
     rows = []
     for i, f in enumerate(df.schema.fields):

@@ -13,8 +13,10 @@ import json
 
 from pyspark.ml import Estimator, Model
 from pyspark.ml.param import Param, Params, TypeConverters
-from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
-from pyspark.sql import DataFrame
+from pyspark.ml.util import (
+    DefaultParamsReadable, DefaultParamsReader, DefaultParamsWritable, DefaultParamsWriter,
+)
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabprep.functions.columns import is_floating_type, present
@@ -158,10 +160,9 @@ class RobustScaler(_ColumnsEstimator):
 
 # Encoding -------------------------------------------------------------------------------------
 
-# Most levels kept inline in a fitted stage.  Label codes for larger vocabularies are kept as a
-# code table in the shared folder and joined; one-hot encoding refuses them (one indicator per
-# level would not be a usable feature).
-MAX_LEVELS = 10_000
+# Most levels kept inline in a fitted stage.  The codes of larger vocabularies are a table that is
+# saved with the stage and joined; the result is the same.
+MAX_LEVELS = 1000
 
 
 def sorted_levels(df: DataFrame, column: str, limit: int | None = None) -> list | None:
@@ -198,6 +199,29 @@ def code_table(df: DataFrame, column: str) -> tuple[str, int]:
     return path, df.sparkSession.read.parquet(path).count()
 
 
+class _CodesWriter(DefaultParamsWriter):
+    """Saves the code tables of large vocabularies in the stage's own folder."""
+
+    def saveImpl(self, path: str) -> None:
+        super().saveImpl(path)
+        spark = SparkSession.active()
+        for c, v in self.instance.values().items():
+            if isinstance(v, dict):
+                spark.read.parquet(v["table"]).write.parquet(_codes_folder(path, self.instance, c))
+
+
+class _CodesReader(DefaultParamsReader):
+    def load(self, path: str):
+        model = super().load(path)
+        values = {c: v | {"table": _codes_folder(path, model, c)} if isinstance(v, dict) else v
+                  for c, v in model.values().items()}
+        return model._set(fitted=json.dumps(values))
+
+
+def _codes_folder(path: str, model: _Fitted, column: str) -> str:
+    return f"{path}/codes-{model.getInputCols().index(column)}"
+
+
 class LabelEncoderModel(_Fitted):
     """Replaces each value by its position among the fitted sorted levels (long).
 
@@ -205,6 +229,13 @@ class LabelEncoderModel(_Fitted):
     table joined on the value (broadcast when it is proven small, else a shuffle join).
     """
 
+    def write(self):
+        return _CodesWriter(self)
+
+    @classmethod
+    def read(cls):
+        return _CodesReader(cls)
+
     def _transform(self, df):
         fitted = self.values()
         inline = {c: level_lookup(v, c) for c, v in fitted.items()
@@ -224,57 +255,59 @@ class LabelEncoderModel(_Fitted):
         return out
 
 
+def _fit_codes(df: DataFrame, columns: list[str]) -> dict:
+    """Per column its sorted levels, or where the table of their codes is and how many it has."""
+    fitted = {}
+    for c in columns:
+        levels = sorted_levels(df, c)
+        if levels is None:
+            path, size = code_table(df, c)
+            fitted[c] = {"table": path, "size": size}
+        else:
+            fitted[c] = levels
+    return fitted
+
+
 class LabelEncoder(_ColumnsEstimator):
     """Codes 0..k-1 in sorted order of the raw values (case and white space count)."""
 
     def _fit(self, df):
-        cols = self.getInputCols()
-        fitted = {}
-        for c in cols:
-            levels = sorted_levels(df, c)
-            if levels is None:
-                path, size = code_table(df, c)
-                fitted[c] = {"table": path, "size": size}
-            else:
-                fitted[c] = levels
-        return LabelEncoderModel(inputCols=cols, fitted=fitted)
+        return LabelEncoderModel(inputCols=self.getInputCols(), fitted=_fit_codes(df, self.getInputCols()))
 
 
-class OneHotModel(_Fitted):
-    """Appends ``<column>_onehot``: an array of 0/1 indicators, one per fitted level.
+class OneHotModel(LabelEncoderModel):
+    """Appends ``<column>_onehot``: (size, index) of one indicator per fitted level.
 
-    Unseen values and null give all zeros.  ``levels()`` names the positions.
+    The indicator at ``index`` is 1 and all others are 0; for unseen values and null, index is null
+    and all are 0.  This form is as small for a million levels as for three.
     """
 
     def levels(self) -> dict:
-        return self.values()
+        """The levels in order, per column with at most MAX_LEVELS of them."""
+        return {c: v for c, v in self.values().items() if isinstance(v, list)}
 
     def _transform(self, df):
         fitted = self.values()
-        out = df
-        for c in self.getInputCols():
-            flags = [F.when(F.col(c) == F.lit(v), 1).otherwise(0) for v in fitted[c]]
-            out = out.withColumn(f"{c}_onehot", F.array(*flags) if flags else F.array().cast("array<int>"))
-        return out
+        columns = self.getInputCols()
+        names = {c: f"{c}_onehot" for c in columns}
+        copies = df.withColumns({names[c]: F.col(c) for c in columns})
+        coded = LabelEncoderModel(inputCols=list(names.values()),
+                                  fitted={names[c]: fitted[c] for c in columns}).transform(copies)
+        size = {c: len(fitted[c]) if isinstance(fitted[c], list) else fitted[c]["size"] for c in columns}
+        return coded.withColumns({names[c]: F.struct(F.lit(size[c]).cast("long").alias("size"),
+                                                     F.col(names[c]).alias("index")) for c in columns})
 
 
 class OneHotEncoder(_ColumnsEstimator):
     """One indicator per distinct fitted value, in sorted order; unseen values are all zero."""
 
     def _fit(self, df):
-        cols = self.getInputCols()
-        fitted = {}
-        for c in cols:
-            levels = sorted_levels(df, c)
-            if levels is None:
-                raise ValueError(f"column {c!r} has over {MAX_LEVELS} distinct values to one-hot encode")
-            fitted[c] = levels
-        return OneHotModel(inputCols=cols, fitted=fitted)
+        return OneHotModel(inputCols=self.getInputCols(), fitted=_fit_codes(df, self.getInputCols()))
 
 
 def explode_onehot(df: DataFrame, column: str, levels: list, keep: list[str]) -> DataFrame:
     """One row per input row and level: ``keep`` columns, level and indicator."""
-    pairs = F.arrays_zip(F.array(*[F.lit(v) for v in levels]).alias("level"),
-                         F.col(f"{column}_onehot").alias("indicator"))
-    return (df.select(*keep, F.explode(pairs).alias("_p"))
-            .select(*keep, F.col("_p.level").alias("level"), F.col("_p.indicator").cast("int").alias("indicator")))
+    return (df.select(*keep, F.col(f"{column}_onehot.index").alias("_index"),
+                      F.posexplode(F.array(*[F.lit(v) for v in levels])).alias("_at", "level"))
+            .select(*keep, "level", F.coalesce(F.col("_index") == F.col("_at"), F.lit(False)).cast("int")
+                    .alias("indicator")))

@@ -148,6 +148,9 @@ def test_read_csv_with_null_tokens(spark, tmp_path):
                            T.StructField("name", T.StringType())])
     rows = read_csv(spark, str(path), schema, null_tokens=["NA", "NaN", "null", ""]).orderBy("id").collect()
     assert [tuple(r) for r in rows] == [(1, 22.5, "Doe, J"), (2, None, None), (3, None, None), (4, None, None)]
+    inferred = read_csv(spark, str(path), null_tokens=["NA", "NaN", "null", ""])
+    assert [kind for _, kind in inferred.dtypes] == ["bigint", "double", "string"]
+    assert sorted(inferred.collect()) == sorted(rows)
 
 
 def test_streams_lose_no_late_line_and_count_in_utc(spark, tmp_path):

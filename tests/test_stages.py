@@ -68,14 +68,15 @@ def test_auto_encode_has_one_form_for_any_number_of_levels(spark):
     assert feature_rows(many, "id").count() == 99_999
 
 
-def test_label_encoder_large_vocabulary_uses_code_table(spark, monkeypatch, tmp_path):
-    from tabprep.operators import stages
-    monkeypatch.setattr(stages, "MAX_LEVELS", 3)
-    df = spark.createDataFrame([("d",), ("b",), (None,), ("a",), ("c",), ("b",), ("e",)], "v string")
-    model = LabelEncoder(inputCols=["v"]).fit(df)
-    assert [r["v"] for r in model.transform(df).collect()] == [3, 1, None, 0, 2, 1, 4]
-    path = str(tmp_path / "enc")
-    model.write().overwrite().save(path)
-    again = stages.LabelEncoderModel.load(path)
-    unseen = spark.createDataFrame([("zz",), ("e",)], "v string")
-    assert [r["v"] for r in again.transform(unseen).collect()] == [None, 4]
+def test_large_vocabularies_are_saved_with_the_stage(spark, tmp_path):
+    df = spark.range(100_000).select(F.format_string("v%06d", "id").alias("v"), "id")
+    for encoder in (LabelEncoder, OneHotEncoder):
+        model = encoder(inputCols=["v"]).fit(df)
+        path = str(tmp_path / encoder.__name__)
+        model.write().overwrite().save(path)
+        again = type(model).load(path)
+        assert again.values()["v"]["table"].startswith(path)
+        code = "v" if encoder is LabelEncoder else "v_onehot.index"
+        assert again.transform(df).where(F.col(code) != F.col("id")).count() == 0
+        unseen = spark.createDataFrame([("zz",), (None,), ("v000007",)], "v string")
+        assert sorted(again.transform(unseen).select(code).collect(), key=str) == [(7,), (None,), (None,)]
