@@ -73,7 +73,7 @@ def exact_duplicates(docs: DataFrame, fan_in: int = FAN_IN) -> DataFrame:
 
 def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """``docs`` with one document of each set of equal texts."""
-    return keep_documents(docs, exact_duplicates(docs).where("kept"))
+    return keep_documents(docs, exact_duplicates(docs))
 
 
 def document_copies(spark: SparkSession, folder: str) -> DataFrame:

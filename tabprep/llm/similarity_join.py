@@ -235,7 +235,7 @@ def similar_documents(docs: DataFrame, similarity: float = SIMILARITY, recall: f
 
 def drop_similar_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """``docs`` with one document of each group of similar ones."""
-    return keep_documents(docs, similar_documents(docs).where("kept"))
+    return keep_documents(docs, similar_documents(docs))
 
 
 def document_similarities(spark: SparkSession, folder: str) -> DataFrame:

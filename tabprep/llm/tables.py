@@ -10,6 +10,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabprep.session import fresh_path
+
 # Text handed to one call of a Python-side encoder or parser, so memory follows bytes, not rows.
 SLICE_BYTES = 4 << 20
 
@@ -18,17 +20,29 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
-def keep_documents(docs: DataFrame, kept: DataFrame) -> DataFrame:
-    """The rows of ``docs`` named in ``kept`` by (doc_id, text_hash), each once.
+def keep_documents(docs: DataFrame, decisions: DataFrame) -> DataFrame:
+    """The rows of ``docs`` that ``decisions`` keeps, each document once.
 
-    ``text_hash`` is ``xxhash64(text)``; a document listed twice with the same number and text
-    comes back as one row.  Null numbers match null numbers.
+    ``decisions`` has doc_id, text_hash (``xxhash64(text)``) and kept for every row.  Of a document
+    listed several times with the same number and text one row comes back.  Null numbers match null
+    numbers.  Only documents to drop or listed again are written down and looked up, so the texts
+    of the others stay where they are unless those lists are large.
     """
-    marked = docs.withColumn("__text_hash", F.xxhash64("text"))
-    right = kept.select(F.col("doc_id").alias("__id"), F.col("text_hash").alias("__hash"))
-    same = marked["doc_id"].eqNullSafe(right["__id"]) & (marked["__text_hash"] == right["__hash"])
-    return (marked.join(right, same, "left_semi")
-            .dropDuplicates(["doc_id", "__text_hash"]).drop("__text_hash"))
+    spark = docs.sparkSession
+    path = fresh_path(spark, "decisions")
+    (decisions.groupBy("doc_id", "text_hash").agg(F.count("*").alias("rows"), F.bool_or("kept").alias("kept"))
+     .where("NOT kept OR rows > 1").drop("rows").write.parquet(path))
+    special = spark.read.parquet(path).withColumnsRenamed({"doc_id": "__id", "text_hash": "__hash"})
+
+    def same(listed: DataFrame):
+        return docs["doc_id"].eqNullSafe(listed["__id"]) & (F.xxhash64(docs["text"]) == listed["__hash"])
+
+    out = docs.join(special, same(special), "left_anti")
+    again = special.where("kept")
+    if not again.isEmpty():
+        repeated = docs.join(again, same(again), "left_semi").withColumn("__hash", F.xxhash64("text"))
+        out = out.unionByName(repeated.dropDuplicates(["doc_id", "__hash"]).drop("__hash"))
+    return out
 
 
 def byte_slices(batches: Iterable[pa.RecordBatch], column: str,
