@@ -18,6 +18,7 @@ import re
 from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -63,7 +64,7 @@ class Node:
     def __init__(self, tag: str, label: str = "", aside: bool = False):
         self.tag, self.label, self.aside = tag, label or tag, aside
         self.items: list[Node | str] = []
-        self.slot: dict | None = None  # the wrapper's node that this one is aligned with
+        self.slot: dict | None = None  # its node in the page's skeleton
 
 
 def parse(page: str) -> Node:
@@ -185,18 +186,21 @@ def _absorb(wrapper: dict, tree: dict, pages: int | None = None) -> None:
         # Frequent items in bounded space: what the next counter has is taken off all.
         less = sorted(texts.values(), reverse=True)[COUNTERS]
         wrapper["t"] = {t: c - less for t, c in texts.items() if c > less}
-    pairs = align(wrapper["c"], tree["c"])
-    for i, j in pairs:
-        _absorb(wrapper["c"][i], tree["c"][j], pages)
-    fresh, place = {j for _, j in pairs}, 0
-    for j, child in enumerate(tree["c"]):
-        if j in fresh:
-            place = wrapper["c"].index(wrapper["c"][next(i for i, k in pairs if k == j)], place) + 1 \
-                if not place else place + 1
-        else:
-            wrapper["c"].insert(min(place, len(wrapper["c"])), child)
-            place += 1
-            pairs = [(i + (i >= place - 1), k) for i, k in pairs]
+    tree["into"] = wrapper  # for elements whose slot this tree was
+    old, new, merged, i, j = wrapper["c"], tree["c"], [], 0, 0
+    for a, b in align(old, new):
+        merged += [*old[i:a], *new[j:b], old[a]]
+        _absorb(old[a], new[b], pages)
+        i, j = a + 1, b + 1
+    wrapper["c"] = [*merged, *old[i:], *new[j:]]
+
+
+def _slot(node: Node, slots: dict[int, dict]) -> dict | None:
+    """The wrapper's node that an element is aligned with."""
+    own = node.slot
+    while own and "into" in own:
+        own = own["into"]
+    return slots.get(id(own))
 
 
 def content_path(wrapper: dict) -> list[int]:
@@ -235,7 +239,7 @@ def extract(page: str, wrapper: dict | None) -> str:
         target = wrapper
         for k in content_path(wrapper):
             target = target["c"][k]
-    top = _find(root, lambda x: x.slot is not None and slots.get(id(x.slot)) is target) if target else None
+    top = _find(root, lambda x: _slot(x, slots) is target) if target else None
     named = _find(root, lambda x: x.tag == "article" and not x.aside) or \
         _find(root, lambda x: x.tag == "main" and not x.aside)
     if top is None or named is not None and _find(named, lambda x: x is top) is None:
@@ -275,7 +279,7 @@ def _blocks(top: Node, slots: dict[int, dict], blocks: list[str], fixed: list[bo
         block = node.tag not in INLINE and node.tag != "br"
         if at == 0 and block:
             end()
-            slot = slots.get(id(node.slot)) if node.slot else None
+            slot = _slot(node, slots)
             own = clean(" ".join(x for x in node.items if isinstance(x, str))) if slot else ""
             template[0] = bool(own) and own in _template(slot) and node.tag not in ("p", "h1", "article")
         while at < len(node.items):
@@ -298,9 +302,10 @@ def page_host(url: str = "url"):
     return F.lower(host)
 
 
-def _merge_wrappers(rows: Iterable[tuple[str, int, dict]]) -> dict[tuple[str, int], dict]:
+def _merge_wrappers(trees: Iterable[tuple[str, int, dict]]) -> dict[tuple[str, int], dict]:
+    """One tree per host and run."""
     out: dict[tuple[str, int], dict] = {}
-    for host, run, tree in rows:
+    for host, run, tree in trees:
         if (host, run) in out:
             _absorb(out[host, run], tree)
         else:
@@ -324,17 +329,10 @@ def induce_wrappers(pages: DataFrame) -> DataFrame:
     are merged up a tree, so that no task sees all partitions of a large host.
     """
     def learn(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from pyspark import TaskContext
-
-        run, found = TaskContext.get().partitionId(), {}
-        for part in byte_slices(batches, "html"):
-            for host, page in zip(part["host"].to_pylist(), part["html"].to_pylist(), strict=True):
-                for key, tree in _merge_wrappers([(host, run, skeleton(parse(page or "")))]).items():
-                    if key in found:
-                        _absorb(found[key], tree)
-                    else:
-                        found[key] = tree
-        yield _wrapper_batch(found)
+        run = TaskContext.get().partitionId()
+        yield _wrapper_batch(_merge_wrappers(
+            (host, run, skeleton(parse(page or ""))) for part in byte_slices(batches, "html")
+            for host, page in zip(part["host"].to_pylist(), part["html"].to_pylist(), strict=True)))
 
     def merge(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield _wrapper_batch(_merge_wrappers(
