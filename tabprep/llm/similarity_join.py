@@ -30,9 +30,10 @@ from tabprep.session import stored
 WORDS = 5
 SIMILARITY = 0.8
 RECALL = 0.999
-# Steps of a path, and the size up to which a bucket is compared in one piece.
+# Steps of a path, the size from which a bucket is split, and texts compared in one piece.
 STEPS = 4
-BUCKET = 1000
+BUCKET = 4000
+PIECE = 1000
 MIX = np.random.default_rng(41).integers(1, 2**63, 64 * STEPS + WORDS + 2, np.uint64) | np.uint64(1)
 
 
@@ -66,7 +67,7 @@ def shingle_sets(words: pa.ListArray) -> list[np.ndarray]:
 
 def _signatures(batches: Iterable[pa.RecordBatch], runs: int) -> Iterator[pa.RecordBatch]:
     """Size, digest and paths of each text's set."""
-    for part in byte_slices(batches, "words", 1 << 20):
+    for part in byte_slices(batches, "words", 1 << 19):
         sets = shingle_sets(part.column("words"))
         full = [s for s in sets if len(s)]
         sizes = np.array([len(s) for s in sets])
@@ -142,7 +143,7 @@ def compare_bucket(rows: pa.Table, similarity: float) -> pa.Table:
 
 
 def _sets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for part in byte_slices(batches, "words", 1 << 20):
+    for part in byte_slices(batches, "words", 1 << 19):
         sets = pa.array([s.view(np.int64) for s in shingle_sets(part.column("words"))], pa.list_(pa.int64()))
         yield pa.RecordBatch.from_arrays([*part.columns[1:], sets], [*part.schema.names[1:], "shingles"])
 
@@ -178,7 +179,7 @@ def _meetings(nodes: DataFrame, runs: int) -> DataFrame:
 
 
 def similar_documents(docs: DataFrame, similarity: float = SIMILARITY, recall: float = RECALL,
-                      bucket: int = BUCKET) -> DataFrame:
+                      bucket: int = BUCKET, piece: int = PIECE) -> DataFrame:
     """One row per document with its group of similar documents.
 
     Words are lower case, between white space; a text of fewer than five words is one shingle, and
@@ -186,7 +187,8 @@ def similar_documents(docs: DataFrame, similarity: float = SIMILARITY, recall: f
     similarity of at least ``similarity``, equal ones included.  Linked documents form a group;
     class_id is its smallest doc_id (null numbers last), whose row is kept.  Rows that repeat a
     number and text are documents of their own, of which one is kept.  Every pair that is reported
-    is compared exactly; a pair at the threshold is found with probability ``recall``.
+    is compared exactly.  A pair at the threshold is found with probability ``recall`` or more, and a
+    little less where over ``bucket`` texts follow the same two steps.
     Columns: doc_id, class_id, n_links, kept, text_hash.
     """
     runs = runs_needed(similarity, recall)
@@ -207,8 +209,8 @@ def similar_documents(docs: DataFrame, similarity: float = SIMILARITY, recall: f
               "meetings array<struct<bucket: long, run: int, members: long>>, shingles array<long>"
     sets = (words.join(right, same).select(word_hashes().alias("words"), "node", "copies", "buckets", "meetings")
             .mapInArrow(_sets, columns))
-    # A bucket that stays large is compared slice by slice.
-    slices = F.ceil(F.col("members") / bucket).cast("int")
+    # A bucket larger than a piece is compared slice by slice.
+    slices = F.ceil(F.col("members") / piece).cast("int")
     pieces = (sets.select("node", "copies", "buckets", "shingles", F.inline("meetings"))
               .withColumn("slice", F.pmod(F.xxhash64("node"), slices).cast("int"))
               .withColumn("with", F.explode(F.sequence(F.lit(0), slices - 1)))

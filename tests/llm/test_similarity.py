@@ -63,7 +63,7 @@ def made_rows():
 def test_equals_brute_force(spark, bucket):
     rows = made_rows()
     docs = spark.createDataFrame(rows, "doc_id long, text string").selectExpr("*", "'x' AS node", "1 AS run").repartition(4)
-    out = similarity_join.similar_documents(docs, recall=0.999999, bucket=bucket).collect()
+    out = similarity_join.similar_documents(docs, recall=0.999999, bucket=bucket, piece=60).collect()
     expected = brute_force(rows)
     assert len(out) == len(rows)
     wrong = [r for r in out if (r.class_id, r.n_links) != expected[r.doc_id]]
