@@ -12,6 +12,7 @@ from __future__ import annotations
 import json
 import os
 import re
+from array import array
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
@@ -29,7 +30,7 @@ SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)
 # No word of that pattern has white space after another character: a token must end here.
 EDGE = re.compile(rb"(?<=[!-~])[ \n]")
 CHUNK_BYTES = 2048
-CACHE_BYTES = 64 << 20
+CACHE_BYTES = 32 << 20
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -96,11 +97,11 @@ class Codec:
                     j, end = j - 1, end - self.sizes[ids[j - 1]]
                 if (at, end) == (first.start(), last):
                     edges = (at, i), (end, j)
-            found = (ids, edges)
+            found = (array("i", ids), edges)
             if self.cached > self.cache_bytes:
                 self.cache, self.cached = {}, 0
             self.cache[data] = found
-            self.cached += len(data) + 12 * len(ids)
+            self.cached += len(data) + 4 * len(ids) + 500
         return found
 
     def encode(self, text: str) -> list[int]:
@@ -108,7 +109,7 @@ class Codec:
         data = text.encode("utf-8")
         cuts = self.cuts(data)
         if not cuts:
-            return self._chunk(data)[0] if data else []
+            return self._chunk(data)[0].tolist() if data else []
         out: list[int] = []
         done = 0  # bytes whose tokens are certain
         for start, end in zip([0, *cuts], [*cuts, len(data)], strict=True):

@@ -118,7 +118,7 @@ class CrossParser:
         return out
 
 
-@lru_cache(maxsize=2)
+@lru_cache(maxsize=1)
 def _parser(references: tuple[tuple[str, bytes], ...]) -> CrossParser:
     return CrossParser(dict(references))
 
@@ -168,7 +168,7 @@ def identify_languages(docs: DataFrame, references: dict[str, bytes],
     model = tuple(sorted(references.items()))
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in byte_slices(batches, "__letters"):
+        for part in byte_slices(batches, "__letters", 1 << 20):
             texts = [t.encode() for t in part.column("__letters").to_pylist()]
             languages, scores = [UNDETERMINED] * len(texts), np.zeros(len(texts))
             if model:
