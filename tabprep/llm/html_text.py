@@ -7,7 +7,8 @@ nodes whose text varies are slots, and the container that holds most of the vary
 the article stands.  Each page is then aligned with its wrapper and read at that place.
 
 Menus, adverts, comments and the like also vary from page to page.  They are told from the article
-by what their tags, roles and class names say.
+by their tags and by roles and class names that are one of a few words.  Such a word within a longer
+name or an id only helps to choose the container: inside it, a section on search is article text.
 """
 
 from __future__ import annotations
@@ -27,7 +28,7 @@ from tabprep.llm.tables import byte_slices, table
 from tabprep.session import fresh_path
 
 TOKEN = re.compile(r"<!--.*?(?:-->|$)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)/?>", re.S)
-ATTRIBUTE = re.compile(r"""(?i)\b(class|id|role|hidden|style)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""")
+ATTRIBUTE = re.compile(r"""([^\s/>=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]*)))?""")
 RAW = {"script", "style", "noscript", "template", "textarea", "title", "iframe", "svg", "math", "object"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source",
         "track", "wbr"}
@@ -38,7 +39,7 @@ CONTAINERS = {"html", "body", "div", "section", "article", "main", "table", "tbo
 # An opening tag ends an open element of these kinds.
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
         "th": {"td", "th"}, "option": {"option"}}
-# Elements that never hold article text, and words in class, id or role that say the same.
+# Elements that never hold article text, and classes and roles that say the same.
 ASIDE_TAGS = {"head", "nav", "aside", "footer", "form", "button", "select", "dialog", "menu", *RAW}
 ASIDE_WORDS = {"ad", "ads", "adv", "advert", "adverts", "advertisement", "advertising", "alert", "banner",
                "breadcrumb", "breadcrumbs", "comment", "comments", "complementary", "consent", "contentinfo",
@@ -59,10 +60,11 @@ DEEPEST = 200
 class Node:
     """An element with its children and texts in page order."""
 
-    __slots__ = ("tag", "label", "aside", "items", "slot")
+    __slots__ = ("tag", "label", "aside", "unlikely", "items", "slot")
 
-    def __init__(self, tag: str, label: str = "", aside: bool = False):
+    def __init__(self, tag: str, label: str = "", aside: bool = False, unlikely: bool = False):
         self.tag, self.label, self.aside = tag, label or tag, aside
+        self.unlikely = aside or unlikely  # not where to look for the article
         self.items: list[Node | str] = []
         self.slot: dict | None = None  # its node in the page's skeleton
 
@@ -114,13 +116,19 @@ def parse(page: str) -> Node:
 def _element(tag: str, attributes: str) -> Node:
     if not attributes:
         return Node(tag, tag, tag in ASIDE_TAGS)
-    found = {m[1].lower(): m[2] or m[3] or m[4] or "" for m in ATTRIBUTE.finditer(attributes)}
-    words = re.findall(r"[a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", " ".join(
-        found.get(k, "") for k in ("class", "id", "role"))).lower())
-    hidden = "hidden" in found or re.search(r"display\s*:\s*none", found.get("style", ""), re.I)
-    aside = tag in ASIDE_TAGS or bool(hidden) or \
-        tag not in ("html", "body", "article", "main") and not ASIDE_WORDS.isdisjoint(words)
-    return Node(tag, f"{tag}.{found['class'].split()[0]}" if found.get("class", "").split() else tag, aside)
+    found: dict[str, str] = {}
+    for m in ATTRIBUTE.finditer(attributes):
+        found.setdefault(m[1].lower(), m[2] or m[3] or m[4] or "")
+    classes = found.get("class", "").split()
+    aside = tag in ASIDE_TAGS or "hidden" in found or \
+        bool(re.search(r"display\s*:\s*none", found.get("style", ""), re.I))
+    unlikely = False
+    if tag not in ("html", "body", "article", "main"):
+        names = [*classes, *found.get("role", "").split()]
+        aside = aside or not ASIDE_WORDS.isdisjoint(x.lower() for x in names)
+        words = re.findall(r"[a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", " ".join([*names, found.get("id", "")])).lower())
+        unlikely = not ASIDE_WORDS.isdisjoint(words)
+    return Node(tag, f"{tag}.{classes[0]}" if classes else tag, aside, unlikely)
 
 
 def clean(text: str) -> str:
@@ -133,7 +141,7 @@ def skeleton(node: Node) -> dict:
     c: children; t: texts with the pages that have them; n: pages; w: characters of text below.
     """
     own = clean(" ".join(x for x in node.items if isinstance(x, str)))
-    out = {"l": node.label, "a": node.aside, "n": 1, "w": len(own), "t": {own: 1} if 0 < len(own) < 300 else {},
+    out = {"l": node.label, "a": node.unlikely, "n": 1, "w": len(own), "t": {own: 1} if 0 < len(own) < 300 else {},
            "c": []}
     for child in node.items:
         if isinstance(child, Node) and child.tag not in ("head", *RAW, *VOID):

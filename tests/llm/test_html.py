@@ -31,6 +31,17 @@ def test_articles_among_everything_else(spark):
         assert out[i][0].startswith("Title ") and out[i][1:] == blocks, i
 
 
+def test_article_text_whatever_its_attributes_mention(spark):
+    kept = ['<h2 id="related-work">a</h2>', '<section id="search-algorithms"><p>b</p></section>',
+            '<p>c <a href="/hidden-gems">d</a></p>', '<p title="the hidden truth">e</p>', '<p aria-hidden="false">f</p>',
+            '<div class="reply-rates social-history">g</div>', "<p data-x='role=menu' title=class=ad>h</p>"]
+    left_out = ['<p hidden>no</p>', '<p HIDDEN="">no</p>', '<div class="big Advert">no</div>', '<p role=search>no</p>',
+                '<p style="color: red; display: none">no</p>']
+    pages = spark.createDataFrame([(1, "http://a", f"<nav>no</nav><article>{''.join(kept + left_out)}</article>")],
+                                  "page_id long, url string, html string")
+    assert html_text.extract_main_text(pages).first().text.split("\n\n") == ["a", "b", "c d", "e", "f", "g", "h"]
+
+
 def test_copies_of_one_page_keep_their_article(spark):
     rng = random.Random(9)
     html, blocks = page(rng, "copies")
