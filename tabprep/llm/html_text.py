@@ -2,9 +2,10 @@
 
 Pages of one host are filled into the same template.  Their DOM trees are aligned by simple tree
 matching, which finds the largest set of node pairs that keeps parents and order.  The aligned
-trees make up the host's wrapper.  Text that most pages share at a node belongs to the template;
-nodes whose text varies are slots, and the container that holds most of the varying text is where
-the article stands.  Each page is then aligned with its wrapper and read at that place.
+trees make up the host's wrapper.  Each page is then aligned with its wrapper, and the pages that have
+a text at a node are counted.  Text that most pages share there belongs to the template, whatever its
+length or element; the container that holds most of the varying text is where the article stands, and
+each page is read at that place without its template.
 
 Menus, adverts, comments and the like also vary from page to page.  They are told from the article
 by their tags and by roles and class names that are one of a few words.  Such a word within a longer
@@ -16,7 +17,9 @@ from __future__ import annotations
 import html
 import json
 import re
+from collections import Counter
 from collections.abc import Iterable, Iterator
+from hashlib import blake2b
 
 import pyarrow as pa
 from pyspark import TaskContext
@@ -47,8 +50,8 @@ ASIDE_WORDS = {"ad", "ads", "adv", "advert", "adverts", "advertisement", "advert
                "navigation", "newsletter", "notice", "notification", "pagination", "popup", "promo",
                "promotion", "reactions", "related", "replies", "reply", "search", "share", "sharing", "sidebar", "signup",
                "skip", "social", "sponsor", "sponsored", "subscribe", "subscription", "toolbar", "widget"}
-# Counters of frequent texts per node; a text on more than one in COUNTERS + 1 pages is never missed.
-COUNTERS = 12
+# A text is template if this share of the pages with text at its node have it there.  Nodes with text on
+# fewer pages prove less: there it has to stand on every page of the host, and on two at least.
 TEMPLATE_SHARE = 0.5
 LEAST_PAGES = 5
 CONTENT_SHARE = 0.6
@@ -135,23 +138,23 @@ def clean(text: str) -> str:
     return " ".join(html.unescape(text).split())
 
 
+def digest(text: str) -> int:
+    return int.from_bytes(blake2b(text.encode("utf-8", "surrogatepass"), digest_size=8).digest(), "big", signed=True)
+
+
 def skeleton(node: Node) -> dict:
     """A tree for alignment: neighbouring children of the same kind count as one repeated child.
 
-    c: children; t: texts with the pages that have them; n: pages; w: characters of text below.
+    l: label; a: unlikely to hold the article; c: children.
     """
-    own = clean(" ".join(x for x in node.items if isinstance(x, str)))
-    out = {"l": node.label, "a": node.unlikely, "n": 1, "w": len(own), "t": {own: 1} if 0 < len(own) < 300 else {},
-           "c": []}
+    out = node.slot = {"l": node.label, "a": node.unlikely, "c": []}
     for child in node.items:
         if isinstance(child, Node) and child.tag not in ("head", *RAW, *VOID):
             tree = skeleton(child)
             if out["c"] and out["c"][-1]["l"] == tree["l"]:
-                _absorb(out["c"][-1], tree, 0)
+                _absorb(out["c"][-1], tree)
             else:
                 out["c"].append(tree)
-            out["w"] += tree["w"]
-            child.slot = out["c"][-1]
     return out
 
 
@@ -183,22 +186,13 @@ def _matched(a: dict, b: dict) -> int:
     return 1 + sum(_matched(a["c"][i], b["c"][j]) for i, j in align(a["c"], b["c"]))
 
 
-def _absorb(wrapper: dict, tree: dict, pages: int | None = None) -> None:
-    """Add an aligned tree to a wrapper; ``pages`` 0 for another child of the same page."""
-    wrapper["n"] += tree["n"] if pages is None else pages
-    wrapper["w"] += tree["w"]
-    texts = wrapper["t"]
-    for text, count in tree["t"].items():
-        texts[text] = texts.get(text, 0) + count
-    if len(texts) > COUNTERS:
-        # Frequent items in bounded space: what the next counter has is taken off all.
-        less = sorted(texts.values(), reverse=True)[COUNTERS]
-        wrapper["t"] = {t: c - less for t, c in texts.items() if c > less}
+def _absorb(wrapper: dict, tree: dict) -> None:
+    """Add an aligned tree to a wrapper."""
     tree["into"] = wrapper  # for elements whose slot this tree was
     old, new, merged, i, j = wrapper["c"], tree["c"], [], 0, 0
     for a, b in align(old, new):
         merged += [*old[i:a], *new[j:b], old[a]]
-        _absorb(old[a], new[b], pages)
+        _absorb(old[a], new[b])
         i, j = a + 1, b + 1
     wrapper["c"] = [*merged, *old[i:], *new[j:]]
 
@@ -211,22 +205,50 @@ def _slot(node: Node, slots: dict[int, dict]) -> dict | None:
     return slots.get(id(own))
 
 
-def content_path(wrapper: dict) -> list[int]:
-    """The way from the root to the container that holds most of the varying text."""
-    path, node = [], wrapper
-    while True:
-        varying = [0 if c["a"] else c["w"] - sum(len(t) * k for t, k in _template(c).items()) for c in node["c"]]
-        k = max(range(len(varying)), key=varying.__getitem__, default=None)
-        if k is None or node["c"][k]["l"].split(".")[0] not in CONTAINERS or \
-                varying[k] < CONTENT_SHARE * sum(varying):
-            return path
-        path.append(k)
-        node = node["c"][k]
+class Wrapper:
+    """The aligned tree of a host's pages, its nodes numbered in page order as i.
+
+    ``texts`` has (node, digest, characters on all pages) of template texts, and of each node's whole
+    text with None as digest.
+    """
 
+    def __init__(self, tree: dict, texts: Iterable[tuple[int, int | None, int]] = ()):
+        self.tree = tree
+        stack, number = [tree], 0
+        while stack:
+            node = stack.pop()
+            node["i"], number = number, number + 1
+            stack += reversed(node["c"])
+        self.template: dict[int, set[int]] = {}
+        whole: Counter[int] = Counter()
+        varying: Counter[int] = Counter()
+        for node, text, size in texts:
+            if text is None:
+                whole[node] += size
+                varying[node] += size
+            else:
+                self.template.setdefault(node, set()).add(text)
+                varying[node] -= size
+        # Where nothing varies, pages are copies of each other.
+        self.content = self._content(varying if _weigh(tree, varying) else whole)
+
+    def _content(self, sizes: Counter[int]) -> dict:
+        """The container that holds most of the text."""
+        _weigh(self.tree, sizes)
+        node = self.tree
+        while node["c"]:
+            best = max(node["c"], key=lambda c: c["w"])
+            if best["l"].split(".")[0] not in CONTAINERS or best["w"] < CONTENT_SHARE * sum(c["w"] for c in node["c"]):
+                break
+            node = best
+        return node
 
-def _template(node: dict) -> dict[str, int]:
-    """Texts that most pages of the host have at this node."""
-    return {t: k for t, k in node["t"].items() if node["n"] >= LEAST_PAGES and k >= TEMPLATE_SHARE * node["n"]}
+
+def _weigh(node: dict, sizes: Counter[int]) -> int:
+    """Notes as w how much text is at and below each node, without unlikely places."""
+    below = sum(_weigh(c, sizes) for c in node["c"])
+    node["w"] = 0 if node["a"] else sizes[node["i"]] + below
+    return node["w"]
 
 
 def _place(tree: dict, wrapper: dict, slots: dict[int, dict]) -> None:
@@ -236,27 +258,39 @@ def _place(tree: dict, wrapper: dict, slots: dict[int, dict]) -> None:
         _place(tree["c"][j], wrapper["c"][i], slots)
 
 
-def extract(page: str, wrapper: dict | None) -> str:
+def shared_texts(page: str, wrapper: Wrapper) -> Iterator[tuple[int, int | None, int]]:
+    """What a page adds to the texts of its wrapper: (node, digest, characters), each once."""
+    root, slots = parse(page), {}
+    _place(skeleton(root), wrapper.tree, slots)
+    sizes: Counter[tuple[int, int | None]] = Counter()
+    for element, text in _blocks(root):
+        if slot := _slot(element, slots):
+            sizes[slot["i"], None] += len(text)
+            sizes[slot["i"], digest(text)] += len(text)
+    if sizes:
+        sizes[0, None] += 0  # the root counts the host's pages
+    return ((node, text, size) for (node, text), size in sizes.items())
+
+
+def extract(page: str, wrapper: Wrapper) -> str:
     """The article of a page: its blocks, joined by empty lines."""
     root = parse(page)
-    tree = skeleton(root)
     slots: dict[int, dict] = {}
-    target = None
-    if wrapper:
-        _place(tree, wrapper, slots)
-        target = wrapper
-        for k in content_path(wrapper):
-            target = target["c"][k]
-    top = _find(root, lambda x: _slot(x, slots) is target) if target else None
+    _place(skeleton(root), wrapper.tree, slots)
+    top = _find(root, lambda x: _slot(x, slots) is wrapper.content)
     named = _find(root, lambda x: x.tag == "article" and not x.aside) or \
         _find(root, lambda x: x.tag == "main" and not x.aside)
     if top is None or named is not None and _find(named, lambda x: x is top) is None:
         top = named or top or root
-    whole, fixed = [], []
-    _blocks(top, slots, whole, fixed)
+    whole, varying = [], []
+    for element, text in _blocks(top):
+        whole.append(text)
+        slot = _slot(element, slots)
+        template = wrapper.template.get(slot["i"]) if slot else None
+        if not template or digest(text) not in template:
+            varying.append(text)
     # A template can't be the whole article: such pages are copies of each other.
-    blocks = [b for b, f in zip(whole, fixed, strict=True) if not f] or whole
-    return "\n\n".join(blocks)
+    return "\n\n".join(varying or whole)
 
 
 def _find(node: Node, test) -> Node | None:
@@ -270,26 +304,19 @@ def _find(node: Node, test) -> Node | None:
     return None
 
 
-def _blocks(top: Node, slots: dict[int, dict], blocks: list[str], fixed: list[bool]) -> None:
-    """Collects the text blocks below ``top``, and whether each is the host's template."""
+def _blocks(top: Node) -> Iterator[tuple[Node, str]]:
+    """The text blocks below ``top``, inline elements included, each with the element it stands in."""
     parts: list[str] = []
-    template = [False]
-
-    def end() -> None:
-        if text := clean("".join(parts)):
-            blocks.append(text)
-            fixed.append(template[0])
-        parts.clear()
-
+    within = [top]
     stack: list[tuple[Node, int]] = [(top, 0)]
     while stack:
         node, at = stack.pop()
-        block = node.tag not in INLINE and node.tag != "br"
-        if at == 0 and block:
-            end()
-            slot = _slot(node, slots)
-            own = clean(" ".join(x for x in node.items if isinstance(x, str))) if slot else ""
-            template[0] = bool(own) and own in _template(slot) and node.tag not in ("p", "h1", "article")
+        block = node is top or node.tag not in INLINE
+        if at == 0 and block and node is not top:
+            if text := clean("".join(parts)):
+                yield within[-1], text
+            parts.clear()
+            within.append(node)
         while at < len(node.items):
             item, at = node.items[at], at + 1
             if isinstance(item, str):
@@ -301,8 +328,10 @@ def _blocks(top: Node, slots: dict[int, dict], blocks: list[str], fixed: list[bo
                 break
         else:
             if block:
-                end()
-                template[0] = False
+                if text := clean("".join(parts)):
+                    yield within[-1], text
+                parts.clear()
+                within.pop()
 
 
 def page_host(url: str = "url"):
@@ -356,6 +385,67 @@ def induce_wrappers(pages: DataFrame) -> DataFrame:
     return wrappers.select("host", "wrapper")
 
 
+def _with_wrappers(pages: DataFrame, path: str) -> DataFrame:
+    """``pages`` with __host and __wrapper.
+
+    Wrappers are read from where they were stored, so that Spark knows their size: few are broadcast,
+    many are shuffled.
+    """
+    wrappers = pages.sparkSession.read.parquet(path).withColumnsRenamed({"host": "__host", "wrapper": "__wrapper"})
+    return pages.join(wrappers, page_host() == F.col("__host"))
+
+
+def _each_page(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[tuple[str, str, Wrapper]]]]:
+    """Slices of the batches, with host, html and wrapper of their pages."""
+    known: dict[str, Wrapper] = {}
+    for part in byte_slices(batches, "html"):
+        found = []
+        for host, page, wrapper in zip(*(part[c].to_pylist() for c in ("__host", "html", "__wrapper")), strict=True):
+            if host not in known:
+                if len(known) > 500:
+                    known = {}
+                known[host] = Wrapper(*json.loads(wrapper))
+            found.append((host, page or "", known[host]))
+        yield part, found
+
+
+def learn_templates(pages: DataFrame) -> str:
+    """Stores each host's wrapper with its template texts (host, wrapper as JSON) and returns the path.
+
+    Every text of every page is counted, by host, node and digest.  What is left for a host is no more
+    than the nodes and texts of a few pages.
+    """
+    spark = pages.sparkSession
+    trees, counted, path = (fresh_path(spark, x) for x in ("trees", "texts", "wrappers"))
+    induce_wrappers(pages).withColumn("wrapper", F.concat(F.lit("["), "wrapper", F.lit("]"))).write.parquet(trees)
+
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, found in _each_page(batches):
+            rows = [(host, *row) for host, page, wrapper in found for row in shared_texts(page, wrapper)]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([r[k] for r in rows], kind) for k, kind in enumerate((pa.string(), *[pa.int64()] * 3))],
+                ["host", "node", "digest", "size"])
+
+    (_with_wrappers(pages.select("url", "html"), trees).select("__host", "html", "__wrapper")
+     .mapInArrow(count, "host string, node long, digest long, size long")
+     .groupBy("host", "node", "digest").agg(F.count("*").alias("pages"), F.sum("size").alias("size"))
+     .where("pages > 1 OR digest IS NULL").write.parquet(counted))
+    texts = spark.read.parquet(counted)
+    nodes = texts.where("digest IS NULL")
+    hosts = nodes.where("node = 0").select("host", F.col("pages").alias("host_pages"))
+    template = (texts.where("digest IS NOT NULL")
+                .join(nodes.select("host", "node", F.col("pages").alias("node_pages")), ["host", "node"])
+                .join(hosts, "host")
+                .where((F.col("pages") == F.col("host_pages")) | (F.col("node_pages") >= LEAST_PAGES)
+                       & (F.col("pages") >= TEMPLATE_SHARE * F.col("node_pages"))))
+    listed = (nodes.select("host", "node", "digest", "size").unionByName(template.select("host", "node", "digest", "size"))
+              .groupBy("host").agg(F.to_json(F.collect_list(F.array("node", "digest", "size"))).alias("texts")))
+    (spark.read.parquet(trees).join(listed, "host", "left")
+     .select("host", F.concat(F.expr("left(wrapper, length(wrapper) - 1)"), F.lit(","),
+                              F.coalesce("texts", F.lit("[]")), F.lit("]")).alias("wrapper")).write.parquet(path))
+    return path
+
+
 def extract_main_text(pages: DataFrame) -> DataFrame:
     """``pages`` (url, html) with text: the article of each page, from its whole html.
 
@@ -364,28 +454,16 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     host share one wrapper.  A column named text is replaced, others stay; repeated pages are
     read each.
     """
-    path = fresh_path(pages.sparkSession, "wrappers")
-    induce_wrappers(pages).write.parquet(path)
-    # Stored first, so that Spark knows the size: few wrappers are broadcast, many are shuffled.
-    wrappers = pages.sparkSession.read.parquet(path).withColumnRenamed("host", "__host") \
-        .withColumnRenamed("wrapper", "__wrapper")
     kept = pages.drop("text")
-    joined = kept.join(wrappers, page_host() == F.col("__host"), "left").drop("__host")
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known: dict[str | None, dict | None] = {None: None}
-        for part in byte_slices(batches, "html"):
-            texts = []
-            for page, wrapper in zip(part["html"].to_pylist(), part["__wrapper"].to_pylist(), strict=True):
-                if wrapper not in known:
-                    if len(known) > 500:
-                        known = {None: None}
-                    known[wrapper] = json.loads(wrapper)
-                texts.append(extract(page or "", known[wrapper]))
-            yield pa.RecordBatch.from_arrays([*part.columns[:-1], pa.array(texts, pa.string())],
-                                             [*part.schema.names[:-1], "text"])
-
-    return joined.mapInArrow(run, StructType([*kept.schema.fields, StructField("text", StringType())]))
+        for part, found in _each_page(batches):
+            texts = [extract(page, wrapper) for _, page, wrapper in found]
+            yield pa.RecordBatch.from_arrays([*part.columns[:-2], pa.array(texts, pa.string())],
+                                             [*part.schema.names[:-2], "text"])
+
+    return _with_wrappers(kept, learn_templates(pages)).mapInArrow(
+        run, StructType([*kept.schema.fields, StructField("text", StringType())]))
 
 
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:

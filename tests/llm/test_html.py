@@ -42,6 +42,18 @@ def test_article_text_whatever_its_attributes_mention(spark):
     assert html_text.extract_main_text(pages).first().text.split("\n\n") == ["a", "b", "c d", "e", "f", "g", "h"]
 
 
+def test_constant_nodes_are_template_wherever_they_stand(spark):
+    """Also as paragraphs, headings, links, long texts or items of long lists, and on hosts with few pages."""
+    menu = "".join(f'<li><a href="/{i}">Item <b>{i}</b></a></li>' for i in range(20))
+    fixed = f"<h1>The Daily</h1><p>Read <i>all</i> about us.</p><ul>{menu}</ul><div>{'terms and conditions ' * 40}</div>"
+    rows = [(f"http://{host}/{i}", f"<article>{fixed}<h1>Title {i}</h1><p>Text {i}</p><ul><li>Point {i}</ul>after {i}</article>")
+            for host, n in (("few", 2), ("many", 30)) for i in range(n)]
+    pages = spark.createDataFrame(rows, "url string, html string").repartition(3)
+    for row in html_text.extract_main_text(pages).collect():
+        i = row.url.split("/")[-1]
+        assert row.text.split("\n\n") == [f"Title {i}", f"Text {i}", f"Point {i}", f"after {i}"]
+
+
 def test_copies_of_one_page_keep_their_article(spark):
     rng = random.Random(9)
     html, blocks = page(rng, "copies")
