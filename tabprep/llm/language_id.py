@@ -195,8 +195,13 @@ def held_out(folds: int, fold: int):
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """``docs`` without those in which no language can be recognised."""
+    """``docs`` without those in which no language can be recognised.
+
+    Where no text is labelled to learn from, all that have a letter are kept.
+    """
     references = learn_references(docs.where(~held_out(3, 1)))
+    if not references:
+        return docs.where(letters("text") != "")
     found = identify_languages(docs, references)
     return found.where(F.col("lang_pred") != UNDETERMINED).select(docs.columns)
 

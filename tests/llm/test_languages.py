@@ -49,3 +49,10 @@ def test_held_out_documents_and_odd_texts(spark):
     none = language_id.identify_languages(docs, {}).select("lang_pred").distinct().collect()
     assert [r.lang_pred for r in none] == ["und"]
     assert language_id.identify_languages(docs.limit(0), references).count() == 0
+
+
+def test_texts_are_kept_where_no_language_is_labelled(spark):
+    rows = [(1, "the and of", None), (2, "και το", None), (3, "12 !?", None), (4, None, None), (5, "", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    left = language_id.keep_known_languages(spark, docs, "")
+    assert left.columns == docs.columns and sorted(r.doc_id for r in left.collect()) == [1, 2]
