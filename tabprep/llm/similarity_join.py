@@ -4,7 +4,8 @@ In each run a set follows a path: at every step the shingles have a random order
 sets, and each set moves on with its first.  Two sets of similarity s take the same step with
 probability s, while sets that merely share a passage soon part.  A bucket is split by the next
 step only while it is large; small ones are compared by brute force.  Runs are repeated until
-enough similar pairs have met.
+enough similar pairs have met.  Texts whose buckets were split beyond two steps, where similar pairs
+part more often, go on for more runs.
 
 A pair that meets in several runs is compared and counted in the first.  Documents with equal sets
 are one node, however many they are.  Comparing returns numbers of links and one edge per document,
@@ -34,7 +35,7 @@ RECALL = 0.999
 STEPS = 4
 BUCKET = 4000
 PIECE = 1000
-MIX = np.random.default_rng(41).integers(1, 2**63, 64 * STEPS + WORDS + 2, np.uint64) | np.uint64(1)
+MIX = np.random.default_rng(41).integers(1, 2**63, 1024 * STEPS + WORDS + 2, np.uint64) | np.uint64(1)
 
 
 def runs_needed(similarity: float, recall: float, steps: int = 2) -> int:
@@ -42,6 +43,19 @@ def runs_needed(similarity: float, recall: float, steps: int = 2) -> int:
     return math.ceil(math.log(1 - recall) / math.log(1 - similarity ** steps))
 
 
+def planned_runs(similarity: float, recall: float) -> tuple[int, int]:
+    """Runs for all texts, and for those whose buckets were split beyond two steps.
+
+    Pairs that never take the same two steps may not meet at all; of the others, which may have parted
+    later, so many meet in the further runs that both losses together stay within 1 - ``recall``.
+    """
+    runs = runs_needed(similarity, 1 - 0.99 * (1 - recall))  # something is left for the others
+    parted = (1 - similarity ** 2) ** runs
+    longest = 1 - similarity ** STEPS
+    more = math.log((1 - recall - parted) / (longest ** runs - parted)) / math.log(longest)
+    return runs, runs + max(0, math.ceil(more))
+
+
 def word_hashes(text: str = "text"):
     words = F.split(F.lower(F.coalesce(F.col(text), F.lit(""))), r"[\x20\x09-\x0D]+")
     return F.transform(F.filter(words, lambda w: w != ""), lambda w: F.xxhash64(w))
@@ -131,7 +145,7 @@ def compare_bucket(rows: pa.Table, similarity: float) -> pa.Table:
     run = rows["run"][0].as_py()
     sets = [s.values.to_numpy().view(np.uint64) for s in rows["shingles"]]
     linked = similar_pairs(sets, similarity)
-    buckets = np.array(rows["buckets"].to_pylist(), np.int64)
+    buckets = np.array([b[:run] for b in rows["buckets"].to_pylist()], np.int64)  # some had more runs
     for earlier in range(run):
         linked &= buckets[:, earlier, None] != buckets[None, :, earlier]
     side = rows["slice"].to_numpy()
@@ -148,18 +162,29 @@ def _sets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([*part.columns[1:], sets], [*part.schema.names[1:], "shingles"])
 
 
-def _buckets(nodes: DataFrame, runs: int, bucket: int) -> DataFrame:
-    """``nodes`` with buckets: for each run, the path as far as it had to be split."""
-    each = F.transform(F.sequence(F.lit(0), F.lit(runs - 1)),
+def _split(nodes: DataFrame, runs: range, bucket: int) -> DataFrame:
+    """A row per node and run: the path as far as it had to be split, and whether beyond two steps."""
+    each = F.transform(F.sequence(F.lit(runs[0]), F.lit(runs[-1])),
                        lambda r: F.struct(r.alias("run"), F.slice("paths", r * STEPS + 1, STEPS).alias("path")))
     rows = nodes.select("node", F.explode(each).alias("x")).select("node", "x.*")
-    rows = rows.withColumn("bucket", F.col("path")[0])
+    rows = rows.withColumn("bucket", F.col("path")[0]).withColumn("far", F.lit(False))
     for step in range(1, STEPS):
         large = broadcast_if_small(rows.groupBy("bucket").count().where(F.col("count") > bucket)
                                    .select("bucket", F.lit(True).alias("large")))
         rows = (rows.join(large, "bucket", "left")
                 .withColumn("bucket", F.when(F.col("large"), F.col("path")[step]).otherwise(F.col("bucket")))
+                .withColumn("far", F.col("far") | (F.col("large").isNotNull() & F.lit(step > 1)))
                 .drop("large"))
+    return rows.drop("path")
+
+
+def _buckets(nodes: DataFrame, runs: int, most: int, bucket: int) -> DataFrame:
+    """``nodes`` with buckets, one for each run: ``most`` where they were split far, else ``runs``."""
+    rows = _split(nodes, range(runs), bucket)
+    if most > runs:
+        far = stored(rows.where("far").select("node").distinct())
+        if not far.isEmpty():
+            rows = rows.unionByName(_split(stored(nodes.join(far, "node", "left_semi")), range(runs, most), bucket))
     ways = rows.groupBy("node").agg(F.sort_array(F.collect_list(F.struct("run", "bucket"))).alias("buckets"))
     return nodes.drop("paths").join(ways.withColumn("buckets", F.col("buckets.bucket")), "node")
 
@@ -170,7 +195,7 @@ def _meetings(nodes: DataFrame, runs: int) -> DataFrame:
     A bucket whose members all were together in one earlier bucket has nothing new.
     """
     rows = nodes.select("node", "buckets", F.posexplode("buckets").alias("run", "bucket"))
-    together = [(F.min(F.col("buckets")[k]) == F.max(F.col("buckets")[k])) for k in range(runs)]
+    together = [F.min(F.get("buckets", F.lit(k))) == F.max(F.get("buckets", F.lit(k))) for k in range(runs)]
     sizes = (rows.groupBy("bucket", "run").agg(F.count("*").alias("members"), F.array(*together).alias("together"))
              .where("members > 1 AND NOT exists(slice(together, 1, run), x -> x)").drop("together"))
     found = (rows.select("node", "bucket", "run").join(sizes, ["bucket", "run"]).groupBy("node")
@@ -187,20 +212,19 @@ def similar_documents(docs: DataFrame, similarity: float = SIMILARITY, recall: f
     similarity of at least ``similarity``, equal ones included.  Linked documents form a group;
     class_id is its smallest doc_id (null numbers last), whose row is kept.  Rows that repeat a
     number and text are documents of their own, of which one is kept.  Every pair that is reported
-    is compared exactly.  A pair at the threshold is found with probability ``recall`` or more, and a
-    little less where over ``bucket`` texts follow the same two steps.
+    is compared exactly.  A pair at the threshold is found with probability ``recall`` or more.
     Columns: doc_id, class_id, n_links, kept, text_hash.
     """
-    runs = runs_needed(similarity, recall)
+    runs, most = planned_runs(similarity, recall)
     texts = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), word_hashes().alias("words"))
     rows = stored(texts.mapInArrow(
-        lambda batches: _signatures(batches, runs),
+        lambda batches: _signatures(batches, most),
         "doc_id long, text_hash long, size long, digest long, second_digest long, paths array<long>")
         .withColumn("run", F.spark_partition_id()).withColumn("row", F.monotonically_increasing_id()))
     classes = stored(equal_groups(rows, ["size", "digest", "second_digest"]))
     nodes = (classes.where("size > 0 AND row = first_row")
              .select(F.col("row").alias("node"), "doc_id", "text_hash", "copies", "paths"))
-    meeting = _meetings(stored(_buckets(nodes, runs, bucket)), runs)
+    meeting = _meetings(stored(_buckets(nodes, runs, most, bucket)), most)
 
     right = meeting.withColumnsRenamed({"doc_id": "__id", "text_hash": "__hash"})
     words = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")

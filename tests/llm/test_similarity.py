@@ -67,10 +67,19 @@ def test_equals_brute_force(spark, bucket):
     expected = brute_force(rows)
     assert len(out) == len(rows)
     wrong = [r for r in out if (r.class_id, r.n_links) != expected[r.doc_id]]
-    assert len(wrong) <= (0 if bucket == 1000 else 6)  # small buckets are split further and lose a pair at times
+    assert not wrong
     assert all(r.kept == (r.doc_id == r.class_id) for r in out)
 
 
+def test_recall_holds_where_paths_are_long():
+    """Of pairs at the threshold, those that part within two steps in all runs or later and never meet."""
+    for similarity, recall in ((0.8, 0.999), (0.8, 0.9), (0.5, 0.99), (0.9, 0.999999)):
+        runs, most = similarity_join.planned_runs(similarity, recall)
+        early = (1 - similarity ** 2) ** runs
+        late = (1 - similarity ** similarity_join.STEPS) ** runs - early
+        assert early + late * (1 - similarity ** similarity_join.STEPS) ** (most - runs) <= 1 - recall
+
+
 def test_repeated_rows_and_empty_table(spark):
     text = " ".join(map(str, range(50)))
     rows = [(5, text), (5, text), (None, text + " x"), (7, None), (7, None), (8, "other words here")]
