@@ -186,7 +186,7 @@ def find_spans(text: str, field: Field) -> list[tuple[int, int, str]]:
 def learn_field(docs: DataFrame, documents: int = SAMPLE_DOCUMENTS, most: int = SAMPLE_CHAINS) -> Field:
     """Fits the field on a bounded sample: ``most`` chains from about ``documents`` documents.
 
-    Documents are drawn by the hash of their number.  Without any chain, nothing is tagged.
+    Documents are drawn by the hash of their number; equal chains count once.  Without any chain, nothing is tagged.
     """
     share = min(1.0, documents / max(docs.count(), 1))
     drawn = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
@@ -201,7 +201,7 @@ def learn_field(docs: DataFrame, documents: int = SAMPLE_DOCUMENTS, most: int =
                  pa.array([r[1] for r in rows], pa.list_(pa.int32()))], ["features", "tags"])
 
     rows = (drawn.select("text").mapInArrow(extract, "features string, tags array<int>")
-            .orderBy(F.xxhash64("features", "tags"), "features").limit(most).collect())
+            .dropDuplicates(["features", "tags"]).orderBy(F.xxhash64("features", "tags"), "features").limit(most).collect())
     field = Field()
     field.weights["bias"] = np.array([0.0, 0.0, 1.0])
     return field.fit([([f.split("\x1e") for f in r.features.split("\x1f")], r.tags) for r in rows])

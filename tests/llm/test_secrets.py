@@ -39,6 +39,15 @@ def test_the_field_finds_secrets_that_no_pattern_covers(spark):
     assert secret_scan.find_spans(plain, field) == []
 
 
+def test_copies_teach_nothing_new(spark):
+    rng = random.Random(4)
+    texts = [made_text(rng, "password=") for _ in range(30)]
+    docs = lambda copies: spark.createDataFrame(
+        list(enumerate(t for t in texts for _ in range(copies))), "doc_id long, text string")
+    once, often = (secret_scan.learn_field(docs(n), most=20) for n in (1, 50))
+    assert once.weights.keys() == often.weights.keys()
+
+
 def test_viterbi_equals_trying_all_tags():
     from itertools import product
 
