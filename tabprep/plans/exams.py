@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabprep.operators import clean, outliers, split, stats
+from tabprep.operators.joint_impute import impute_jointly
 from tabprep.operators.stages import MinMaxScaler, RobustScaler
 from tabprep.sources.tables import load_table
 
@@ -98,6 +99,11 @@ def student_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean.select_columns(load_table(spark, data_dir, "exam_results"), ["student_id", "exam_score"])
 
 
+def completed_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every student's results with gaps filled from the student's other values."""
+    return impute_jointly(exam_results(spark, data_dir).select("student_id", *SCORES), SCORES)
+
+
 # Reference SQL (DuckDB, tables as views by name) for the jobs above -----------------------------
 
 def _union(parts):
