@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tabprep.functions.columns import numeric_columns
 from tabprep.operators import clean, features, outliers, profile, split, stats
+from tabprep.operators.comparables import against_market, neighbour_median
 from tabprep.operators.order_stats import group_extents, locate_ranks
 from tabprep.sources.tables import load_table
 
@@ -97,6 +98,15 @@ def price_area_medians(spark: SparkSession, data_dir: str) -> DataFrame:
     return stats.medians(listings(spark, data_dir), ["price", "area"])
 
 
+def comparable_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each cleaned listing's price against the exact median of comparable homes.
+
+    These have the same rooms, floors and furnishing and an area within a tenth of the home's.
+    """
+    alike = ["bedrooms", "bathrooms", "stories", "furnishingstatus"]
+    homes = clean.clean_table(listings(spark, data_dir)).select("price", "area", *alike)
+    return against_market(neighbour_median(homes, alike, "area", "price"), "price", "market_price")
+
 
 # Reference SQL (DuckDB, tables as views by name) for the jobs above -----------------------------
 
@@ -246,3 +256,16 @@ SELECT furnishingstatus, airconditioning, COUNT(*) AS listings, AVG(price) AS me
        QUANTILE_CONT(price, 0.5) AS median_price
 FROM c GROUP BY 1, 2
 """
+
+COMPARABLE_PRICES_SQL = f"""
+WITH homes AS (SELECT row_number() OVER () AS home, * FROM ({CLEANED_LISTINGS_SQL})),
+near AS (
+  SELECT a.home, COUNT(b.home) AS comparables, QUANTILE_CONT(b.price, 0.5) AS market_price
+  FROM homes a LEFT JOIN homes b
+    ON a.home <> b.home AND a.bedrooms = b.bedrooms AND a.bathrooms = b.bathrooms AND a.stories = b.stories
+   AND a.furnishingstatus IS NOT DISTINCT FROM b.furnishingstatus AND 10 * ABS(b.area - a.area) <= a.area
+  GROUP BY a.home)
+SELECT price, area, bedrooms, bathrooms, stories, furnishingstatus, comparables, market_price,
+       price / NULLIF(market_price, 0) AS price_ratio
+FROM homes JOIN near USING (home)
+"""

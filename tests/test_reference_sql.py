@@ -74,6 +74,7 @@ CASES = {
     "stream_ingest_job": (manifest_stream.stream_ingest_job, manifest_stream.STREAM_INGEST_SQL),
     "stream_quality_job": (manifest_stream.stream_quality_job, manifest_stream.STREAM_QUALITY_SQL),
     "survival_rates": (passengers.survival_rates, passengers.SURVIVAL_RATES_SQL),
+    "comparable_prices": (listings.comparable_prices, listings.COMPARABLE_PRICES_SQL),
     "price_by_group": (listings.price_by_group, listings.PRICE_BY_GROUP_SQL),
 }
 
