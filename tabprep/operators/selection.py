@@ -3,10 +3,10 @@
 The prepared rows (deduplicated, complete) are split on first use: a hold-out side for scores and
 predictions, and for cross-validation five shuffled folds and two repeats of them, kept as columns
 of one table.  Linear models are fitted and cross-validated from co-moments, one aggregation per
-table.  Tree models are trained with
-``pyspark.ml``; their fits are submitted from a small thread pool (sized to the available
-memory) so Spark runs the independent training jobs side by side, and each fold model is
-scored and released as soon as it is fitted.
+table.  The tree models of all folds are trained in one pass.  Only boosting on more rows than a task
+should hold runs on ``pyspark.ml``: its rounds follow each other, so the fits of several folds are
+submitted side by side from a small thread pool (sized to the available memory), and each is scored and
+released at once.
 """
 
 from __future__ import annotations
@@ -18,23 +18,22 @@ import math
 
 import numpy as np
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabprep.operators.evaluate import r2_by, regression_metrics
 from tabprep.operators.features import polynomial_terms
+from tabprep.operators.forests import NODE_ROWS, Forests, boost_trees, grow_forests
 from tabprep.operators.linear import (
     LinearFit, Moments, comoments, fit_elastic_net, fit_ols, fit_ridge, merge_all, r2_from,
 )
 from tabprep.operators.split import kfold, random_split
-from tabprep.operators.trees import (
-    assemble, bins_needed, decision_tree, fit_threads, gradient_boosting, random_forest, training_frame,
-)
+from tabprep.operators.trees import assemble, bins_needed, fit_threads, gradient_boosting, training_frame
 
 LINEAR_MODELS = ["Linear Regression", "Polynomial Regression", "Ridge Regression",
                  "Lasso Regression", "Elastic Net"]
-TREE_MODELS = ["Decision Tree", "Random Forest", "Gradient Boosting"]
-MODELS = LINEAR_MODELS + TREE_MODELS
+TREE, FOREST, BOOSTING = "Decision Tree", "Random Forest", "Gradient Boosting"
+MODELS = [*LINEAR_MODELS, TREE, FOREST, BOOSTING]
 KFOLD, REPEATED = "kfold", "repeated"
 
 
@@ -170,61 +169,62 @@ class ModelComparison:
                 scores[shuffle.split("_")[0]].append(r2)
         return scores
 
-    # -- tree models ----------------------------------------------------------------------------
-    def _tree_estimator(self, name: str):
-        if name == "Decision Tree":
-            return decision_tree(self.target, self.bins, self.seed)
-        if name == "Random Forest":
-            return random_forest(self.target, self.bins, self.params["trees"], self.seed)
-        if name == "Gradient Boosting":
-            return gradient_boosting(self.target, self.bins, self.params["boosting_rounds"], self.seed)
-        raise ValueError(name)
-
-    def _fit_tree(self, name: str, train: DataFrame, rows: int) -> Predictor:
-        model = self._tree_estimator(name).fit(training_frame(train, self.features, rows))
-        return Predictor(name, lambda df: model.transform(assemble(df, self.features)).drop("features"))
-
-    def _side_by_side(self, run, jobs: list) -> list:
-        """Results of independent fits, several at a time."""
-        with ThreadPoolExecutor(fit_threads(self.source.sparkSession)) as pool:
-            return list(pool.map(run, jobs))
-
-    def tree_cv(self, names: list[str]) -> dict:
-        """{model: {scheme: [fold R2, ...]}} of tree models.
-
-        Each fold model is scored on its held-out fold as soon as it is fitted and then dropped, so
-        at most as many models as running fits are held in memory.
-        """
-        if not names:
-            return {}
-        jobs = [(n, shuffle, f) for n in names for shuffle in self.shuffles for f in range(self.folds)]
+    # -- trees and forests ----------------------------------------------------------------------
+    def _forests(self, name: str, rows: DataFrame, models: Column | None = None) -> Forests:
+        """The model ``name`` for every number in the array ``models``, trained together."""
+        if name == BOOSTING:
+            return boost_trees(rows, self.features, self.target, models, self.params["boosting_rounds"])
+        trees = self.params["trees"] if name == FOREST else 1
+        return grow_forests(rows, self.features, self.target, models, trees, name == FOREST, self.seed)
+
+    def forest_cv(self, name: str) -> dict:
+        """{scheme: [fold R2, ...]}: one model per shuffle and fold, all in one pass over the rows."""
+        own = F.array(*[F.col(shuffle) + i * self.folds for i, shuffle in enumerate(self.shuffles)])
+        every = F.sequence(F.lit(0), F.lit(len(self.shuffles) * self.folds - 1))
+        trained = self._forests(name, self.folded, F.array_except(every, own))
+        scored = {r["model"]: r["r2"] for r in
+                  r2_by(trained.predict(self.folded, own), self.target, "predicted", ["model"]).collect()}
+        return {KFOLD: [scored.get(f) for f in range(self.folds)],
+                REPEATED: [scored.get(f) for f in range(self.folds, len(self.shuffles) * self.folds)]}
+
+    # -- boosting on many rows ------------------------------------------------------------------
+    def _spread(self, name: str) -> bool:
+        """Whether one model's rows must stay spread over the cluster while it boosts."""
+        return name == BOOSTING and self.rows.count() > NODE_ROWS
+
+    def _fit_boosting(self, train: DataFrame, rows: int) -> Predictor:
+        model = gradient_boosting(training_frame(train, self.features, rows), self.target, self.bins,
+                                  self.params["boosting_rounds"], seed=self.seed)
+        return Predictor(BOOSTING, lambda df: model.transform(assemble(df, self.features)).drop("features"))
+
+    def boosting_cv(self) -> dict:
+        """{scheme: [fold R2, ...]}.  At most as many models as run side by side are held in memory."""
+        jobs = [(shuffle, f) for shuffle in self.shuffles for f in range(self.folds)]
         sizes = {key: m.n for key, m in self.fold_moments.items()}
         rows, _ = self.folded, self.bins
 
         def run(job):
-            name, shuffle, f = job
+            shuffle, f = job
             train = rows.where(F.col(shuffle) != f).select(*self.content)
-            fitted = self._fit_tree(name, train, sum(sizes[shuffle, g] for g in range(self.folds) if g != f))
+            fitted = self._fit_boosting(train, sum(sizes[shuffle, g] for g in range(self.folds) if g != f))
             held = fitted.predict(rows.where(F.col(shuffle) == f).select(*self.content))
             return r2_by(held.withColumn("_k", F.lit(0)), self.target, "predicted", ["_k"]).first()["r2"]
 
-        scores: dict = {n: {KFOLD: [], REPEATED: []} for n in names}
-        for (name, shuffle, _), r2 in zip(jobs, self._side_by_side(run, jobs), strict=True):
-            scores[name][shuffle.split("_")[0]].append(r2)
-        return scores
+        with ThreadPoolExecutor(fit_threads(self.source.sparkSession)) as pool:
+            scores = list(pool.map(run, jobs))
+        return {KFOLD: scores[:self.folds], REPEATED: scores[self.folds:]}
 
     # -- scores ---------------------------------------------------------------------------------
     def holdout_predictors(self, names: list[str]) -> dict:
         """Models fitted on the training rows; each is fitted once."""
-        new = [n for n in names if n not in self.predictors]
-        for n in new:
+        for n in (n for n in names if n not in self.predictors):
             if n in LINEAR_MODELS:
                 self.predictors[n] = self.linear_predictor(n, self.split_moments["train"])
-        trees = [n for n in new if n in TREE_MODELS]
-        if trees:
-            train, size, _ = self.train_rows(), self.split_moments["train"].n, self.bins
-            fitted = self._side_by_side(lambda n: self._fit_tree(n, train, size), trees)
-            self.predictors |= dict(zip(trees, fitted, strict=True))
+            elif self._spread(n):
+                self.predictors[n] = self._fit_boosting(self.train_rows(), self.split_moments["train"].n)
+            else:
+                forest = self._forests(n, self.train_rows()).keep()
+                self.predictors[n] = Predictor(n, lambda df, forest=forest: forest.predict(df).drop("model"))
         return {n: self.predictors[n] for n in names}
 
     def holdout_metrics(self, predictors: dict) -> dict:
@@ -239,8 +239,8 @@ class ModelComparison:
 
     def cross_validate(self, names: list[str]) -> dict:
         """{model: {"kfold": mean R2, "repeated_cv": mean R2}}, rounded to two places."""
-        scores = {n: self.linear_cv(n) for n in names if n in LINEAR_MODELS}
-        scores |= self.tree_cv([n for n in names if n in TREE_MODELS])
+        scores = {n: self.linear_cv(n) if n in LINEAR_MODELS else self.boosting_cv() if self._spread(n)
+                  else self.forest_cv(n) for n in names}
         return {n: {"kfold": _round(_mean(scores[n][KFOLD])), "repeated_cv": _round(_mean(scores[n][REPEATED]))}
                 for n in names}
 

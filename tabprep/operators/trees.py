@@ -1,31 +1,35 @@
-"""Tree regressors on ``pyspark.ml``: a deep tree, a random forest and gradient boosting.
-
-Spark grows trees level by level over the distributed rows, so training scales with the
-table.  Depth is capped at 30, Spark's limit.  Deep trees cache each row's node id between
-levels (checkpointed every ten levels to the shared folder) instead of shipping the growing
-trees to the executors at every level, which makes full-depth forests about three times faster.
-Trees get as many bins as the feature with the most values needs (``bins_needed``), so every value
-can be split from the next.
+"""Gradient-boosted regression trees on ``pyspark.ml``.
+
+Every round adds a shallow tree, grown level by level over the distributed rows.  There are at least as
+many bins as the feature with the most values needs, and as many as keep Spark from looking for
+splits in a sample of the rows only (``bins_needed``), so every value can be split from the next.
 """
 
 from __future__ import annotations
 
+from math import isqrt
+
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import DecisionTreeRegressor, GBTRegressor, RandomForestRegressor
+from pyspark.ml.regression import DecisionTreeRegressor, GBTRegressionModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabprep.session import shared_root
+from tabprep.session import stored
 
-MAX_DEPTH = 30
 # Training rows per partition; small training sets are packed into few partitions so that each
 # of the many training passes a tree needs runs as few tasks as the data warrants.
 ROWS_PER_PARTITION = 200_000
+# Rounds after which what is left to learn is written down.
+ROUNDS_KEPT = 10
 
 
 def bins_needed(df: DataFrame, features: list[str]) -> int:
-    """One bin per distinct value of the feature that has the most."""
-    return max(2, *df.agg(*[F.count_distinct(F.col(c)) for c in features]).first())
+    """One bin per distinct value of the feature that has the most, and at least the root of the rows.
+
+    With fewer, Spark samples the rows for split candidates and misses rare values.
+    """
+    rows, *distinct = df.agg(F.count("*"), *[F.count_distinct(F.col(c)) for c in features]).first()
+    return max(2, isqrt(rows) + 1, *distinct)
 
 
 def assemble(df: DataFrame, features: list[str], out: str = "features") -> DataFrame:
@@ -34,12 +38,7 @@ def assemble(df: DataFrame, features: list[str], out: str = "features") -> DataF
 
 
 def training_frame(df: DataFrame, features: list[str], rows: int) -> DataFrame:
-    """Assembled training rows, packed into about one partition per ROWS_PER_PARTITION rows.
-
-    Also makes sure the session has its shared checkpoint folder, which deep-tree training
-    uses to cut the lineage of its cached node ids.
-    """
-    shared_root(df.sparkSession)
+    """Assembled training rows, packed into about one partition per ROWS_PER_PARTITION rows."""
     parts = max(1, -(-rows // ROWS_PER_PARTITION))
     packed = df.coalesce(parts) if parts < df.rdd.getNumPartitions() else df
     return assemble(packed, features)
@@ -52,7 +51,7 @@ def _gigabytes(text: str) -> float:
 
 
 def fit_threads(spark, most: int = 8, gigabytes_per_fit: float = 2.0) -> int:
-    """How many tree fits to run at once.
+    """How many fits to run at once.
 
     In local mode every fit shares the one JVM heap, so concurrency follows
     ``spark.driver.memory`` (one fit per two gigabytes, at least one); on a cluster the fits'
@@ -65,48 +64,38 @@ def fit_threads(spark, most: int = 8, gigabytes_per_fit: float = 2.0) -> int:
     return max(1, min(most, int(heap // gigabytes_per_fit)))
 
 
-def decision_tree(label: str, bins: int, seed: int = 42) -> DecisionTreeRegressor:
-    """Squared-error tree grown as deep as Spark allows."""
-    return DecisionTreeRegressor(labelCol=label, featuresCol="features", predictionCol="predicted",
-                                 maxDepth=MAX_DEPTH, maxBins=bins, seed=seed,
-                                 cacheNodeIds=True, checkpointInterval=10)
-
-
-def random_forest(label: str, bins: int, trees: int = 100, seed: int = 42) -> RandomForestRegressor:
-    """Mean of bootstrapped full-depth trees that consider every feature at each split."""
-    return RandomForestRegressor(labelCol=label, featuresCol="features", predictionCol="predicted",
-                                 numTrees=trees, featureSubsetStrategy="all", bootstrap=True,
-                                 maxDepth=MAX_DEPTH, maxBins=bins, seed=seed,
-                                 cacheNodeIds=True, checkpointInterval=10)
-
+class BoostedTrees:
+    """Boosted trees on top of the mean target."""
 
-class ConstantStartBoosting:
-    """Gradient-boosted depth-3 trees on squared error that start from the mean target.
-
-    Spark's booster starts from a fitted tree; training it on the centred target and adding
-    the mean back makes the ensemble start from a constant.
-    """
-
-    def __init__(self, label: str, bins: int, rounds: int = 100, depth: int = 3, rate: float = 0.1, seed: int = 42):
-        self.label = label
-        self.gbt = GBTRegressor(labelCol="_centred", featuresCol="features", predictionCol="_raw",
-                                maxIter=rounds, maxDepth=depth, stepSize=rate, lossType="squared",
-                                maxBins=bins, seed=seed)
-
-    def fit(self, df: DataFrame) -> "ConstantStartModel":
-        mean = df.agg(F.avg(F.col(self.label).cast("double"))).first()[0]
-        model = self.gbt.fit(df.withColumn("_centred", F.col(self.label).cast("double") - F.lit(mean)))
-        return ConstantStartModel(model, mean)
-
-
-class ConstantStartModel:
-    def __init__(self, model, offset: float):
-        self.model, self.offset = model, offset
+    def __init__(self, model: GBTRegressionModel, start: float):
+        self.model, self.start = model, start
 
     def transform(self, df: DataFrame) -> DataFrame:
-        return (self.model.transform(df).withColumn("predicted", F.col("_raw") + F.lit(self.offset))
+        return (self.model.transform(df).withColumn("predicted", F.col("_raw") + F.lit(self.start))
                 .drop("_raw"))
 
 
-def gradient_boosting(label: str, bins: int, rounds: int = 100, seed: int = 42) -> ConstantStartBoosting:
-    return ConstantStartBoosting(label, bins, rounds=rounds, seed=seed)
+def gradient_boosting(df: DataFrame, label: str, bins: int, rounds: int = 100, depth: int = 3, rate: float = 0.1,
+                      seed: int = 42) -> BoostedTrees:
+    """Boosting on squared error from the mean target, over any number of rows with ``features``.
+
+    Every round fits a tree of ``depth`` to what is left and takes the share ``rate`` of it.
+    (Spark's own booster takes the first tree whole.)
+    """
+    start = df.agg(F.avg(F.col(label).cast("double"))).first()[0]
+    left = df.select("features", (F.col(label).cast("double") - F.lit(start)).alias("_left"))
+    learner = DecisionTreeRegressor(labelCol="_left", featuresCol="features", predictionCol="_step",
+                                    maxDepth=depth, maxBins=bins, seed=seed)
+    trees = []
+    for i in range(rounds):
+        left = stored(left) if i % ROUNDS_KEPT == 0 else left
+        trees.append(learner.fit(left))
+        left = trees[-1].transform(left).select("features", (F.col("_left") - rate * F.col("_step")).alias("_left"))
+    context = df.sparkSession.sparkContext
+    regression = context._jvm.org.apache.spark.ml.regression
+    models = context._gateway.new_array(regression.DecisionTreeRegressionModel, rounds)
+    shares = context._gateway.new_array(context._jvm.double, rounds)
+    for i, tree in enumerate(trees):
+        models[i], shares[i] = tree._java_obj, rate
+    model = GBTRegressionModel(regression.GBTRegressionModel("boosted", models, shares))
+    return BoostedTrees(model.setFeaturesCol("features").setPredictionCol("_raw"), start)

@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from tabprep.operators.learning import learning_curve
 from tabprep.operators.selection import MODELS, ModelComparison, best_row
-from tabprep.operators.trees import assemble, bins_needed, decision_tree, random_forest
+from tabprep.operators.trees import assemble, bins_needed, gradient_boosting
 
 FEATURES = ["h", "a", "s"]
 
@@ -82,17 +82,16 @@ def test_learning_curve_laws(spark, study):
     assert all(r["train_r2"] >= 0.9 for r in rows)
 
 
-def test_one_full_tree_reproduces_its_training_rows(spark):
-    rng = np.random.default_rng(2)
-    rows = [(float(i), int(rng.integers(0, 9)), int(rng.integers(0, 100))) for i in range(300)]
-    df = assemble(spark.createDataFrame(rows, "h double, a long, y long"), ["h", "a"])
-    bins = bins_needed(df, ["h", "a"])
-    assert bins == 300
-    for tree in (random_forest("y", bins, trees=1).setBootstrap(False), decision_tree("y", bins)):
-        assert tree.fit(df).transform(df).where("abs(predicted - y) > 1e-9").count() == 0
-
-
 def test_predictions_need_only_the_holdout(study):
     comparison = ModelComparison(study, FEATURES, "y", seed=42)
     comparison.holdout_predictors(["Linear Regression", "Decision Tree"])
     assert "holdout" in vars(comparison) and "folded" not in vars(comparison)
+
+
+def test_boosting_sees_a_rare_value_in_many_rows(spark):
+    rows = spark.range(40_000).select((F.col("id") % 100).cast("double").alias("h"), F.lit(50.0).alias("y"))
+    rare = rows.union(spark.createDataFrame([(100.0, 1000.0)], rows.schema))
+    model = gradient_boosting(assemble(rare, ["h"]), "y", bins_needed(rare, ["h"]), rounds=50)
+    points = spark.createDataFrame([(99.0, 0.0), (100.0, 0.0)], rows.schema)
+    usual, odd = (r["predicted"] for r in model.transform(assemble(points, ["h"])).orderBy("h").collect())
+    assert abs(usual - 50) < 1 and odd > 900  # a constant rate leaves 0.9 ** 50 of the difference
