@@ -29,6 +29,9 @@ VOCABULARY = "byte_bpe_50k.json"
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 # No word of that pattern has white space after another character: a token must end here.
 EDGE = re.compile(rb"(?<=[!-~])[ \n]")
+LAST_EDGE = re.compile(rb".*(?<=[!-~])([ \n])", re.DOTALL)
+# White space as the split pattern sees it, in runs too long for a pattern that looks ahead.
+LONG_SPACE = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{10000,}")
 CHUNK_BYTES = 2048
 CACHE_BYTES = 32 << 20
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
@@ -42,6 +45,20 @@ def _byte_letters() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(others)}
 
 
+def encode_plain(engine, text: str) -> list[int]:
+    """Token ids of ``text`` by a tiktoken encoding, special tokens' strings being ordinary text.
+
+    A run of white space is one word of the split pattern, but for its last character if text follows.
+    """
+    out, at = [], 0
+    for run in LONG_SPACE.finditer(text) if len(text) >= 10_000 else ():
+        end = run.end() - (run.end() < len(text))
+        out += engine.encode_ordinary(text[at:run.start()])
+        out += engine._encode_single_piece(text[run.start():end])
+        at = end
+    return out + engine.encode_ordinary(text[at:])
+
+
 class Codec:
     """Encodes and decodes with the byte-level BPE vocabulary in a tokenizers JSON file."""
 
@@ -61,6 +78,8 @@ class Codec:
                  for token, i in spec["model"]["vocab"].items() if token not in special}
         self.engine = tiktoken.Encoding("vocabulary", pat_str=SPLIT, mergeable_ranks=ranks,
                                         special_tokens=special)
+        self.special = special
+        self.between_special = re.compile("|".join(f"({re.escape(s)})" for s in special) or "(?!)")
         self.sizes = [0] * self.engine.n_vocab
         for token, i in [*ranks.items(), *((s.encode(), i) for s, i in special.items())]:
             self.sizes[i] = len(token)
@@ -70,7 +89,12 @@ class Codec:
 
     def _encode(self, data: bytes) -> list[int]:
         self.encoded_bytes += len(data)
-        return self.engine.encode(data.decode("utf-8"), allowed_special="all")
+        text = data.decode("utf-8")
+        if len(text) < 10_000:
+            return self.engine.encode(text, allowed_special="all")
+        parts = filter(None, self.between_special.split(text))
+        return [i for part in parts for i in
+                ([self.special[part]] if part in self.special else encode_plain(self.engine, part))]
 
     def cuts(self, data: bytes) -> list[int]:
         """Where ``data`` is cut: after eight bytes whose hash ends in zeros, between characters."""
@@ -85,10 +109,9 @@ class Codec:
         found = self.cache.get(data)
         if found is None:
             ids, edges = self._encode(data), None
-            first, last = EDGE.search(data), len(data)
-            while first and last > first.start() and not EDGE.match(data, last):
-                last = max(data.rfind(b" ", 0, last), data.rfind(b"\n", 0, last))
+            first = EDGE.search(data)
             if first:
+                last = LAST_EDGE.match(data).start(1)
                 i, at = 0, 0
                 while at < first.start():
                     at, i = at + self.sizes[ids[i]], i + 1

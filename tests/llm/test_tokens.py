@@ -38,6 +38,19 @@ def test_ids_equal_the_tokenizers_library_and_decode_to_the_text(folder, texts):
             assert codec.decode(ids) == text == library.decode(ids, skip_special_tokens=False)
 
 
+@pytest.mark.parametrize("space", [" ", "\t", "\n", " \n\u3000"])
+def test_endless_white_space_equals_the_tokenizers_library(folder, space):
+    from tokenizers import Tokenizer
+
+    path = os.path.join(folder, bpe.VOCABULARY)
+    run = space * 300_000
+    texts = [run, "a" + run, run + "b", f"one two{run}<|endoftext|>{run}three", f"one. {run}\tfour {run}"]
+    expected = [e.ids for e in Tokenizer.from_file(path).encode_batch(texts, add_special_tokens=False)]
+    codec = bpe.Codec(path)
+    assert [codec.encode(t) for t in texts] == expected
+    assert [codec.decode(ids) for ids in expected] == texts
+
+
 def test_a_shared_passage_is_encoded_once(folder, texts):
     codec = bpe.Codec(os.path.join(folder, bpe.VOCABULARY), chunk_bytes=256)
     shared = max(texts, key=len)
