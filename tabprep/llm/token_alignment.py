@@ -12,6 +12,7 @@ import hashlib
 import os
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -54,7 +55,7 @@ class Aligner:
     def align(self, a: list[list[int]], b: list[list[int]]) -> Iterator[tuple]:
         """Per piece: tokens of A and B, groups, links, the groups as text, and linked ids with their times."""
         counts = np.array([[len(x) for x in side] for side in (a, b)])
-        a, b = (np.fromiter((i for ids in side for i in ids), np.int64) for side in (a, b))
+        a, b = (np.fromiter(chain.from_iterable(side), np.int64) for side in (a, b))
         ends = np.concatenate([np.cumsum(self.a_sizes[a]), np.cumsum(self.b_sizes[b])])
         starts = ends - np.concatenate([self.a_sizes[a], self.b_sizes[b]])
         side = np.repeat([0, 1], [len(a), len(b)])
