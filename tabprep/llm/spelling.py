@@ -28,7 +28,9 @@ LETTERS = np.array([*range(ord("a"), ord("z") + 1), *range(0xC0, 0x100)], np.uin
 MOST_BLOCKS = 1 << 22  # of 64 bits: 32 MB for all filters together
 WORDS_PER_BLOCK = 4
 BASE = np.uint64(0x9E3779B97F4A7C15)  # odd, so that powers have inverses
+# Different words counted before they are passed on, and words whose edits one task probes.
 WORDS_HELD = 300_000
+WORDS_PER_TASK = 20_000
 
 
 def _mixed(h: np.ndarray) -> np.ndarray:
@@ -122,11 +124,12 @@ def near_words(vocabulary: DataFrame) -> DataFrame:
 
     def probe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for length, own in _by_length(batches):
-            for at in range(0, len(own), 20_000):
-                pairs = list(probed_edits(own[at:at + 20_000], length, filters.value))
+            for at in range(0, len(own), WORDS_PER_TASK):
+                pairs = list(probed_edits(own[at:at + WORDS_PER_TASK], length, filters.value))
                 yield pa.RecordBatch.from_arrays([pa.array([p[i] for p in pairs], pa.string()) for i in (0, 1)], ["word", "near"])
 
-    spread = vocabulary.select("word").repartition(max(vocabulary.rdd.getNumPartitions(), spark.sparkContext.defaultParallelism), "word")
+    parts = max(spark.sparkContext.defaultParallelism, vocabulary.count() // WORDS_PER_TASK)
+    spread = vocabulary.select("word").repartition(parts, "word")
     found = spread.mapInArrow(probe, "word string, near string")
     one_way = stored(found.join(vocabulary.select(F.col("word").alias("near"), F.col("n").alias("near_n")), "near")
                      .join(vocabulary, "word").select("word", "n", "near", "near_n"))
