@@ -33,6 +33,10 @@ def manifest_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return manifest.file_audit(manifest_lines(spark, data_dir))
 
 
+def late_manifest_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    return manifest.late_files(manifest_lines(spark, data_dir))
+
+
 def manifest_age_fare(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Age and fare of twelve-field data lines as doubles.
 
@@ -104,6 +108,20 @@ SELECT file_name, CAST(SUM(landings) AS BIGINT) AS landings, COUNT(*) AS lines,
 FROM checked GROUP BY file_name
 """
 
+LATE_MANIFEST_FILES_SQL = f"""
+WITH lines AS (
+  SELECT file_name, line_no, MIN(landed_at) AS landed_at, arg_min(text, (landed_at, line_id)) AS text
+  FROM manifest_lines GROUP BY file_name, line_no),{PARSED_LINES_SQL},
+files AS (
+  SELECT file_name, CAST(try_strptime(regexp_extract(file_name, '^manifest_([0-9]{{8}})_[0-9]{{7}}[.]csv$', 1), '%Y%m%d') AS DATE) AS file_day,
+         CAST(MAX(landed_at) AS DATE) AS landed_day,
+         COUNT(*) FILTER (WHERE line_no <> 1 AND {_CLEAN} <> '' AND valid) AS passengers
+  FROM checked GROUP BY file_name),
+late AS (SELECT *, CAST(landed_day - file_day AS INTEGER) AS days_late FROM files WHERE file_day IS NOT NULL),
+shared AS (SELECT *, SUM(passengers) OVER (ORDER BY days_late) / NULLIF(SUM(passengers) OVER (), 0) AS arrived_share FROM late)
+SELECT file_name, file_day, landed_day, days_late, passengers, arrived_share FROM shared WHERE days_late >= 1
+"""
+
 INGEST_MANIFESTS_SQL = f"""
 WITH lines AS (
   SELECT file_name, line_no, arg_min(text, (landed_at, line_id)) AS text FROM manifest_lines

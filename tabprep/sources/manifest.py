@@ -10,7 +10,7 @@ which types the values of each file would suggest.
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -158,6 +158,30 @@ def file_audit(lines: DataFrame) -> DataFrame:
         F.max("_last").alias("last_landed"))
 
 
+def late_files(lines: DataFrame) -> DataFrame:
+    """Files complete only days after the date in their name, with the passengers they bring.
+
+    A file has landed when each of its lines has landed once; ``landed_at`` is UTC.  ``arrived_share`` tells how
+    complete a day is after so many days: the passengers of all files at most that late, as a share
+    of all.  Files with another kind of name or no real date in it are left out throughout.
+    """
+    per_line = lines.groupBy("file_name", "line_no").agg(
+        F.min("landed_at").alias("_landed"), F.min_by("text", F.struct("landed_at", "line_id")).alias("text"))
+    named = F.regexp_extract("file_name", r"\Amanifest_([0-9]{8})_[0-9]{7}\.csv\z", 1)
+    file_day = F.regexp_replace(named, "(....)(..)(..)", "$1-$2-$3").try_cast("date")
+    is_data = (F.col("line_no") != 1) & (F.col("_clean") != "") & F.col("_valid")
+    files = (with_parsed(per_line).groupBy("file_name")
+             .agg(F.max("_landed").cast("date").alias("landed_day"), F.count_if(is_data).alias("passengers"))
+             .withColumn("file_day", file_day).where("file_day IS NOT NULL")
+             .withColumn("days_late", F.datediff("landed_day", "file_day")))
+    # One row per number of days: few, whatever the number of files.
+    per_delay = files.groupBy("days_late").agg(F.sum("passengers").alias("_passengers"))
+    share = F.try_divide(F.sum("_passengers").over(Window.orderBy("days_late")), F.sum("_passengers").over(Window.partitionBy()))
+    arrived = per_delay.select("days_late", share.alias("arrived_share"))
+    return files.where("days_late >= 1").join(F.broadcast(arrived), "days_late").select(
+        "file_name", "file_day", "landed_day", "days_late", "passengers", "arrived_share")
+
+
 def split_numbers(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(lines whose age and fare are numbers or missing, other values) of twelve-field data lines.
 

@@ -68,6 +68,7 @@ CASES = {
     "ticket_companions": (passengers.ticket_companions, passengers.TICKET_COMPANIONS_SQL),
     "manifest_drift": (register.manifest_drift, register.MANIFEST_DRIFT_SQL),
     "passenger_register": (register.passenger_register, register.PASSENGER_REGISTER_SQL),
+    "late_manifest_files": (manifests.late_manifest_files, manifests.LATE_MANIFEST_FILES_SQL),
     "manifest_age_fare": (manifests.manifest_age_fare, manifests.MANIFEST_AGE_FARE_SQL),
     "scan_manifests": (manifests.scan_manifests, manifests.SCAN_MANIFESTS_SQL),
     "ingest_manifests": (manifests.ingest_manifests, manifests.INGEST_MANIFESTS_SQL),
