@@ -30,7 +30,9 @@ from pyspark.sql.types import StringType, StructField, StructType
 from tabprep.llm.tables import byte_slices, table
 from tabprep.session import fresh_path
 
-TOKEN = re.compile(r"<!--.*?(?:-->|$)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)/?>", re.S)
+# What is never closed, be it a comment, a tag or a quoted value, lasts to the end of the page, like in browsers.
+TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)"""
+                   r"""((?:[^>=]++|=\s*+(?:"[^"]*(?:"|\Z)|'[^']*(?:'|\Z))?)*+)(?:>|\Z)""", re.S)
 ATTRIBUTE = re.compile(r"""([^\s/>=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]*)))?""")
 RAW = {"script", "style", "noscript", "template", "textarea", "title", "iframe", "svg", "math", "object"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source",
@@ -38,18 +40,25 @@ VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "met
 INLINE = {"a", "abbr", "acronym", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em",
           "font", "i", "img", "ins", "kbd", "label", "mark", "q", "rp", "rt", "ruby", "s", "samp", "small",
           "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr"}
-CONTAINERS = {"html", "body", "div", "section", "article", "main", "table", "tbody", "tr", "td", "center"}
+CONTAINERS = {"html", "body", "div", "form", "section", "article", "main", "table", "tbody", "tr", "td", "center"}
 # An opening tag ends an open element of these kinds.
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
         "th": {"td", "th"}, "option": {"option"}}
 # Elements that never hold article text, and classes and roles that say the same.
-ASIDE_TAGS = {"head", "nav", "aside", "footer", "form", "button", "select", "dialog", "menu", *RAW}
+ASIDE_TAGS = {"head", "nav", "aside", "footer", "button", "select", "dialog", "menu", *RAW}
 ASIDE_WORDS = {"ad", "ads", "adv", "advert", "adverts", "advertisement", "advertising", "alert", "banner",
                "breadcrumb", "breadcrumbs", "comment", "comments", "complementary", "consent", "contentinfo",
                "cookie", "cookies", "disqus", "footer", "gdpr", "masthead", "menu", "modal", "nav", "navbar",
                "navigation", "newsletter", "notice", "notification", "pagination", "popup", "promo",
                "promotion", "reactions", "related", "replies", "reply", "search", "share", "sharing", "sidebar", "signup",
                "skip", "social", "sponsor", "sponsored", "subscribe", "subscription", "toolbar", "widget"}
+# A header outside of these belongs to the page, not to an article.
+SECTIONS = {"article", "main", "section"}
+# A form around one of these is the whole page's.
+PAGE_PARTS = {"article", "main", "nav", "header", "footer"}
+# The part of a class name that may differ by page, and a grid's small numbers, which tell columns apart.
+NUMBERED = re.compile(r"[^-_\d]*\d[^-_]*")
+COLUMN = re.compile(r"(?<!\d)(?:[1-9]|1[0-2])$")
 # A text is template if this share of the pages with text at its node have it there.  Nodes with text on
 # fewer pages prove less: there it has to stand on every page of the host, and on two at least.
 TEMPLATE_SHARE = 0.5
@@ -63,10 +72,12 @@ DEEPEST = 200
 class Node:
     """An element with its children and texts in page order."""
 
-    __slots__ = ("tag", "label", "aside", "unlikely", "items", "slot")
+    __slots__ = ("tag", "label", "column", "aside", "unlikely", "items", "slot")
 
-    def __init__(self, tag: str, label: str = "", aside: bool = False, unlikely: bool = False):
-        self.tag, self.label, self.aside = tag, label or tag, aside
+    def __init__(self, tag: str, name: str = "", aside: bool = False, unlikely: bool = False):
+        self.tag, self.aside = tag, aside
+        self.label = f"{tag}.{NUMBERED.sub('#', name)}" if name else tag
+        self.column = COLUMN.findall(name)
         self.unlikely = aside or unlikely  # not where to look for the article
         self.items: list[Node | str] = []
         self.slot: dict | None = None  # its node in the page's skeleton
@@ -76,6 +87,8 @@ def parse(page: str) -> Node:
     """The DOM tree of a page, tolerant of missing end tags."""
     root = Node("html")
     stack, at, size, deeper = [root], 0, len(page), 0
+    forms: list[Node] = []
+    around: set[int] = set()  # forms that hold parts of the page
     while at < size:
         match = TOKEN.search(page, at)
         text = page[at:match.start() if match else size]
@@ -105,6 +118,12 @@ def parse(page: str) -> Node:
                 del stack[depth:]
         node = _element(tag, attributes)
         stack[-1].items.append(node)
+        if tag == "header" and not any(x.tag in SECTIONS for x in stack):
+            node.aside = node.unlikely = True
+        if tag == "form":
+            forms.append(node)
+        elif forms and tag in PAGE_PARTS:
+            around.update(id(x) for x in stack if x.tag == "form")
         if tag in RAW:
             end = re.compile(rf"</{re.escape(tag)}\s*>", re.I).search(page, at)
             at = end.end() if end else size
@@ -113,12 +132,28 @@ def parse(page: str) -> Node:
                 stack.append(node)
             else:
                 deeper += 1
+    if forms and _text_outside_forms(root):
+        for form in forms:
+            if id(form) not in around:
+                form.aside = form.unlikely = True
     return root
 
 
+def _text_outside_forms(root: Node) -> bool:
+    stack = [root]
+    while stack:
+        for item in stack.pop().items:
+            if isinstance(item, Node):
+                if item.tag not in ("head", "form", *RAW):
+                    stack.append(item)
+            elif item and not item.isspace():
+                return True
+    return False
+
+
 def _element(tag: str, attributes: str) -> Node:
     if not attributes:
-        return Node(tag, tag, tag in ASIDE_TAGS)
+        return Node(tag, aside=tag in ASIDE_TAGS)
     found: dict[str, str] = {}
     for m in ATTRIBUTE.finditer(attributes):
         found.setdefault(m[1].lower(), m[2] or m[3] or m[4] or "")
@@ -131,7 +166,7 @@ def _element(tag: str, attributes: str) -> Node:
         aside = aside or not ASIDE_WORDS.isdisjoint(x.lower() for x in names)
         words = re.findall(r"[a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", " ".join([*names, found.get("id", "")])).lower())
         unlikely = not ASIDE_WORDS.isdisjoint(words)
-    return Node(tag, f"{tag}.{classes[0]}" if classes else tag, aside, unlikely)
+    return Node(tag, classes[0] if classes else "", aside, unlikely)
 
 
 def clean(text: str) -> str:
@@ -143,31 +178,62 @@ def digest(text: str) -> int:
 
 
 def skeleton(node: Node) -> dict:
-    """A tree for alignment: neighbouring children of the same kind count as one repeated child.
+    """A tree of blocks for alignment: neighbouring children of the same kind count as one repeated child.
 
     l: label; a: unlikely to hold the article; c: children.
     """
     out = node.slot = {"l": node.label, "a": node.unlikely, "c": []}
-    for child in node.items:
-        if isinstance(child, Node) and child.tag not in ("head", *RAW, *VOID):
-            tree = skeleton(child)
-            if out["c"] and out["c"][-1]["l"] == tree["l"]:
+    stack, last = [iter(node.items)], None
+    while stack:
+        child = next(stack[-1], None)
+        if child is None:
+            stack.pop()
+        elif isinstance(child, str) or child.tag in ("head", *RAW, *VOID):
+            continue
+        elif child.tag in INLINE:  # its text belongs to the block around it
+            stack.append(iter(child.items))
+        else:
+            tree, kind = skeleton(child), (child.label, child.column)
+            if kind == last:
                 _absorb(out["c"][-1], tree)
             else:
                 out["c"].append(tree)
+            last = kind
     return out
 
 
-def align(left: list[dict], right: list[dict]) -> list[tuple[int, int]]:
-    """Simple tree matching of two lists of children: index pairs of the largest matching."""
-    if [x["l"] for x in left] == [x["l"] for x in right]:
-        return [(i, i) for i in range(len(left))]
-    best = [[0] * (len(right) + 1) for _ in range(len(left) + 1)]
-    for i, a in enumerate(left, 1):
-        for j, b in enumerate(right, 1):
-            both = best[i - 1][j - 1] + _matched(a, b)
-            best[i][j] = max(best[i - 1][j], best[i][j - 1], both)
-    pairs, i, j = [], len(left), len(right)
+def align(left: list[dict], right: list[dict], known: dict[tuple[int, int], int]) -> tuple[int, list[tuple[int, int]]]:
+    """Simple tree matching of two lists of children: nodes in the largest matching, and its index pairs.
+
+    ``known`` keeps what was found for pairs of trees, so that each pair is compared once.
+    """
+    if not left or not right:
+        return 0, []
+    # Leaves of one kind at either end can be paired without loss.
+    start, n, m = 0, len(left), len(right)
+    while start < min(n, m) and _same_leaves(left[start], right[start]):
+        start += 1
+    while min(n, m) > start and _same_leaves(left[n - 1], right[m - 1]):
+        n, m = n - 1, m - 1
+    pairs = [(i, i) for i in range(start)]
+    tail = [(n + i, m + i) for i in range(len(left) - n)]
+    count = len(pairs) + len(tail)
+    if start == min(n, m):
+        return count, pairs + tail
+    kinds = [x["l"] for x in left[start:n]]
+    if kinds == [x["l"] for x in right[start:m]] and len(set(kinds)) == len(kinds):  # there is one way only
+        middle = [(i, i) for i in range(start, n)]
+        return count + sum([_matched(left[i], right[i], known) for i, _ in middle]), pairs + middle + tail
+    best = [[0] * (m - start + 1)]
+    for a in left[start:n]:
+        above, row = best[-1], [0]
+        for j, b in enumerate(right[start:m], 1):
+            most = above[j] if above[j] > row[-1] else row[-1]
+            if a["l"] == b["l"]:
+                most = max(most, above[j - 1] + _matched(a, b, known))
+            row.append(most)
+        best.append(row)
+    middle, i, j = [], n - start, m - start
     while i and j:
         if best[i][j] == best[i - 1][j]:
             i -= 1
@@ -175,24 +241,30 @@ def align(left: list[dict], right: list[dict]) -> list[tuple[int, int]]:
             j -= 1
         else:
             i, j = i - 1, j - 1
-            pairs.append((i, j))
-    return pairs[::-1]
+            middle.append((start + i, start + j))
+    return count + best[-1][-1], pairs + middle[::-1] + tail
+
 
+def _same_leaves(a: dict, b: dict) -> bool:
+    return a["l"] == b["l"] and not a["c"] and not b["c"]
 
-def _matched(a: dict, b: dict) -> int:
-    """Nodes in the largest matching of two trees; none if their roots differ."""
-    if a["l"] != b["l"]:
-        return 0
-    return 1 + sum(_matched(a["c"][i], b["c"][j]) for i, j in align(a["c"], b["c"]))
 
+def _matched(a: dict, b: dict, known: dict[tuple[int, int], int]) -> int:
+    """Nodes in the largest matching of two trees whose roots are of one kind."""
+    key = id(a), id(b)
+    if key not in known:
+        known[key] = 1 + align(a["c"], b["c"], known)[0]
+    return known[key]
 
-def _absorb(wrapper: dict, tree: dict) -> None:
+
+def _absorb(wrapper: dict, tree: dict, known: dict[tuple[int, int], int] | None = None) -> None:
     """Add an aligned tree to a wrapper."""
+    known = {} if known is None else known
     tree["into"] = wrapper  # for elements whose slot this tree was
     old, new, merged, i, j = wrapper["c"], tree["c"], [], 0, 0
-    for a, b in align(old, new):
+    for a, b in align(old, new, known)[1]:
         merged += [*old[i:a], *new[j:b], old[a]]
-        _absorb(old[a], new[b])
+        _absorb(old[a], new[b], known)
         i, j = a + 1, b + 1
     wrapper["c"] = [*merged, *old[i:], *new[j:]]
 
@@ -251,17 +323,20 @@ def _weigh(node: dict, sizes: Counter[int]) -> int:
     return node["w"]
 
 
-def _place(tree: dict, wrapper: dict, slots: dict[int, dict]) -> None:
-    """Notes for each node of a page's skeleton the wrapper's node that it is aligned with."""
-    slots[id(tree)] = wrapper
-    for i, j in align(wrapper["c"], tree["c"]):
-        _place(tree["c"][j], wrapper["c"][i], slots)
+def _place(tree: dict, wrapper: dict) -> dict[int, dict]:
+    """For each node of a page's skeleton, by identity, the wrapper's node that it is aligned with."""
+    slots, known, stack = {}, {}, [(tree, wrapper)]
+    while stack:
+        tree, wrapper = stack.pop()
+        slots[id(tree)] = wrapper
+        stack += [(tree["c"][j], wrapper["c"][i]) for i, j in align(wrapper["c"], tree["c"], known)[1]]
+    return slots
 
 
 def shared_texts(page: str, wrapper: Wrapper) -> Iterator[tuple[int, int | None, int]]:
     """What a page adds to the texts of its wrapper: (node, digest, characters), each once."""
-    root, slots = parse(page), {}
-    _place(skeleton(root), wrapper.tree, slots)
+    root = parse(page)
+    slots = _place(skeleton(root), wrapper.tree)
     sizes: Counter[tuple[int, int | None]] = Counter()
     for element, text in _blocks(root):
         if slot := _slot(element, slots):
@@ -275,8 +350,7 @@ def shared_texts(page: str, wrapper: Wrapper) -> Iterator[tuple[int, int | None,
 def extract(page: str, wrapper: Wrapper) -> str:
     """The article of a page: its blocks, joined by empty lines."""
     root = parse(page)
-    slots: dict[int, dict] = {}
-    _place(skeleton(root), wrapper.tree, slots)
+    slots = _place(skeleton(root), wrapper.tree)
     top = _find(root, lambda x: _slot(x, slots) is wrapper.content)
     named = _find(root, lambda x: x.tag == "article" and not x.aside) or \
         _find(root, lambda x: x.tag == "main" and not x.aside)
@@ -449,10 +523,11 @@ def learn_templates(pages: DataFrame) -> str:
 def extract_main_text(pages: DataFrame) -> DataFrame:
     """``pages`` (url, html) with text: the article of each page, from its whole html.
 
+    Headers, menus, forms and the like are left out; a form around the whole page is not one of them.
     Character references are decoded, white space inside a block is one space, blocks are in page
     order with an empty line between.  Null or empty html gives an empty text.  Pages without a
     host share one wrapper.  A column named text is replaced, others stay; repeated pages are
-    read each.
+    read each, and an empty table gives an empty one.
     """
     kept = pages.drop("text")
 

@@ -1,4 +1,5 @@
 import random
+import time
 
 from tabprep.llm import html_text
 
@@ -73,7 +74,68 @@ def test_odd_pages(spark):
     assert html_text.extract_main_text(pages.limit(0)).count() == 0
 
 
+def brute_force(left, right):
+    """Nodes in the largest matching of two lists of trees, by trying every choice."""
+    if not left or not right:
+        return 0
+    (a, *more_left), (b, *more_right) = left, right
+    both = 1 + brute_force(a["c"], b["c"]) + brute_force(more_left, more_right) if a["l"] == b["l"] else 0
+    return max(both, brute_force(more_left, right), brute_force(left, more_right))
+
+
 def test_alignment_is_the_largest_matching():
-    tree = lambda text: html_text.skeleton(html_text.parse(text))
-    left, right = tree("<div><h1>a</h1><ul><li>x</ul><p>b</div>"), tree("<div><ul><li>y</ul><table></table><p>c</div>")
-    assert html_text._matched(left, right) == 5  # root, div, ul, li, p
+    rng = random.Random(7)
+
+    def tree(depth):
+        return {"l": rng.choice("ab"), "c": [tree(depth - 1) for _ in range(rng.randrange(4))] if depth else []}
+
+    def size(a, b, known):
+        return sum(1 + size(a[i]["c"], b[j]["c"], known) for i, j in html_text.align(a, b, known)[1])
+
+    for _ in range(400):
+        left, right = ([tree(2) for _ in range(rng.randrange(5))] for _ in range(2))
+        most = brute_force(left, right)
+        assert html_text.align(left, right, {})[0] == most == size(left, right, {})
+
+
+def texts(spark, rows):
+    pages = spark.createDataFrame(rows, "url string, html string").repartition(4)
+    return {r.url: r.text for r in html_text.extract_main_text(pages).collect()}
+
+
+def test_a_form_around_the_page_is_no_aside(spark):
+    furniture = '<form id="all"><div id="top"><nav>Menu</nav></div>{}<form><p>Your name</p></form><footer>End</footer></form>'
+    rows = [(f"http://site/{i}", furniture.format(f"<div class=text><p>Story {i}</p><p>More {i}</p></div>")) for i in range(8)]
+    rows += [(f"http://plain/{i}", f"<form><div><p>Story {i}</p></div></form>") for i in range(8)]
+    rows += [("http://login/", "<p>Welcome</p><form><p>Your name</p></form>")]
+    out = texts(spark, rows)
+    assert all(out[f"http://plain/{i}"] == f"Story {i}" for i in range(8)) and out["http://login/"] == "Welcome"
+    assert all(out[f"http://site/{i}"].startswith(f"Story {i}\n\nMore {i}") for i in range(8))
+
+
+def test_headers_of_pages_go_and_those_of_articles_stay(spark):
+    out = texts(spark, [("http://lone/", "<header>My Site</header><article><header><h1>Title</h1></header><p>Text</p></article>"),
+                        ("http://flat/", "<div><header>My Site</header><p>Text</p></div>")])
+    assert out == {"http://lone/": "Title\n\nText", "http://flat/": "Text"}
+
+
+def test_class_names_with_page_numbers_align(spark):
+    rows = [(f"http://blog/{i}", f'<body class="page-{i}"><div class="row-{i}x"><article class="post-{i} post"><p>Join our club.</p>'
+             f'<p class="css-{i:x}f0">Text {i}</p></article></div><div class="col-8">Side {i}</div><div class="col-4">b</div>')
+            for i in range(400)]
+    assert all(text == f"Text {url.split('/')[-1]}" for url, text in texts(spark, rows).items())
+    wrapper = html_text.induce_wrappers(spark.createDataFrame(rows, "url string, html string")).first().wrapper
+    assert wrapper.count('"l"') < 12
+
+
+def test_odd_markup_takes_linear_time():
+    """Deep pages that differ at every level, and quotes, comments and tags that are never closed."""
+    began = time.perf_counter()
+    deep = ["".join(f"<div class={c}><p>{c}</p><div>" for _ in range(95)) + f"<{tag}>x" for c, tag in (("a", "table"), ("a", "ul"))]
+    left, right = (html_text.skeleton(html_text.parse(page)) for page in deep)
+    html_text._absorb(left, right)
+    for part in ('<a href="x>t ', "<a b=' ", "<! ", "<!-- ", "<a =  ", "<a '\"", "<p don't>it's "):
+        html_text.parse(part * (1_000_000 // len(part)) + "'\"")
+    assert time.perf_counter() - began < 30
+    kept = html_text.parse("<p don't>it's <a title=\"a>b\" href=c>fine</a>")
+    assert [text for _, text in html_text._blocks(kept)] == ["it's fine"]
