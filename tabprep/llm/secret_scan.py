@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import math
 import re
+from bisect import bisect_right
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -85,11 +86,27 @@ def chains(text: str) -> Iterator[tuple[list[tuple[int, int]], list[list[str]]]]
         yield spans, features
 
 
-def labels(spans: list[tuple[int, int]], found: list[tuple[int, int, str]]) -> list[int]:
+class Covers:
+    """Finds what spans of fixed patterns touch a place.  Those of one kind are in order and don't overlap."""
+
+    def __init__(self, found: list[tuple[int, int, str]]):
+        own = [[s for s in found if s[2] == kind] for kind in PATTERNS]
+        self.kinds = [([end for _, end, _ in spans], spans) for spans in own if spans]
+
+    def first(self, start: int, end: int) -> tuple[int, int, str] | None:
+        """The first span of the first kind that shares characters with the place."""
+        for ends, spans in self.kinds:
+            k = bisect_right(ends, start)
+            if k < len(spans) and spans[k][0] < end:
+                return spans[k]
+        return None
+
+
+def labels(spans: list[tuple[int, int]], covers: Covers) -> list[int]:
     """Tags of a chain's tokens by the secrets that cover them."""
     tags, previous = [], None
     for start, end in spans:
-        cover = next((s for s in found if s[0] < end and start < s[1]), None)
+        cover = covers.first(start, end)
         tags.append(O if cover is None else I if cover == previous else B)
         previous = cover
     return tags
@@ -170,16 +187,17 @@ class Field:
 def find_spans(text: str, field: Field) -> list[tuple[int, int, str]]:
     """All secrets of a text: the patterns' spans and tagged ones that none of them covers."""
     found = base_spans(text)
+    covers = Covers(found)
     extra: list[list[int]] = []
     for spans, features in chains(text):
-        if all(any(s[0] < end and start < s[1] for s in found) for start, end in spans):
+        if all(covers.first(*span) for span in spans):
             continue
         for (start, end), tag in zip(spans, field.decode(features), strict=True):
             if tag == B:
                 extra.append([start, end])
             elif tag == I:
                 extra[-1][1] = end
-    new = [(a, b, TAGGED) for a, b in extra if not any(s[0] < b and a < s[1] for s in found)]
+    new = [(a, b, TAGGED) for a, b in extra if not covers.first(a, b)]
     return sorted([*found, *new], key=lambda s: (s[0], ORDER[s[2]]))
 
 
@@ -193,9 +211,9 @@ def learn_field(docs: DataFrame, documents: int = SAMPLE_DOCUMENTS, most: int =
 
     def extract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in byte_slices(batches, "text"):
-            rows = [("\x1f".join("\x1e".join(f) for f in features), labels(spans, found))
+            rows = [("\x1f".join("\x1e".join(f) for f in features), labels(spans, covers))
                     for text in part.column("text").to_pylist() if text
-                    for found in [base_spans(text)] for spans, features in chains(text)]
+                    for covers in [Covers(base_spans(text))] for spans, features in chains(text)]
             yield pa.RecordBatch.from_arrays(
                 [pa.array([r[0] for r in rows], pa.string()),
                  pa.array([r[1] for r in rows], pa.list_(pa.int32()))], ["features", "tags"])
@@ -211,7 +229,8 @@ def find_secrets(docs: DataFrame, field: Field) -> DataFrame:
     """``docs`` with secrets: an array of (kind, start, end) over every whole text.
 
     Positions are code points, the end exclusive; spans are ordered by start, then kind.  Null and
-    empty texts have none.  A column named secrets is replaced, others stay.
+    empty texts have none, repeated rows are searched each, and an empty table gives an empty one.
+    A column named secrets is replaced, others stay.
     """
     kept = docs.drop("secrets")
     span = StructType([StructField("kind", StringType()), StructField("start", LongType()),

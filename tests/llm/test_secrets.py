@@ -1,4 +1,5 @@
 import random
+import time
 
 from tabprep.llm import secret_scan
 
@@ -48,6 +49,21 @@ def test_copies_teach_nothing_new(spark):
     assert once.weights.keys() == often.weights.keys()
 
 
+def test_long_lists_take_linear_time():
+    """Ten megabytes of checksums; what touches a fixed pattern is found like by comparing with all spans."""
+    rng = random.Random(6)
+    listed = lambda n: "".join(f"{rng.getrandbits(160):040x}\n" for _ in range(n))
+    began = time.perf_counter()
+    assert len(secret_scan.find_spans(listed(250_000), secret_scan.Field())) == 250_000
+    assert time.perf_counter() - began < 60
+    text = " ".join(rng.choice(["token=abc123def", "ab12cd34" * 4, "secret: " + "a1" * 13, "x9y8z7"]) for _ in range(300))
+    found = secret_scan.base_spans(text)
+    covers = secret_scan.Covers(found)
+    for start in range(0, len(text), 3):
+        end = start + rng.randrange(1, 30)
+        assert covers.first(start, end) == next((s for s in found if s[0] < end and start < s[1]), None)
+
+
 def test_viterbi_equals_trying_all_tags():
     from itertools import product
 
