@@ -135,23 +135,24 @@ def learn_references(labelled: DataFrame, documents: int = SAMPLE_DOCUMENTS,
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
     chosen = (known.select("doc_id", "lang").withColumn("place", F.row_number().over(order))
               .where(F.col("place") <= documents).select("doc_id").distinct().collect())
-    rows = (known.where(F.col("doc_id").isin([r.doc_id for r in chosen]))
-            .select("lang", "doc_id", letters("text").alias("letters")).distinct().collect())
+    own = (known.where(F.col("doc_id").isin([r.doc_id for r in chosen]))
+           .select("lang", "doc_id", letters("text").alias("letters")).where("letters <> ''").distinct())
+    room = F.floor(F.lit(size) / F.count("*").over(Window.partitionBy("lang")))
+    rows = (own.withColumn("room", room)
+            .select("lang", "doc_id", F.xxhash64("letters").alias("order"), _passages().alias("passages")).collect())
     texts: dict[str, list[str]] = {}
-    for row in sorted(rows, key=lambda r: (r.lang, r.doc_id, r.letters)):
-        if row.letters:
-            texts.setdefault(row.lang, []).append(row.letters)
-    return {lang: b" ".join(_passages(t, size // len(own)) for t in own)[:size]
-            for lang, own in texts.items()}
+    for row in sorted(rows, key=lambda r: (r.lang, r.doc_id, r.order)):
+        texts.setdefault(row.lang, []).append(row.passages)
+    return {lang: " ".join(own).encode()[:size] for lang, own in texts.items()}
 
 
-def _passages(text: str, size: int) -> bytes:
-    """Passages spread evenly over ``text``, ``size`` characters together."""
-    if len(text) <= size:
-        return text.encode()
-    count = max(1, size // PASSAGE_CHARS)
-    return " ".join(text[i * len(text) // count:][:min(size, PASSAGE_CHARS)]
-                    for i in range(count)).encode()
+def _passages():
+    """Passages spread evenly over the column letters, room characters together."""
+    return F.expr(f"""
+        CASE WHEN length(letters) <= room THEN letters
+        ELSE array_join(transform(sequence(0, greatest(room div {PASSAGE_CHARS}, 1) - 1), i -> substring(
+            letters, int(i * length(letters) div greatest(room div {PASSAGE_CHARS}, 1)) + 1,
+            int(least(room, {PASSAGE_CHARS})))), ' ') END""")
 
 
 def identify_languages(docs: DataFrame, references: dict[str, bytes],
@@ -160,7 +161,7 @@ def identify_languages(docs: DataFrame, references: dict[str, bytes],
 
     ``lang_pred`` is the language that needs the fewest normalised phrases, of equals the first by
     name; texts that are null or have no letter are ``und`` with score 0, as is every text when
-    there is no reference.  The score is 1 less the ratio of the best cost to the second best.
+    there is no reference.  Repeated rows are read each, and an empty table gives an empty one.  The score is 1 less the ratio of the best cost to the second best.
     Columns named lang_pred or score are replaced.
     """
     kept = docs.select(*(c for c in keep or docs.columns if c not in ("lang_pred", "score")),
@@ -195,15 +196,17 @@ def held_out(folds: int, fold: int):
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """``docs`` without those in which no language can be recognised.
+    """``docs`` without those in which no language can be recognised, the others with their language.
 
-    Where no text is labelled to learn from, all that have a letter are kept.
+    A null ``lang`` takes the recognised language; labels stay as they are.  Where no text is labelled
+    to learn from, all that have a letter are kept unlabelled.
     """
     references = learn_references(docs.where(~held_out(3, 1)))
     if not references:
         return docs.where(letters("text") != "")
     found = identify_languages(docs, references)
-    return found.where(F.col("lang_pred") != UNDETERMINED).select(docs.columns)
+    named = found.withColumn("lang", F.coalesce("lang", "lang_pred"))
+    return named.where(F.col("lang_pred") != UNDETERMINED).select(docs.columns)
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,5 +1,7 @@
 import random
 
+from pyspark.sql import functions as F
+
 from tabprep.llm import language_id
 
 WORDS = {"en": "the and of to in that was for with this from have not are they which you were",
@@ -46,6 +48,9 @@ def test_held_out_documents_and_odd_texts(spark):
     assert all(0 <= r.score <= 1 for r in out.values())
     left = language_id.keep_known_languages(spark, docs, "")
     assert left.columns == docs.columns and left.count() == 601
+    unlabelled = docs.withColumn("lang", F.when(F.col("doc_id") % 5 > 0, F.col("lang")))
+    named = {r.doc_id: r.lang for r in language_id.keep_known_languages(spark, unlabelled, "").collect()}
+    assert sum(named[i] == lang for i, _, lang, _ in rows) >= 590 and named[None] == "en"
     none = language_id.identify_languages(docs, {}).select("lang_pred").distinct().collect()
     assert [r.lang_pred for r in none] == ["und"]
     assert language_id.identify_languages(docs.limit(0), references).count() == 0
