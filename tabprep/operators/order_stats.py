@@ -31,6 +31,9 @@ BUCKETS = 4096
 FETCH_LIMIT = 100_000
 # Rows per task when a group of identical rows is re-emitted.
 REPLICATE_CHUNK = 1 << 16
+# The most distinct rows of equal keys that are cut by a list of them; more are ordered by a second hash.
+LISTED_TIES = 10_000
+SECOND_KEY = "_second_hash"
 
 
 @dataclass(frozen=True)
@@ -252,9 +255,9 @@ def _reemit_ties(ties: DataFrame, key: str, cuts: dict, content: list[str], grou
     if extra:
         raise ValueError(f"columns {extra} are not part of the row content")
     groups = ties.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
-    rows = groups.limit(10_001).collect()
-    if len(rows) > 10_000:
-        raise RuntimeError("over 10,000 distinct rows share one hash value")
+    rows = groups.limit(LISTED_TIES + 1).collect()
+    if len(rows) > LISTED_TIES:
+        return _order_ties(ties, key, cuts, cols, group, split_ties, segment)
     rows.sort(key=lambda r: tuple(repr(r[c]) for c in cols))
     plan = []
     offset: dict = defaultdict(int)
@@ -278,6 +281,23 @@ def _reemit_ties(ties: DataFrame, key: str, cuts: dict, content: list[str], grou
     return replicate(counts, "_copies").drop("_copies")
 
 
+def _order_ties(ties: DataFrame, key: str, cuts: dict, content: list[str], group: str | None,
+                split_ties: dict, segment: str) -> DataFrame:
+    """Cut rows of equal keys where a second hash of their content, independent of the first, puts them."""
+    if key == SECOND_KEY:
+        raise RuntimeError(f"over {LISTED_TIES} distinct rows share both hash values")
+    parts = [x for c in content for x in (F.col(c), F.col(c).isNull())]
+    low = F.hash(F.lit(1), *reversed(parts)).cast("long").bitwiseAND(F.lit(0xFFFFFFFF))
+    hashed = ties.withColumn(SECOND_KEY, F.shiftleft(F.hash(*parts).cast("long"), 32).bitwiseOR(low))
+    out = None
+    for (g, value), hit in split_ties.items():
+        own = hashed.where(_group_col(group).eqNullSafe(F.lit(g)) & (F.col(key) == F.lit(value)))
+        # Cuts before these rows raise all their segments, cuts behind them none.
+        cut = segment_rows(own, SECOND_KEY, {0: [c - hit.below for c in cuts[g]]}, content, segment=segment)
+        out = cut if out is None else out.unionByName(cut)
+    return out.drop(SECOND_KEY)
+
+
 def replicate(df: DataFrame, copies: str, chunk: int = REPLICATE_CHUNK) -> DataFrame:
     """Emit each row ``copies`` times, in pieces of at most ``chunk`` rows per task."""
     pieces = df.withColumn("_piece", F.explode(F.sequence(

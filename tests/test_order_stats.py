@@ -83,3 +83,18 @@ def test_any_column_needs_few_passes(spark, tiny_fetch, monkeypatch, wide):
         at = p * (len(ordered) - 1)
         low, high = ordered[int(at)], ordered[min(int(at) + 1, len(ordered) - 1)]
         assert q == low or q == pytest.approx(low + (high - low) * (at % 1), rel=1e-12)
+
+
+def test_cuts_through_many_distinct_rows_of_one_key(spark):
+    """20,000 distinct rows share a key, each listed once or twice; other keys lie around them."""
+    df = spark.range(20_000).selectExpr("id", "5L AS h", "IF(id % 7 = 0, NULL, id % 7) AS x", "id % 3 AS copies")
+    df = df.selectExpr("id", "h", "x", "explode(sequence(1, IF(copies = 0, 2, 1))) AS one").drop("one")
+    around = spark.range(100).selectExpr("id", "IF(id < 40, 1L, 9L) AS h", "id AS x")
+    rows = df.unionByName(around)
+    n, cuts = rows.count(), [10, 7_000, 7_001, 20_000]
+    labelled = order_stats.segment_rows(rows, "h", {0: cuts}, ["id", "x"])
+    sizes = {r._segment: r["count"] for r in labelled.groupBy("_segment").count().collect()}
+    assert sizes == {0: 10, 1: 6_990, 2: 1, 3: 12_999, 4: n - 20_000}
+    assert labelled.drop("_segment").exceptAll(rows).count() == 0
+    again = order_stats.segment_rows(rows.repartition(7), "h", {0: cuts}, ["id", "x"])
+    assert again.exceptAll(labelled).count() == 0
