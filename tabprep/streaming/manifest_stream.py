@@ -9,7 +9,8 @@ own earlier keys, so a restart neither loses nor doubles a line.
 
 Two jobs share the parsing of ``tabprep.sources.manifest``:
 * ingestion appends typed passenger rows and quarantines invalid lines;
-* quality adds each new line, once, to the counts of the UTC day of its first landing.
+* quality adds each new line, once, to the counts of the UTC day of its first landing.  If an earlier
+  landing of a line arrives in a later batch, the line moves to that day with the text it had then.
 """
 
 from __future__ import annotations
@@ -53,10 +54,12 @@ def read_lines_stream(spark: SparkSession, source: str, max_files: int | None =
     return reader.option("pathGlobFilter", name).parquet(folder)
 
 
-def new_lines(batch: DataFrame, seen_dir: str, batch_id: int) -> DataFrame:
+def new_lines(batch: DataFrame, seen_dir: str, batch_id: int, corrections: bool = False) -> DataFrame:
     """The batch's lines that no earlier batch had, each (file_name, line_no) once, first landing.
 
-    Their keys are added to the table at ``seen_dir``.  The result is persisted.
+    Their keys are added to the table at ``seen_dir``.  With ``corrections``, times and texts are kept
+    there too, and lines that landed before the first landing known so far are returned as well,
+    with that one as known_at and known_text (null for new lines).  The result is persisted.
     """
     spark = batch.sparkSession
     group = F.coalesce(F.regexp_extract("file_name", "[0-9]{8}", 0), F.lit(""))
@@ -68,12 +71,21 @@ def new_lines(batch: DataFrame, seen_dir: str, batch_id: int) -> DataFrame:
     known = [p for p in places if _exists(spark, p)]
     new = firsts
     if known:
-        seen = (spark.read.schema("file_name string, line_no long, file_date string, batch long")
-                .option("basePath", seen_dir).parquet(*known)
-                .where(F.col("batch") < batch_id).select("file_name", "line_no"))
-        new = firsts.join(seen, ["file_name", "line_no"], "left_anti")
+        seen = (spark.read.schema("file_name string, line_no long, landed_at timestamp, text string, file_date string, batch long")
+                .option("basePath", seen_dir).parquet(*known).where(F.col("batch") < batch_id))
+        if corrections:
+            first = seen.groupBy("file_name", "line_no").agg(
+                F.min("landed_at").alias("known_at"), F.min_by("text", "landed_at").alias("known_text"),
+                F.lit(True).alias("known"))
+            new = (firsts.join(first, ["file_name", "line_no"], "left")
+                   .where(F.col("known").isNull() | (F.col("landed_at") < F.col("known_at"))).drop("known"))
+        else:
+            new = firsts.join(seen.select("file_name", "line_no"), ["file_name", "line_no"], "left_anti")
+    elif corrections:
+        new = firsts.withColumns({"known_at": F.lit(None).cast("timestamp"), "known_text": F.lit(None).cast("string")})
     new = new.persist()
-    (new.select("file_name", "line_no", "file_date", F.lit(batch_id).cast("long").alias("batch"))
+    (new.select("file_name", "line_no", *(["landed_at", "text"] if corrections else []), "file_date",
+                F.lit(batch_id).cast("long").alias("batch"))
      .repartition("file_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("file_date", "batch").parquet(seen_dir))
     firsts.unpersist()
@@ -120,16 +132,18 @@ def start_quality(spark: SparkSession, source: str, out_dir: str, checkpoint: st
                   available_now: bool = True, max_files: int | None = None):
     """Start (or resume) the per-day quality counts; each batch writes the counts it adds."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        new = new_lines(batch, f"{out_dir}/seen", batch_id)
+        new = new_lines(batch, f"{out_dir}/seen", batch_id, corrections=True)
+        # A line that moves to an earlier day is taken off the counts it was in.
+        changes = new.select("line_no", "text", "landed_at", F.lit(1).alias("change")).unionByName(
+            new.where("known_at IS NOT NULL")
+            .select("line_no", F.col("known_text").alias("text"), F.col("known_at").alias("landed_at"), F.lit(-1).alias("change")))
         day = F.date_from_unix_date(F.floor(F.unix_micros("landed_at") / MICROS_PER_DAY).cast("int"))
         valid = F.col("_valid")
         field = {name: F.col("_fields")[i] for i, (_, name, _) in enumerate(manifest.MANIFEST_FIELDS)}
-        counts = _parsed_data_lines(new).groupBy(day.alias("day")).agg(
-            F.count_if(valid).alias("rows"),
-            F.count_if(valid & field["age"].isNull()).alias("null_age"),
-            F.count_if(valid & field["fare"].isNull()).alias("null_fare"),
-            F.count_if(valid & field["embarked"].isNull()).alias("null_embarked"),
-            F.count_if(~valid).alias("invalid"))
+        kinds = {"rows": valid, "null_age": valid & field["age"].isNull(), "null_fare": valid & field["fare"].isNull(),
+                 "null_embarked": valid & field["embarked"].isNull(), "invalid": ~valid}
+        counts = _parsed_data_lines(changes).groupBy(day.alias("day")).agg(
+            *[F.sum(F.when(kind, F.col("change")).otherwise(0)).alias(name) for name, kind in kinds.items()])
         counts.write.mode("overwrite").parquet(f"{out_dir}/updates/batch={batch_id}")
         new.unpersist()
 
@@ -141,7 +155,8 @@ def read_quality(spark: SparkSession, out_dir: str) -> DataFrame:
     counts = ["rows", "null_age", "null_fare", "null_embarked", "invalid"]
     updates = (spark.read.schema(f"day date, {', '.join(f'{c} long' for c in counts)}")
                .parquet(f"{out_dir}/updates"))
-    return updates.groupBy("day").agg(*[F.sum(c).cast("long").alias(c) for c in counts])
+    totals = updates.groupBy("day").agg(*[F.sum(c).cast("long").alias(c) for c in counts])
+    return totals.where(F.col("rows") + F.col("invalid") > 0)  # days that all lines have left are gone
 
 
 def stream_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:

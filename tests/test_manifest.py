@@ -138,6 +138,17 @@ def test_quality_stream_matches_batch_counts_across_restart(spark, tmp_path):
     assert got == {"2026-01-03": (3, 2, 1, 1, 4), "2026-01-06": (3, 2, 1, 1, 4)}
 
 
+def test_quality_moves_lines_to_an_earlier_landing_that_arrives_later(spark, tmp_path):
+    source, out, ckpt = tmp_path / "source", str(tmp_path / "out"), str(tmp_path / "ckpt")
+    source.mkdir()
+    broken = [(f, n, "x" if n == 2 else t) for f, n, t in LINES]
+    for name, rows, day in (("a", LINES, 5), ("b", broken, 2), ("c", LINES, 3)):
+        _lines(spark, rows, dt.datetime(2026, 1, day, 12)).write.parquet(str(source / name))
+        manifest_stream.start_quality(spark, str(source), out, ckpt).awaitTermination()
+    days = [(r["day"].isoformat(), r["rows"], r["invalid"]) for r in manifest_stream.read_quality(spark, out).collect()]
+    assert days == [("2026-01-02", 2, 5)]
+
+
 def test_read_csv_with_null_tokens(spark, tmp_path):
     from pyspark.sql import types as T
     path = tmp_path / "raw"
