@@ -85,6 +85,30 @@ def _largest_gaps(counts: DataFrame, totals: dict) -> dict[str, float]:
     return dict(found.groupBy("column_name").agg(F.max("gap")).collect())
 
 
+def merge_entries(entries: DataFrame) -> DataFrame:
+    """One row per person and number: merged_id, the number kept, and on the person's first row its entry.
+
+    The entries are shuffled once; all else follows from their order within a person.
+    """
+    entries = entries.select(*[nan_as_null(entries, c).alias(c) for c in entries.columns])
+    texts = set(text_columns(entries))
+    person = [(strip_lower(F.col(c)) if c in texts else F.col(c)).alias(f"_{c}") for c in FIELDS[1:]]
+    # A digest of the fields stands for the person: it is shorter, and nulls equal nulls in it.
+    digest = F.unhex(F.sha2(F.to_json(F.struct(*person), {"ignoreNullFields": "false"}), 256))
+    whole = Window.partitionBy("person")
+    ordered = whole.orderBy(F.asc_nulls_last("passenger_id"), "source", "file_name", "line_no", *FIELDS[1:])
+    placed = entries.withColumn("person", digest).select(
+        "*", F.row_number().over(ordered).alias("place"), F.first("passenger_id").over(ordered).alias("kept_id"),
+        F.lag("passenger_id").over(ordered).alias("earlier_id"))
+    # Equal numbers stand together, so each counts where it comes first.
+    merged_id = F.when(~F.col("passenger_id").eqNullSafe(F.col("earlier_id")), F.col("passenger_id"))
+    numbers = placed.withColumn("merged_id", merged_id).select(
+        "merged_id", "kept_id", F.when(F.col("place") == 1, F.struct(*FIELDS)).alias("first"),
+        F.count("merged_id").over(whole).alias("id_count"), F.bool_or(F.col("source") == 0).over(whole).alias("in_passengers"),
+        F.bool_or(F.col("source") == 1).over(whole).alias("in_manifests"))
+    return numbers.where("merged_id IS NOT NULL OR first IS NOT NULL")
+
+
 def passenger_register(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """One row per person of the passenger table and the landed manifests.
 
@@ -97,24 +121,12 @@ def passenger_register(spark: SparkSession, data_dir: str, out_dir: str | None =
     entries = (old.select(*FIELDS, F.lit(0).alias("source"), F.lit("").alias("file_name"),
                           F.lit(0).cast("long").alias("line_no"))
                .unionByName(new.withColumn("source", F.lit(1)), allowMissingColumns=True))
-    entries = entries.select(*[nan_as_null(entries, c).alias(c) for c in entries.columns])
-    texts = set(text_columns(entries))
-    person = [(strip_lower(F.col(c)) if c in texts else F.col(c)).alias(f"_{c}") for c in FIELDS[1:]]
-    order = F.struct(F.col("passenger_id").isNull().alias("unnumbered"),
-                     *[F.col(c).alias(f"k_{c}") for c in ("passenger_id", "source", "file_name", "line_no")],
-                     *FIELDS)
-    # A digest of the fields stands for the person, so that nulls equal nulls in the joins below.
-    keyed = entries.withColumn("person", F.sha2(F.to_json(F.struct(*person), {"ignoreNullFields": "false"}), 256))
-    people = (keyed.groupBy("person").agg(
-        F.min(order).alias("first"), F.count_distinct("passenger_id").alias("id_count"),
-        F.bool_or(F.col("source") == 0).alias("in_passengers"), F.bool_or(F.col("source") == 1).alias("in_manifests")))
     out = out_dir or fresh_path(spark, "register")
-    people.write.mode("overwrite").parquet(f"{out}/people")
+    merge_entries(entries).write.mode("overwrite").parquet(f"{out}/people")
     people = spark.read.parquet(f"{out}/people")
-    (keyed.where("passenger_id IS NOT NULL").select("person", F.col("passenger_id").alias("merged_id")).distinct()
-     .join(people.select("person", F.col("first.passenger_id").alias("kept_id")), "person").drop("person")
-     .write.mode("overwrite").parquet(f"{out}/merged"))
-    return people.select(*[F.col(f"first.{c}").alias(c) for c in FIELDS], "id_count", "in_passengers", "in_manifests")
+    people.where("merged_id IS NOT NULL").select("merged_id", "kept_id").write.mode("overwrite").parquet(f"{out}/merged")
+    return people.where("first IS NOT NULL").select(
+        *[F.col(f"first.{c}").alias(c) for c in FIELDS], "id_count", "in_passengers", "in_manifests")
 
 
 # Reference SQL (DuckDB, tables as views by name) for the jobs above -----------------------------
