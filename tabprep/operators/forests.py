@@ -5,6 +5,9 @@ are all keys of one Spark job.  Nodes with more rows than a task should hold are
 level; as soon as a node is small its rows go to one task, which finishes the subtree.  Both search every
 place between two values for the smallest squared error, without bins, samples or a depth limit.
 Splitting ends where all targets or all features of a node are equal.
+
+No split parts rows with equal features, and for the squared error their number and mean target say all
+about them.  So they are merged into one point first, for each tree by the rows that it draws.
 """
 
 from __future__ import annotations
@@ -20,14 +23,13 @@ from pyspark.sql import functions as F
 from tabprep.operators.sizing import broadcast_if_small
 from tabprep.session import stored
 
-# Most rows of a node that one task finishes, and trees that share one copy of the rows.
+# Most points of a node that one task finishes, and trees that share one copy of the points.
 NODE_ROWS = 200_000
 TREES_TOGETHER = 20
 NODE = ["model", "tree", "path"]
 # A draw below the first limit takes a row no time, below the second once, and so on: Poisson shares.
 DRAWS = 1 << 30
 DRAW_LIMITS = np.array([int(DRAWS * s) for s in np.cumsum([exp(-1) / factorial(k) for k in range(13)])])
-ONCE, NEVER = int(DRAW_LIMITS[0]), 0
 SUBTREE = "model int, tree int, path string, feature array<int>, threshold array<double>, below array<int>, value array<double>"
 
 
@@ -110,10 +112,9 @@ def _subtrees(key: tuple, grown: list[tuple]) -> pa.Table:
 
 
 def _finish(key: tuple, rows: pa.Table) -> pa.Table:
-    """Subtrees of one node, one for each of the trees whose draws the rows carry."""
-    x, y, draws = _matrix(rows["x"], len(rows)), rows["y"].to_numpy(), _matrix(rows["draws"], len(rows))
-    weights = np.searchsorted(DRAW_LIMITS, draws.T, "right").astype(float)
-    return _subtrees(key, [grow_tree(x[w > 0], y[w > 0], w[w > 0]) for w in weights if w.any()])
+    """Subtrees of one node, one for each of the trees whose weights and mean targets the points carry."""
+    x, means, weights = (_matrix(rows[c], len(rows)) for c in ("x", "means", "weights"))
+    return _subtrees(key, [grow_tree(x[w > 0], y[w > 0], w[w > 0]) for y, w in zip(means.T, weights.T, strict=True) if w.any()])
 
 
 def _score(key: tuple, points: pa.Table, subtrees: pa.Table) -> pa.Table:
@@ -178,6 +179,22 @@ def _numbers(models: Column | None) -> Column:
     return (F.array(F.lit(0)) if models is None else models).cast("array<int>")
 
 
+def _model_rows(df: DataFrame, features: list[str], target: str, models: Column | None) -> DataFrame:
+    """model, x and y of all complete rows; those with equal features lie together, so merging moves none."""
+    rows = df.dropna(subset=[*features, target]).select(
+        _numbers(models).alias("models"), F.array(*[F.col(c).cast("double") for c in features]).alias("x"),
+        F.col(target).cast("double").alias("y"))
+    return rows.repartition("x").select(F.explode("models").alias("model"), "x", "y")
+
+
+def _times(draw: Column) -> Column:
+    """How often a draw takes its row."""
+    out = F.when(draw < int(DRAW_LIMITS[0]), 0.0)
+    for k, limit in enumerate(DRAW_LIMITS[1:], 1):
+        out = out.when(draw < int(limit), float(k))
+    return out.otherwise(float(len(DRAW_LIMITS)))
+
+
 @dataclass
 class Forests:
     """Trained models: the splits of large nodes by level, and a table of the subtrees below them."""
@@ -219,22 +236,23 @@ def grow_forests(df: DataFrame, features: list[str], target: str, models: Column
     seeded hash of their content, so reruns agree; equal rows are drawn together, and are best removed
     first.  Features and target are numeric; rows that lack one are left out.
     """
-    rows = df.dropna(subset=[*features, target]).select(
-        F.explode(_numbers(models)).alias("model"),
-        F.array(*[F.col(c).cast("double") for c in features]).alias("x"), F.col(target).cast("double").alias("y"))
-    largest = rows.groupBy("model").count().agg(F.max("count")).first()[0] or 0
+    rows = _model_rows(df, features, target, models)
+    largest = rows.select("model", "x").distinct().groupBy("model").count().agg(F.max("count")).first()[0] or 0
     together = TREES_TOGETHER if largest <= node_rows else 1
     numbers = F.sequence(F.lit(0), F.lit(trees - 1), F.lit(together))
-    rows = rows.select("*", F.explode(numbers).alias("tree"), F.lit("").alias("path"))
-    block = [F.col("tree") + i for i in range(min(together, trees))]
-    drawn = [F.pmod(F.xxhash64(F.lit(seed), "model", t, "x", "y"), F.lit(DRAWS)).cast("int") if bootstrap else F.lit(ONCE)
-             for t in block]
-    rows = rows.withColumn("draws", F.array(*[F.when(t < trees, d).otherwise(NEVER) for t, d in zip(block, drawn, strict=True)]))
+    rows = rows.select("*", F.explode(numbers).alias("tree"))
+    block = range(min(together, trees))
+    draws = {f"d{i}": F.pmod(F.xxhash64(F.lit(seed), "model", F.col("tree") + i, "x", "y"), F.lit(DRAWS)) for i in block}
+    times = {i: F.when(F.col("tree") + i < trees, _times(F.col(f"d{i}")) if bootstrap else F.lit(1.0)).otherwise(0.0) for i in block}
+    drawn = (rows.withColumns(draws) if bootstrap else rows).select("model", "tree", "x", "y", *[t.alias(f"w{i}") for i, t in times.items()])
+    points = drawn.groupBy("model", "tree", "x").agg(*[F.sum(f"w{i}").alias(f"w{i}") for i in block],
+                                                     *[F.sum(F.col(f"w{i}") * F.col("y")).alias(f"wy{i}") for i in block])
+    points = points.select("model", "tree", F.lit("").alias("path"), "x", F.array(*[f"w{i}" for i in block]).alias("weights"),
+                           F.array(*[F.coalesce(F.try_divide(f"wy{i}", f"w{i}"), F.lit(0.0)) for i in block]).alias("means"))
     if largest <= node_rows:
-        return Forests(features, trees, together, rows.groupBy(*NODE).applyInArrow(_finish, SUBTREE))
+        return Forests(features, trees, together, points.groupBy(*NODE).applyInArrow(_finish, SUBTREE))
     small, leaves, splits = [], [], []
-    times = sum(((F.col("draws")[0] >= int(limit)).cast("double") for limit in DRAW_LIMITS), F.lit(0.0))
-    large = rows.withColumn("w", times).where("w > 0")
+    large = points.select("*", F.col("means")[0].alias("y"), F.col("weights")[0].alias("w")).where("w > 0")
     while not (large := stored(large)).isEmpty():
         level = stored(_cluster_splits(large))
         splits.append(level)
@@ -250,29 +268,34 @@ def grow_forests(df: DataFrame, features: list[str], target: str, models: Column
     finished = small[0]
     for part in small[1:]:
         finished = finished.unionByName(part)
-    grown = finished.select(*NODE, "x", "y", "draws").groupBy(*NODE).applyInArrow(_finish, SUBTREE)
+    grown = finished.select(*NODE, "x", "means", "weights").groupBy(*NODE).applyInArrow(_finish, SUBTREE)
     return Forests(features, trees, together, subtrees.unionByName(grown), splits)
 
 
 def boost_trees(df: DataFrame, features: list[str], target: str, models: Column | None = None, rounds: int = 100,
                 depth: int = 3, rate: float = 0.1) -> Forests:
-    """Boosting on squared error from the mean target, for models whose rows fit one task each.
+    """Boosting on squared error from the mean target, for models whose points fit one task each.
 
     Every round fits a tree of ``depth`` to what is left and takes the share ``rate`` of it.  Models are
-    numbered as in ``grow_forests``; one task trains each, so a model has at most NODE_ROWS rows.
+    numbered as in ``grow_forests``; one task trains each, so a model has at most NODE_ROWS distinct
+    combinations of features.  With more rows than that, those with equal features are merged.
     """
     rows = df.dropna(subset=[*features, target]).select(
         F.explode(_numbers(models)).alias("model"), F.lit(0).alias("tree"), F.lit("").alias("path"),
-        F.array(*[F.col(c).cast("double") for c in features]).alias("x"), F.col(target).cast("double").alias("y"))
+        F.array(*[F.col(c).cast("double") for c in features]).alias("x"), F.col(target).cast("double").alias("y"), F.lit(1.0).alias("w"))
+    if (rows.groupBy("model").count().agg(F.max("count")).first()[0] or 0) > NODE_ROWS:
+        rows = (_model_rows(df, features, target, models).groupBy("model", "x")
+                .agg(F.avg("y").alias("y"), F.count("*").cast("double").alias("w"))
+                .select("model", F.lit(0).alias("tree"), F.lit("").alias("path"), "x", "y", "w"))
 
     def boost(key: tuple, rows: pa.Table) -> pa.Table:
         if len(rows) > NODE_ROWS:
-            raise ValueError(f"{len(rows)} rows are too many for one task")
-        x, y, grown = _matrix(rows["x"], len(rows)), rows["y"].to_numpy(), []
-        start = y.mean()
+            raise ValueError(f"{len(rows)} combinations of features are too many for one task")
+        x, y, w, grown = _matrix(rows["x"], len(rows)), rows["y"].to_numpy(), rows["w"].to_numpy(), []
+        start = (w * y).sum() / w.sum()
         left = y - start
         for _ in range(rounds):
-            feature, threshold, below, value = grow_tree(x, left, np.ones(len(y)), depth)
+            feature, threshold, below, value = grow_tree(x, left, w, depth)
             left = left - rate * apply_tree((feature, threshold, below, value), x)
             # Predictions are the mean over trees, so each tree carries the start and its share times their number.
             grown.append((feature, threshold, below, start + rounds * rate * value))

@@ -3,8 +3,8 @@
 The prepared rows (deduplicated, complete) are split on first use: a hold-out side for scores and
 predictions, and for cross-validation five shuffled folds and two repeats of them, kept as columns
 of one table.  Linear models are fitted and cross-validated from co-moments, one aggregation per
-table.  The tree models of all folds are trained in one pass.  Only boosting on more rows than a task
-should hold runs on ``pyspark.ml``: its rounds follow each other, so the fits of several folds are
+table.  The tree models of all folds are trained in one pass.  Only boosting on more combinations of
+features than a task should hold runs on ``pyspark.ml``: its rounds follow each other, so the fits of several folds are
 submitted side by side from a small thread pool (sized to the available memory), and each is scored and
 released at once.
 """
@@ -190,7 +190,7 @@ class ModelComparison:
     # -- boosting on many rows ------------------------------------------------------------------
     def _spread(self, name: str) -> bool:
         """Whether one model's rows must stay spread over the cluster while it boosts."""
-        return name == BOOSTING and self.rows.count() > NODE_ROWS
+        return name == BOOSTING and self.rows.select(*self.features).distinct().count() > NODE_ROWS
 
     def _fit_boosting(self, train: DataFrame, rows: int) -> Predictor:
         model = gradient_boosting(training_frame(train, self.features, rows), self.target, self.bins,

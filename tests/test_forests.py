@@ -2,6 +2,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tabprep.operators import forests
 from tabprep.operators.forests import apply_tree, boost_trees, grow_forests, grow_tree
 from tabprep.operators.trees import assemble, bins_needed, gradient_boosting
 
@@ -71,6 +72,13 @@ def test_full_trees_reproduce_distinct_rows_and_rare_values(spark, rows):
         assert point.first()["predicted"] == 1000
 
 
+def test_boosting_counts_combinations_of_features_not_rows(spark, monkeypatch):
+    monkeypatch.setattr(forests, "NODE_ROWS", 50)
+    many = spark.range(900).select((F.col("id") % 30).cast("double").alias("a"), F.col("id").cast("double").alias("y"))
+    fitted = boost_trees(many, ["a"], "y", rounds=300).predict(many.select("a").distinct()).collect()
+    assert {r["a"]: r["predicted"] for r in fitted} == pytest.approx({float(a): a + 435.0 for a in range(30)}, abs=0.5)
+
+
 def test_deeper_than_thirty_levels(spark):
     rows = spark.range(60).select(F.pow(F.lit(3.0), "id").alias("a"), F.pow(F.lit(9.0), "id").alias("y"))
     fitted = grow_forests(rows, ["a"], "y")
