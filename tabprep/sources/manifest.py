@@ -127,12 +127,14 @@ def ingest(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
 
     Typed rows: one per valid data line and (file_name, line_no), the twelve fields typed,
     text kept as written.  Quarantine: file_name, line_no, text and reason of invalid lines.
-    The parsed lines are kept (memory and disk) so writing both outputs parses once.
+    What both outputs need of a line is kept (memory and disk) so writing them parses once.
     """
-    parsed = with_parsed(data_lines(lines)).persist(StorageLevel.MEMORY_AND_DISK)
-    typed = parsed.where("_valid").select("file_name", "line_no", *typed_columns())
-    quarantine = parsed.where(~F.col("_valid")).select("file_name", "line_no", "text",
-                                                      F.col("_reason").alias("reason"))
+    checked = with_parsed(data_lines(lines)).withColumn("_fields", F.when(F.col("_valid"), F.col("_fields")))
+    parsed = checked.select("file_name", "line_no", *typed_columns(), F.col("_reason").alias("reason"),
+                            F.when(F.col("_reason").isNotNull(), F.col("text")).alias("text"))
+    parsed = parsed.persist(StorageLevel.MEMORY_AND_DISK)
+    typed = parsed.where("reason IS NULL").drop("reason", "text")
+    quarantine = parsed.where("reason IS NOT NULL").select("file_name", "line_no", "text", "reason")
     return typed, quarantine
 
 

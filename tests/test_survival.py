@@ -1,5 +1,7 @@
 import numpy as np
+import pytest
 
+from tabprep.operators.stages import MedianImputerModel
 from tabprep.plans import survival
 
 
@@ -27,3 +29,16 @@ def test_missing_and_unseen_values_get_a_score(spark, data_root):
                                 known.schema)
     assert model.transform(odd).select("_probability").count() == 2
     assert all(0 <= r[0][1] <= 1 for r in model.transform(odd).select("_probability").collect())
+
+
+def test_model_fits_on_stored_features(spark, data_root):
+    """Exact medians fill the gaps, and scores are those of the whole pipeline fitted at once."""
+    known = spark.read.parquet(f"{data_root}/sf0.001/passengers.parquet")
+    model = survival.fit_survival(known)
+    rows = known.toPandas()
+    medians = {"_age": rows.age[rows.age >= 0].median(), "_log_fare": np.log1p(rows.fare[rows.fare >= 0]).median()}
+    fitted = next(s.values() for s in model.stages if isinstance(s, MedianImputerModel))
+    assert fitted == pytest.approx(medians)
+    scores = [[r[0][1] for r in m.transform(known.orderBy("passenger_id", "name")).select("_probability").collect()]
+              for m in (model, survival.survival_model().fit(known))]
+    assert np.allclose(*scores, atol=1e-4)
