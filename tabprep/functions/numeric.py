@@ -17,12 +17,14 @@ def round_half_even(c: Column, places: int = 2) -> Column:
 
     The value is turned into its shortest decimal text and rounded as a decimal, so 0.125
     becomes 0.12 and 0.135 becomes 0.14 even though neither is exact in binary.  NaN,
-    infinities and magnitudes of 1e15 or more are returned unchanged; null stays null.
+    infinities and magnitudes of 1e15 or more are returned unchanged; null stays null.  Whole
+    numbers need no text, except floats, whose shortest text can be another whole number.
     """
     # Beyond 1e15 a double has no digits below the second decimal left to round.
     untouched = F.isnan(c) | (F.abs(c) >= F.lit(1e15))
     rounded = F.bround(c.cast("string").cast("decimal(38,18)"), places).cast("double")
-    return F.when(c.isNull(), F.lit(None).cast("double")).when(untouched, c).otherwise(rounded)
+    whole = (F.typeof(c) != "float") & (c != 0) & (c == F.rint(c)) & F.lit(places >= 0)
+    return F.when(c.isNull(), F.lit(None).cast("double")).when(untouched | whole, c).otherwise(rounded)
 
 
 def safe_ratio(numerator: Column, denominator: Column) -> Column:

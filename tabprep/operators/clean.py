@@ -108,16 +108,17 @@ def round_numeric(df: DataFrame, places: int = 2, columns: list[str] | None = No
                        for c in df.columns])
 
 
-def clean_table(df: DataFrame) -> DataFrame:
+def clean_table(df: DataFrame, distinct: DataFrame | None = None) -> DataFrame:
     """Deduplicate, impute (medians and modes after deduplication), normalise text, drop negatives.
 
     The order matters: duplicates and modes are judged before text is normalised, and
     medians before negative rows go.  An all-null numeric column fails the job because it
-    would otherwise remove every row.
+    would otherwise remove every row.  ``distinct`` gives the table without repeated rows where it
+    is stored already.
     """
     nums, texts = numeric_columns(df), text_columns(df)
     # Several fit passes read the deduplicated rows; keep them instead of re-shuffling.
-    deduped = df.dropDuplicates().persist(StorageLevel.MEMORY_AND_DISK)
+    deduped = df.dropDuplicates().persist(StorageLevel.MEMORY_AND_DISK) if distinct is None else distinct
     imputed = deduped
     if nums:
         medians = MedianImputer(inputCols=nums).fit(deduped)

@@ -17,6 +17,7 @@ from tabprep.operators.order_stats import exact_quantiles
 from tabprep.operators.ranking import rank_rows
 
 QUARTILES = [0.25, 0.5, 0.75]
+COPIES = "_copies"
 
 
 def preview(df: DataFrame, order_by: list[str], n: int = 5) -> DataFrame:
@@ -56,10 +57,18 @@ def null_counts(df: DataFrame) -> DataFrame:
     return wide.unpivot([], df.columns, "column_name", "null_count")
 
 
-def duplicate_rows(df: DataFrame) -> DataFrame:
-    """One row: rows that repeat an earlier row in every column (null equals null)."""
-    return (df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
-            .agg(F.coalesce(F.sum(F.col("_n") - 1), F.lit(0)).cast("long").alias("duplicate_rows")))
+def distinct_rows(df: DataFrame) -> DataFrame:
+    """Each distinct row once (null equals null), with the number of its copies in ``COPIES``."""
+    return df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias(COPIES))
+
+
+def duplicate_rows(df: DataFrame, distinct: DataFrame | None = None) -> DataFrame:
+    """One row: rows that repeat an earlier row in every column (null equals null).
+
+    ``distinct`` gives the ``distinct_rows`` of the table where they are known already.
+    """
+    rows = distinct_rows(df) if distinct is None else distinct
+    return rows.agg(F.coalesce(F.sum(F.col(COPIES) - 1), F.lit(0)).cast("long").alias("duplicate_rows"))
 
 
 def duplicate_count(tables: dict[str, DataFrame]) -> DataFrame:
@@ -123,8 +132,11 @@ def describe(df: DataFrame) -> DataFrame:
               "median double, q3 double, max double")
 
 
-def quality_report(tables: dict[str, DataFrame]) -> DataFrame:
-    """Per table and column: row and column counts, nulls, duplicate rows and type."""
+def quality_report(tables: dict[str, DataFrame], distinct: dict[str, DataFrame] | None = None) -> DataFrame:
+    """Per table and column: row and column counts, nulls, duplicate rows and type.
+
+    ``distinct`` holds the ``distinct_rows`` of tables where they are known already.
+    """
     rows = []
     spark: SparkSession | None = None
     for name, df in tables.items():
@@ -132,7 +144,7 @@ def quality_report(tables: dict[str, DataFrame]) -> DataFrame:
         agg = df.agg(F.count(F.lit(1)).alias("_rows"),
                      *[F.count_if(missing(df, c)).alias(f"_null_{i}") for i, c in enumerate(df.columns)]
                      ).first()
-        dups = duplicate_rows(df).first()["duplicate_rows"]
+        dups = duplicate_rows(df, (distinct or {}).get(name)).first()["duplicate_rows"]
         for i, f in enumerate(df.schema.fields):
             rows.append((name, f.name, agg["_rows"], len(df.columns), agg[f"_null_{i}"], dups,
                          type_name(f.dataType)))

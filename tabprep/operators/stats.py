@@ -13,8 +13,8 @@ def modes(df: DataFrame, columns: list[str]) -> dict:
     """Most frequent non-null value per column, the smallest on ties: {column: (value, count)}.
 
     Values are counted with a distributed group-by (map-side combined, so a hot value costs
-    one row per task), the top count per column is found by a second aggregation, and the
-    smallest value holding it by a third; nothing holds a column's whole vocabulary.
+    one row per task), and a second aggregation keeps the smallest value of the highest count;
+    nothing holds a column's whole vocabulary.
     """
     out = {}
     by_type: dict = {}
@@ -25,11 +25,8 @@ def modes(df: DataFrame, columns: list[str]) -> dict:
                                     for c in cols])).alias("_p")
         counts = (df.select(pairs).select("_p._c", "_p._v").where(F.col("_v").isNotNull())
                   .groupBy("_c", "_v").agg(F.count(F.lit(1)).alias("_n")))
-        top = counts.groupBy("_c").agg(F.max("_n").alias("_top"))
-        best = (counts.join(F.broadcast(top), "_c").where(F.col("_n") == F.col("_top"))
-                .groupBy("_c").agg(F.min("_v").alias("_v"), F.first("_top").alias("_n"))
-                .collect())
-        found = {r["_c"]: (r["_v"], int(r["_n"])) for r in best}
+        best = counts.groupBy("_c").agg(F.min(F.struct((-F.col("_n")).alias("_less"), "_v")).alias("_best")).collect()
+        found = {r["_c"]: (r["_best"]["_v"], -int(r["_best"]["_less"])) for r in best}
         for c in cols:
             out[c] = found.get(c, (None, 0))
     return out

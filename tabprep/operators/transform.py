@@ -7,7 +7,7 @@ first numeric column.
 
 The three scalers are affine and increasing, so their chain has one simple outcome: the distance
 from the median over the interquartile range.  One quantile search and one summary of the imputed
-values fit it.
+values fit it; only columns with gaps are searched again once these are filled.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabprep.functions.columns import numeric_columns, present
+from tabprep.functions.columns import missing, numeric_columns, present
 from tabprep.operators.features import equal_width_bins, length_feature
 from tabprep.operators.order_stats import exact_quantiles
 from tabprep.operators.profile import column_stats
@@ -38,12 +38,13 @@ def transform_table(df: DataFrame, first_numeric: str | None = None) -> DataFram
     Numeric columns come back as doubles; one without any value stays null.
     """
     nums = numeric_columns(df)
-    medians = exact_quantiles(df, nums, [0.5])
+    quartiles = exact_quantiles(df, nums, [0.25, 0.5, 0.75])
     imputed = df.select(*[
-        F.coalesce(F.when(present(df, c), F.col(c).cast("double")), F.lit(medians[c][0]).cast("double")).alias(c)
+        F.coalesce(F.when(present(df, c), F.col(c).cast("double")), F.lit(quartiles[c][1]).cast("double")).alias(c)
         if c in nums else F.col(c) for c in df.columns])
     stats = column_stats(imputed, nums)
-    quartiles = exact_quantiles(imputed, nums, [0.25, 0.5, 0.75])
+    gaps = df.agg(*[F.count_if(missing(df, c)).alias(c) for c in nums]).first() if nums else {}
+    quartiles |= exact_quantiles(imputed, [c for c in nums if gaps[c]], [0.25, 0.5, 0.75])
     scales = {c: scale_of(stats[c], quartiles[c]) for c in nums}
     out, ranges = {}, {}
     for c in nums:

@@ -11,7 +11,7 @@ from tabprep.operators import clean, encode, features, outliers, profile, split,
 from tabprep.operators.order_stats import exact_quantiles
 from tabprep.operators.stages import AffineScalerModel, LabelEncoder, StandardScaler
 from tabprep.operators.transform import transform_table
-from tabprep.session import fresh_path
+from tabprep.session import fresh_path, written
 from tabprep.sources.tables import load_table
 
 FEATURES = ["study_hours", "attendance", "assignment_score"]
@@ -129,19 +129,21 @@ def preprocess_table(df: DataFrame, out_dir: str | None = None, target_candidate
     Returns the transformed table with a ``split`` column (train, valid or test; test is
     ceil(20%) of the rows, valid ceil(25%) of the rest).  With ``out_dir`` the quality report
     and the result are written there.
+
+    Most steps look at a few columns several times.  So the distinct rows and the rounded rows are
+    each written once to the shared folder, and these passes read their own columns only.
     """
-    report = profile.quality_report({"table": df})
-    cleaned = clean.clean_table(df)
-    kept = outliers.remove_outliers(cleaned, numeric_columns(cleaned)).persist(StorageLevel.MEMORY_AND_DISK)
-    rounded = clean.round_numeric(kept, 2, numeric_columns(kept))
+    distinct = written(profile.distinct_rows(df), "distinct")
+    report = profile.quality_report({"table": df}, {"table": distinct})
+    cleaned = clean.clean_table(df, distinct.drop(profile.COPIES))
+    kept = outliers.remove_outliers(cleaned, numeric_columns(cleaned))
+    rounded = written(clean.round_numeric(kept, 2, numeric_columns(kept)), "rounded")
     encoded = encode.auto_encode(rounded)
-    transformed = transform_table(encoded).persist(StorageLevel.MEMORY_AND_DISK)
+    transformed = transform_table(encoded)
     result = split.train_valid_test_split(transformed, 0.2, 0.25, seed)
     if out_dir:
         report.write.mode("overwrite").parquet(f"{out_dir}/quality")
         result.write.mode("overwrite").parquet(f"{out_dir}/cleaned")
-        for cached in (kept, transformed):
-            cached.unpersist()
     return result
 
 

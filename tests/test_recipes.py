@@ -7,6 +7,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from tabprep.operators import transform
 from tabprep.operators.transform import transform_table
 from tabprep.plans import recipes
 
@@ -125,3 +126,32 @@ def test_preprocessing_keeps_what_passes_each_step(spark, tiny_dir, tmp_path, na
     levels = {f[:f.index("_")] for row in out.indicators for f in row}
     assert levels == ({"furnishingstatus"} if name == "listings" else {"name", "ticket", "cabin", "embarked"})
     assert len(spark.read.parquet(f"{tmp_path}/cleaned").columns) == out.shape[1]
+
+
+def test_preprocessing_looks_for_repeats_once(spark, tmp_path, monkeypatch):
+    """The report's count of repeats and the cleaned table come from the same grouping of whole rows."""
+    rows = [(i % 50, f"t{i % 50}", float(i % 50)) for i in range(120)] + [(7, None, None)] * 3
+    df = spark.createDataFrame(rows, "price long, kind string, area double")
+
+    def refuse(self, *columns):
+        raise AssertionError("whole rows are grouped again")
+
+    monkeypatch.setattr(type(df), "dropDuplicates", refuse)
+    out = recipes.preprocess_table(df, str(tmp_path))
+    assert out.count() == 51
+    report = spark.read.parquet(f"{tmp_path}/quality").collect()
+    assert {(r["row_count"], r["duplicate_rows"]) for r in report} == {(123, 72)}
+
+
+def test_transformation_searches_only_filled_columns_again(spark, monkeypatch):
+    searched = []
+    search = transform.exact_quantiles
+    monkeypatch.setattr(transform, "exact_quantiles",
+                        lambda df, columns, probs: searched.append(columns) or search(df, columns, probs))
+    rows = [(float(i), None if i % 3 else float(i * i)) for i in range(30)]
+    df = spark.createDataFrame(rows, "whole double, gaps double")
+    expected = transformed(df.toPandas())
+    got = transform_table(df).toPandas()
+    assert searched == [["whole", "gaps"], ["gaps"]]
+    for c in expected:
+        assert np.allclose(np.sort(got[c]), np.sort(expected[c])), c
