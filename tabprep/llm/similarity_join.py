@@ -9,7 +9,9 @@ part more often, go on for more runs.
 
 A pair that meets in several runs is compared and counted in the first.  Documents with equal sets
 are one node, however many they are.  Comparing returns numbers of links and one edge per document,
-so a group of similar documents never becomes a list of all its pairs.
+so a group of similar documents never becomes a list of all its pairs.  Large buckets are compared
+slice by slice, and each comparison works through a few rows and shingles at a time, so its memory
+depends neither on the size of a group nor on the length of its texts.
 """
 
 from __future__ import annotations
@@ -31,10 +33,15 @@ from tabprep.session import stored
 WORDS = 5
 SIMILARITY = 0.8
 RECALL = 0.999
-# Steps of a path, the size from which a bucket is split, and texts compared in one piece.
+# Steps of a path, the size from which a bucket is split, and texts and shingles compared in one piece.
 STEPS = 4
 BUCKET = 4000
 PIECE = 1000
+PIECE_SHINGLES = 1 << 22
+# What a comparison lays out at once: rows of a matrix, its columns, and shingles to be sorted.
+ROWS = 256
+COLUMNS = 1024
+SORTED = 1 << 19
 MIX = np.random.default_rng(41).integers(1, 2**63, 1024 * STEPS + WORDS + 2, np.uint64) | np.uint64(1)
 
 
@@ -96,33 +103,53 @@ def _signatures(batches: Iterable[pa.RecordBatch], runs: int) -> Iterator[pa.Rec
                 first = np.minimum.reduceat(flat * MIX[WORDS + 2 + k], starts)
                 before = paths[:, k - 1] if k % STEPS else np.uint64(k + 1)
                 paths[:, k] = (before ^ first) * MIX[WORDS] + first
-        found = iter(paths.view(np.int64).tolist())
+        ends = np.cumsum(np.where(sizes > 0, runs * STEPS, 0))
         yield pa.RecordBatch.from_arrays(
             [part.column("doc_id"), part.column("text_hash"), pa.array(sizes, pa.int64()),
              *(pa.array(d.view(np.int64)) for d in digests),
-             pa.array([next(found) if n else None for n in sizes], pa.list_(pa.int64()))],
+             pa.ListArray.from_arrays(pa.array(np.concatenate([[0], ends]), pa.int32()),
+                                      paths.view(np.int64).ravel(), mask=pa.array(sizes == 0))],
             ["doc_id", "text_hash", "size", "digest", "second_digest", "paths"])
 
 
+def _stripes(n: int) -> Iterator[slice]:
+    return (slice(start, start + ROWS) for start in range(0, n, ROWS))
+
+
+def _common(sets: list[np.ndarray]) -> np.ndarray:
+    """How many shingles each two of the sets share.  Hashes are taken range by range."""
+    parts = -(-sum(map(len, sets)) // SORTED)
+    edges = np.array([2**64 // parts * k for k in range(1, parts)], np.uint64)
+    cuts = np.array([[0, *np.searchsorted(s, edges), len(s)] for s in sets])
+    common = np.zeros((len(sets), len(sets)), np.float32)
+    block = np.zeros((len(sets), COLUMNS), np.float32)
+    for part in range(parts):
+        low, high = cuts[:, part], cuts[:, part + 1]
+        flat = np.concatenate([s[i:j] for s, i, j in zip(sets, low, high, strict=True)])
+        owner = np.repeat(np.arange(len(sets), dtype=np.int32), high - low)
+        order = np.argsort(flat, kind="stable")
+        flat, owner = flat[order], owner[order]
+        equal = flat[1:] == flat[:-1]
+        shared = np.append(equal, False) | np.insert(equal, 0, False)[:len(flat)]
+        new = ~np.insert(equal, 0, False)[:len(flat)]
+        column, owner = np.cumsum(new[shared]) - 1, owner[shared]
+        for start in range(0, int(column[-1]) + 1 if len(column) else 0, COLUMNS):
+            first, last = np.searchsorted(column, [start, start + COLUMNS])
+            block[:] = 0
+            block[owner[first:last], column[first:last] - start] = 1
+            for rows in _stripes(len(sets)):
+                common[rows] += block[rows] @ block.T
+    return common
+
+
 def similar_pairs(sets: list[np.ndarray], similarity: float) -> np.ndarray:
     """A matrix that says which of the sets have at least this Jaccard similarity."""
     sizes = np.array([len(s) for s in sets])
-    owner = np.repeat(np.arange(len(sets)), sizes)
-    _, column, count = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
-    shared = count > 1
-    column = (np.cumsum(shared) - 1)[column][keep := shared[column]]
-    owner = owner[keep]
-    order = np.argsort(column, kind="stable")
-    column, owner = column[order], owner[order]
-    common = np.zeros((len(sets), len(sets)), np.float32)
-    width = 4096
-    for start in range(0, int(column[-1]) + 1 if len(column) else 0, width):
-        low, high = np.searchsorted(column, [start, start + width])
-        block = np.zeros((len(sets), min(width, int(column[-1]) + 1 - start)), np.float32)
-        block[owner[low:high], column[low:high] - start] = 1
-        common += block @ block.T
-    union = sizes[:, None] + sizes[None, :] - common
-    out = common >= similarity * union - 1e-4
+    common = _common(sets)
+    out = np.empty(common.shape, bool)
+    for rows in _stripes(len(sets)):
+        union = sizes[rows, None] + sizes[None, :] - common[rows]
+        out[rows] = common[rows] >= similarity * union - 1e-4
     np.fill_diagonal(out, False)
     return out
 
@@ -131,7 +158,8 @@ def _roots(linked: np.ndarray, nodes: np.ndarray) -> np.ndarray:
     """The smallest node that each one is connected with."""
     roots = nodes.copy()
     while True:
-        best = np.where(linked, roots[None, :], np.iinfo(np.int64).max).min(axis=1)
+        best = np.concatenate([np.where(linked[rows], roots[None, :], np.iinfo(np.int64).max).min(axis=1)
+                               for rows in _stripes(len(nodes))])
         best = np.minimum(roots, best)
         if np.array_equal(best, roots):
             return roots
@@ -152,7 +180,9 @@ def compare_bucket(rows: pa.Table, similarity: float) -> pa.Table:
     if rows["one"][0].as_py() != rows["other"][0].as_py():
         linked &= side[:, None] != side[None, :]
     found = linked.any(axis=1)
-    return pa.table({"node": nodes[found], "links": (linked @ rows["copies"].to_numpy())[found],
+    copies = rows["copies"].to_numpy()
+    links = np.concatenate([linked[part] @ copies for part in _stripes(len(nodes))])
+    return pa.table({"node": nodes[found], "links": links[found],
                      "root": _roots(linked, nodes)[found]})
 
 
@@ -189,18 +219,22 @@ def _buckets(nodes: DataFrame, runs: int, most: int, bucket: int) -> DataFrame:
     return nodes.drop("paths").join(ways.withColumn("buckets", F.col("buckets.bucket")), "node")
 
 
-def _meetings(nodes: DataFrame, runs: int) -> DataFrame:
-    """``nodes`` with meetings: their buckets that hold a pair for the first time.
+def _meetings(nodes: DataFrame, runs: int, piece: int) -> DataFrame:
+    """``nodes`` with meetings: their buckets that hold a pair for the first time, and slices of these.
 
-    A bucket whose members all were together in one earlier bucket has nothing new.
+    A bucket whose members all were together in one earlier bucket has nothing new.  One with more
+    than ``piece`` texts or ``PIECE_SHINGLES`` shingles is compared slice by slice.
     """
-    rows = nodes.select("node", "buckets", F.posexplode("buckets").alias("run", "bucket"))
+    slices = F.ceil(F.greatest(F.col("members") / piece, F.least("members", F.col("total") / PIECE_SHINGLES)))
+    rows = nodes.select("node", "size", "buckets", F.posexplode("buckets").alias("run", "bucket"))
     together = [F.min(F.get("buckets", F.lit(k))) == F.max(F.get("buckets", F.lit(k))) for k in range(runs)]
-    sizes = (rows.groupBy("bucket", "run").agg(F.count("*").alias("members"), F.array(*together).alias("together"))
-             .where("members > 1 AND NOT exists(slice(together, 1, run), x -> x)").drop("together"))
+    sizes = (rows.groupBy("bucket", "run")
+             .agg(F.count("*").alias("members"), F.sum("size").alias("total"), F.array(*together).alias("together"))
+             .where("members > 1 AND NOT exists(slice(together, 1, run), x -> x)")
+             .select("bucket", "run", slices.cast("int").alias("slices")))
     found = (rows.select("node", "bucket", "run").join(sizes, ["bucket", "run"]).groupBy("node")
-             .agg(F.collect_list(F.struct("bucket", "run", "members")).alias("meetings")))
-    return nodes.join(found, "node")
+             .agg(F.collect_list(F.struct("bucket", "run", "slices")).alias("meetings")))
+    return nodes.drop("size").join(found, "node")
 
 
 def similar_documents(docs: DataFrame, similarity: float = SIMILARITY, recall: float = RECALL,
@@ -223,23 +257,21 @@ def similar_documents(docs: DataFrame, similarity: float = SIMILARITY, recall: f
         .withColumn("run", F.spark_partition_id()).withColumn("row", F.monotonically_increasing_id()))
     classes = stored(equal_groups(rows, ["size", "digest", "second_digest"]))
     nodes = (classes.where("size > 0 AND row = first_row")
-             .select(F.col("row").alias("node"), "doc_id", "text_hash", "copies", "paths"))
-    meeting = _meetings(stored(_buckets(nodes, runs, most, bucket)), most)
+             .select(F.col("row").alias("node"), "doc_id", "text_hash", "size", "copies", "paths"))
+    meeting = _meetings(stored(_buckets(nodes, runs, most, bucket)), most, piece)
 
     right = meeting.withColumnsRenamed({"doc_id": "__id", "text_hash": "__hash"})
     words = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
     same = words["doc_id"].eqNullSafe(right["__id"]) & (words["text_hash"] == right["__hash"])
     columns = "node long, copies long, buckets array<long>, " \
-              "meetings array<struct<bucket: long, run: int, members: long>>, shingles array<long>"
+              "meetings array<struct<bucket: long, run: int, slices: int>>, shingles array<long>"
     sets = (words.join(right, same).select(word_hashes().alias("words"), "node", "copies", "buckets", "meetings")
             .mapInArrow(_sets, columns))
-    # A bucket larger than a piece is compared slice by slice.
-    slices = F.ceil(F.col("members") / piece).cast("int")
     pieces = (sets.select("node", "copies", "buckets", "shingles", F.inline("meetings"))
-              .withColumn("slice", F.pmod(F.xxhash64("node"), slices).cast("int"))
-              .withColumn("with", F.explode(F.sequence(F.lit(0), slices - 1)))
+              .withColumn("slice", F.pmod(F.xxhash64("node"), "slices").cast("int"))
+              .withColumn("with", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
               .withColumn("one", F.least("slice", "with")).withColumn("other", F.greatest("slice", "with")))
-    found = stored(pieces.drop("with", "members").groupBy("bucket", "one", "other")
+    found = stored(pieces.drop("with", "slices").groupBy("bucket", "one", "other")
                    .applyInArrow(lambda t: compare_bucket(t, similarity), "node long, links long, root long"))
 
     groups = connected_components(found.where("node <> root").select("node", "root"))

@@ -1,7 +1,9 @@
 import random
+import tracemalloc
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tabprep.llm import similarity_join
@@ -71,6 +73,41 @@ def test_equals_brute_force(spark, bucket):
     assert all(r.kept == (r.doc_id == r.class_id) for r in out)
 
 
+def test_long_texts_are_compared_in_more_slices(spark, monkeypatch):
+    monkeypatch.setattr(similarity_join, "PIECE_SHINGLES", 3000)
+    rows = made_rows()
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
+    expected = brute_force(rows)
+    out = similarity_join.similar_documents(docs, recall=0.999999).collect()
+    assert {r.doc_id: (r.class_id, r.n_links) for r in out} == expected
+
+
+@pytest.mark.parametrize(("texts", "shingles"), [(2000, 100), (300, 20_000)])
+def test_comparing_takes_little_memory(texts, shingles):
+    """Neither many texts nor long ones take much more than their own shingles."""
+    rng = np.random.default_rng(5)
+    shared = rng.integers(0, 2**63, shingles, np.uint64)
+    sets = []
+    for i in range(texts):  # every other text keeps 95 % of the shared shingles, the rest half of them
+        own, changed = shared.copy(), rng.permutation(shingles)[:shingles // (2 if i % 2 else 20)]
+        own[changed] = rng.integers(0, 2**63, len(changed), np.uint64)
+        sets.append(np.unique(own).view(np.int64))
+    same = lambda value, kind: pa.array([value] * texts, kind)
+    rows = pa.table({
+        "node": pa.array(range(texts), pa.int64()), "copies": same(1, pa.int64()),
+        "buckets": same([7], pa.list_(pa.int64())), "shingles": pa.array(sets, pa.list_(pa.int64())),
+        **{name: same(0, pa.int32()) for name in ("run", "slice", "one", "other")}})
+    tracemalloc.start()
+    try:
+        out = similarity_join.compare_bucket(rows, 0.8)
+        most = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert out["node"].to_pylist() == list(range(0, texts, 2))
+    assert set(out["links"].to_pylist()) == {texts // 2 - 1} and set(out["root"].to_pylist()) == {0}
+    assert most < 64 << 20
+
+
 def test_recall_holds_where_paths_are_long():
     """Of pairs at the threshold, those that part within two steps in all runs or later and never meet."""
     for similarity, recall in ((0.8, 0.999), (0.8, 0.9), (0.5, 0.99), (0.9, 0.999999)):
